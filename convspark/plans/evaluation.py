@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.functions.scores import clamp_probability, is_finite, lenient_probability, sigmoid, strict_probability
+from convspark.functions.scores import clamp_probability, lenient_probability, sigmoid
 from convspark.operators import metrics
 from convspark.plans import common
 from convspark.session import work_path
@@ -201,5 +201,3 @@ def write_row_predictions(spark: SparkSession, data_dir: str, path: str | None =
     sinks.write_row_predictions(out, target)
     return sinks.read_row_predictions(spark, target)
 
-
-__all__ = ["is_finite"]
