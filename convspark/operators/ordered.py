@@ -17,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from convspark.session import checkpoint_root
+
 _PID = "_range_pid"
 
 
@@ -53,6 +55,8 @@ def running_totals(
     ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_exprs).withColumn(
         _PID, F.spark_partition_id()
     )
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     frame = Window.partitionBy(_PID, *group_cols).orderBy(*order_exprs)
     upto = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = frame.rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.functions.scores import clamp_probability, lenient_probability, sigmoid
+from convspark.functions.scores import clamp_probability, lenient_probability, sigmoid, strict_probability
 from convspark.operators import metrics
 from convspark.plans import common
 from convspark.session import work_path
