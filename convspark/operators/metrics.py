@@ -165,11 +165,10 @@ def compare_runs(preds: DataFrame, configs: DataFrame, patience: int = 5, delta:
     """One registry row per run with predictions: best step and AUC, its log loss, seed, config hash."""
     fin = finite_predictions(preds)
     best = select_best_step(roc_auc(fin), patience, delta)
-    losses = log_loss(fin)
+    losses = log_loss(fin).select(F.col("run_id").alias("_l_run"), F.col("step").alias("_l_step"), "logloss")
     cfg = configs.select("run_id", F.col("seed").cast("long").alias("seed"), config_hash().alias("config_hash"))
-    out = best.join(losses, (best["run_id"] == losses["run_id"]) & (best["best_step"] == losses["step"]), "left").select(
-        best["run_id"], "best_step", "best_auc", "logloss"
-    )
+    on = (F.col("run_id") == F.col("_l_run")) & (F.col("best_step") == F.col("_l_step"))
+    out = best.join(losses, on, "left").select("run_id", "best_step", "best_auc", "logloss")
     return out.join(cfg, "run_id", "left").select("run_id", "best_step", "best_auc", "logloss", "seed", "config_hash")
 
 
