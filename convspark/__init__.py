@@ -10,7 +10,7 @@ Layout:
     functions/   Column -> Column building blocks (ids, sequences, time, scores, vectors)
     sources/     reading samples in source order, block ids, sinks
     operators/   DataFrame -> DataFrame operators (features, splits, audits, ...)
-    plans/       named jobs: (spark, data_dir) -> DataFrame, with oracle SQL
+    plans/       named jobs: (spark, data_dir) -> DataFrame, with reference SQL
     streaming/   Structured Streaming jobs over arriving scoring requests
 """
 
