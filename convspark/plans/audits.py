@@ -69,6 +69,24 @@ def time_split_check(spark: SparkSession, data_dir: str, valid_ratio: float = VA
     return audits.time_split_check(split_by_time(rows, valid_ratio, block_rows))
 
 
+_VALID_BLOCKS_SQL = """
+WITH r AS (SELECT row_number() OVER () - 1 AS row_pos, * FROM impressions),
+b AS (SELECT row_pos // 1000 AS block_id, min("timestamp") AS min_ts, max("timestamp") AS max_ts FROM r GROUP BY 1),
+n AS (SELECT count(*) AS n FROM b),
+k AS (SELECT n, least(greatest(1, floor(n * 0.1)), n - 1) AS k FROM n),
+s AS (SELECT b.*, CASE WHEN row_number() OVER (ORDER BY min_ts, block_id) - 1 >= n - k THEN 'valid' ELSE 'train' END AS split
+      FROM b, k)
+"""
+
+TIME_SPLIT_CHECK_SQL = _VALID_BLOCKS_SQL + """
+SELECT max(max_ts) FILTER (WHERE split = 'train')::BIGINT AS max_train_ts,
+       min(min_ts) FILTER (WHERE split = 'valid')::BIGINT AS min_valid_ts,
+       count(*) FILTER (WHERE split = 'train')::BIGINT AS n_train_blocks,
+       count(*) FILTER (WHERE split = 'valid')::BIGINT AS n_valid_blocks,
+       max(max_ts) FILTER (WHERE split = 'train') <= min(min_ts) FILTER (WHERE split = 'valid') AS passed
+FROM s
+"""
+
 def _valid_rows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     rows = common.samples(spark, data_dir, ["timestamp", *columns])
     split = split_by_time(rows.select("row_pos", "timestamp"))
@@ -81,6 +99,19 @@ def history_leak_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.history_leak_probe(_valid_rows(spark, data_dir, common.time_columns(m)), m)
 
 
+# counts with a join against the validation blocks, unlike the attached split column of the job
+HISTORY_LEAK_PROBE_SQL = _VALID_BLOCKS_SQL + """,
+v AS (SELECT r.* FROM r JOIN s ON r.row_pos // 1000 = s.block_id WHERE s.split = 'valid'),
+t AS (SELECT 'seq_a' AS domain, "timestamp" AS ts, domain_a_seq_39 AS l FROM v
+      UNION ALL SELECT 'seq_b', "timestamp", domain_b_seq_67 FROM v
+      UNION ALL SELECT 'seq_c', "timestamp", domain_c_seq_27 FROM v
+      UNION ALL SELECT 'seq_d', "timestamp", domain_d_seq_26 FROM v)
+SELECT domain, count(*)::BIGINT AS n_rows,
+       coalesce(sum(len(list_filter(coalesce(l, []), lambda x: x IS NOT NULL))), 0)::BIGINT AS n_events,
+       coalesce(sum(len(list_filter(coalesce(l, []), lambda x: x >= ts))), 0)::BIGINT AS n_leaks
+FROM t GROUP BY domain
+"""
+
 def infer_truncation_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, votes for oldest-first or newest-first storage and the resulting policy."""
     m = common.manifest(spark, data_dir)
@@ -88,6 +119,24 @@ def infer_truncation_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.truncation_votes(rows, m)
 
 
+_TIME_LISTS_SQL = """
+WITH d AS (SELECT unnest(['seq_a', 'seq_b', 'seq_c', 'seq_d']) AS domain),
+t AS (SELECT 'seq_a' AS domain, domain_a_seq_39 AS l FROM {table}
+      UNION ALL SELECT 'seq_b', domain_b_seq_67 FROM {table}
+      UNION ALL SELECT 'seq_c', domain_c_seq_27 FROM {table}
+      UNION ALL SELECT 'seq_d', domain_d_seq_26 FROM {table})
+"""
+
+# votes over the first and last positive times of each list
+INFER_TRUNCATION_POLICY_SQL = _TIME_LISTS_SQL.format(table="impressions") + """,
+p AS (SELECT domain, list_filter(l, lambda x: x > 0) AS p FROM t),
+v AS (SELECT domain, count(*) FILTER (WHERE len(p) >= 2 AND p[-1] >= p[1]) AS n_asc,
+             count(*) FILTER (WHERE len(p) >= 2 AND p[-1] < p[1]) AS n_desc FROM p GROUP BY domain)
+SELECT d.domain, coalesce(n_asc, 0)::BIGINT AS n_asc, coalesce(n_desc, 0)::BIGINT AS n_desc,
+       CASE WHEN coalesce(n_asc, 0) >= coalesce(n_desc, 0) THEN 'tail' ELSE 'head' END AS policy
+FROM d LEFT JOIN v USING (domain)
+"""
+
 def sequence_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, histories running newest first, oldest first or flat."""
     m = common.manifest(spark, data_dir)
@@ -95,6 +144,17 @@ def sequence_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sequence_order_report(rows, m)
 
 
+SEQUENCE_ORDER_REPORT_SQL = _TIME_LISTS_SQL.format(table="impressions") + """,
+e AS (SELECT domain, l[1] AS f, l[len(l)] AS la FROM t WHERE len(l) >= 2 AND l[1] IS NOT NULL AND l[len(l)] IS NOT NULL),
+c AS (SELECT domain, count(*) FILTER (WHERE f > la) AS n_dec, count(*) FILTER (WHERE f < la) AS n_inc,
+             count(*) FILTER (WHERE f = la) AS n_flat FROM e GROUP BY domain)
+SELECT d.domain, coalesce(n_dec, 0)::BIGINT AS n_decreasing, coalesce(n_inc, 0)::BIGINT AS n_increasing,
+       coalesce(n_flat, 0)::BIGINT AS n_flat,
+       CASE WHEN coalesce(n_dec, 0) > coalesce(n_inc, 0) THEN 'descending'
+            WHEN coalesce(n_inc, 0) > coalesce(n_dec, 0) THEN 'ascending' ELSE 'mixed' END AS verdict
+FROM d LEFT JOIN c USING (domain)
+"""
+
 def id_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training and scoring user ids agree on being numeric."""
     train = common.read_table(spark, data_dir, common.SAMPLES).select("user_id")
@@ -102,6 +162,14 @@ def id_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.id_format_check(train, score)
 
 
+ID_FORMAT_CHECK_SQL = """
+WITH a AS (SELECT bool_and(regexp_full_match(ltrim(user_id::VARCHAR, '-'), '[0-9]+'))
+                  FILTER (WHERE user_id::VARCHAR <> '') AS n FROM impressions),
+b AS (SELECT bool_and(regexp_full_match(ltrim(user_id::VARCHAR, '-'), '[0-9]+'))
+             FILTER (WHERE user_id::VARCHAR <> '') AS n FROM scoring_requests)
+SELECT a.n AS train_numeric, b.n AS score_numeric, a.n = b.n AS agree FROM a, b
+"""
+
 def audit_training_data(spark: SparkSession, data_dir: str, min_rate: float = 0.001, max_rate: float = 0.10) -> DataFrame:
     """The three pre-training audits as pass/fail rows: label rate, time split, history leak."""
     m = common.manifest(spark, data_dir)

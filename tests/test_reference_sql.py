@@ -24,6 +24,11 @@ CASES = [
     (features.cyclical_time, features.CYCLICAL_TIME_SQL, False),
     (audits.label_distribution, audits.LABEL_DISTRIBUTION_SQL, False),
     (audits.label_rate_check, audits.LABEL_RATE_CHECK_SQL, False),
+    (audits.infer_truncation_policy, audits.INFER_TRUNCATION_POLICY_SQL, False),
+    (audits.sequence_order_report, audits.SEQUENCE_ORDER_REPORT_SQL, False),
+    (audits.id_format_check, audits.ID_FORMAT_CHECK_SQL, False),
+    (audits.time_split_check, audits.TIME_SPLIT_CHECK_SQL, True),
+    (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
     (histories.build_histories, histories.BUILD_HISTORIES_SQL, False),
     (histories.entity_rate_features, histories.ENTITY_RATE_FEATURES_SQL, False),
     (datasets.head_sample, datasets.HEAD_SAMPLE_SQL, False),
