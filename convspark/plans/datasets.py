@@ -19,11 +19,19 @@ ROW_POS = "row_pos"
 
 
 def scan_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample rows read under the manifest in source order; feature columns pass through."""
+    """Sample rows read under the manifest in source order (required columns checked first).
+
+    The scan itself passes every column through; this job returns the keys
+    of each stored row, so the Parquet scan reads only those columns.
+    """
     m = common.manifest(spark, data_dir)
     rows = common.checked_samples(spark, data_dir, m)
-    keys = [ROW_POS, "user_id", "item_id", "timestamp", "label_type"]
-    return rows.select(*keys, *[c for c in rows.columns if c not in keys])
+    return rows.select(ROW_POS, "user_id", "item_id", "timestamp", "label_type")
+
+
+SCAN_SAMPLES_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos, user_id, item_id, "timestamp", label_type FROM impressions
+"""
 
 
 def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
