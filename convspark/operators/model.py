@@ -27,10 +27,10 @@ from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS, Manifest
 from convspark.operators import features as feat
+from convspark.session import checkpointed
 from convspark.sources import sinks
 
 
@@ -120,17 +120,17 @@ def _pipeline(settings: ModelSettings) -> Pipeline:
 def fit(train: DataFrame, manifest: Manifest, settings: ModelSettings) -> PipelineModel:
     """Fit the classifier on featurized training rows (``label`` 0/1).
 
-    The model input is persisted (memory, spilling to disk) for the solver's
-    passes and released afterwards; a lost block is recomputed from the scan.
+    Hashing and assembly are row-wise transforms, so they run once: the
+    feature vectors are checkpointed into the shared folder and the solver's
+    passes (and any retry after a lost executor) start from them. The fitted
+    stages form the same ``PipelineModel`` that ``Pipeline.fit`` would return.
     """
     data = model_input(train, manifest, settings).select("tokens", "dense", F.col("label").cast("double").alias("label"))
     if settings.positive_weight is not None:
         data = data.withColumn("_weight", F.when(F.col("label") == 1.0, F.lit(settings.positive_weight)).otherwise(F.lit(1.0)))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _pipeline(settings).fit(data)
-    finally:
-        data.unpersist()
+    hashing, assembler, lr = _pipeline(settings).getStages()
+    vectors = checkpointed(assembler.transform(hashing.transform(data)).drop("tokens", "dense", "hashed"))
+    return PipelineModel(stages=[hashing, assembler, lr.fit(vectors)])
 
 
 def score(model: PipelineModel, featurized: DataFrame, manifest: Manifest, settings: ModelSettings, keep: list[str]) -> DataFrame:

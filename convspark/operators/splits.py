@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convspark.operators.ordered import global_rank
+from convspark.session import checkpointed
 from convspark.sources.samples import ROW_POS
 
 BLOCK_ROWS = 1000
@@ -76,16 +77,9 @@ class BlockSplit:
         return with_block_id(rows, block_rows).join(assignment, "block_id", "left")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    from convspark.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def split_by_time(rows: DataFrame, valid_ratio: float = VALID_RATIO, block_rows: int = BLOCK_ROWS) -> BlockSplit:
     """The newest blocks by (min timestamp, block_id) are 'valid', the others 'train'."""
-    stats = _checkpointed(block_time_stats(rows, block_rows))
+    stats = checkpointed(block_time_stats(rows, block_rows))
     n = stats.count()
     k = n_valid_blocks(n, valid_ratio)
     blocks = stats.withColumn(
@@ -96,7 +90,7 @@ def split_by_time(rows: DataFrame, valid_ratio: float = VALID_RATIO, block_rows:
 
 def split_by_position(rows: DataFrame, valid_ratio: float = VALID_RATIO, block_rows: int = BLOCK_ROWS) -> BlockSplit:
     """The last blocks in file order are 'valid', the others 'train'."""
-    stats = _checkpointed(block_time_stats(rows, block_rows))
+    stats = checkpointed(block_time_stats(rows, block_rows))
     n = stats.count()
     k = n_valid_blocks(n, valid_ratio)
     blocks = stats.withColumn(

@@ -23,7 +23,7 @@ from convspark.operators import audits, metrics
 from convspark.operators import model as mdl
 from convspark.operators.splits import split_by_time
 from convspark.plans import common
-from convspark.session import work_path
+from convspark.session import checkpointed, work_path
 from convspark.sources import sinks
 
 ROW_POS = "row_pos"
@@ -74,11 +74,12 @@ def _fit(spark: SparkSession, data_dir: str, model_dir: str, positive_weight: fl
     policies = audits.infer_truncation_policy(train_rows.select(*common.time_columns(m)), m)
     settings = mdl.ModelSettings(policies=mdl.policies_dict(policies), positive_weight=positive_weight)
     _audit(spark, rows, split, m, os.path.join(model_dir, "audits"))
-    featurized = mdl.featurize_for(rows, m, settings, training=True, keep=[ROW_POS, "split"])
+    # featurized once: the fit, the validation scores and the row counts all read these rows
+    featurized = checkpointed(mdl.featurize_for(rows, m, settings, training=True, keep=[ROW_POS, "split"]))
     model = mdl.fit(featurized.filter(F.col("split") == "train"), m, settings)
     mdl.save(model, model_dir, m, settings)
     valid = featurized.filter(F.col("split") == "valid")
-    preds = mdl.score(model, valid, m, settings, keep=[ROW_POS, "label"])
+    preds = checkpointed(mdl.score(model, valid, m, settings, keep=[ROW_POS, "label"]))
     return featurized, preds, settings
 
 
@@ -147,10 +148,14 @@ def _fresh(spark: SparkSession, what: str) -> str:
 
 
 def user_scores(scored: DataFrame) -> DataFrame:
-    """Mean probability per user (decimal text) with its row count, clamped; fails on empty or non-finite."""
-    raw = scored.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(
+    """Mean probability per user (decimal text) with its row count, clamped; fails on empty or non-finite.
+
+    The per-user table is checkpointed, so the check, the document writer and
+    the caller read it instead of scoring every request again.
+    """
+    raw = checkpointed(scored.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(
         F.avg(sigmoid(F.col("logit"))).alias("score"), F.count(F.lit(1)).alias("n_rows")
-    )
+    ))
     metrics.check_scores_finite(raw)
     return raw.select("user_id", clamp_probability(F.col("score")).alias("score"), "n_rows")
 

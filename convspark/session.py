@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder, ``{checkpoint root}/convspark/...``."""
     return os.path.join(checkpoint_root(spark), "convspark", *parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once into the shared checkpoint folder and read from there.
+
+    Later actions reuse the written rows instead of recomputing the plan, the
+    lineage is cut, and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
