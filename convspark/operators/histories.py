@@ -142,3 +142,86 @@ def entity_rate_features(rows: DataFrame, key: str = "user_id") -> DataFrame:
     return rows.select(ROW_POS, key, "timestamp").join(stats, [key, "timestamp"], "left").select(
         ROW_POS, "prior_n", "prior_click_rate", "prior_conv_rate", "since_last"
     )
+
+
+DAY = 86400
+
+
+def user_history_features(
+    samples: DataFrame,
+    actions: DataFrame,
+    domains: Sequence[str],
+    windows: Sequence[tuple[str, int]] = (("1d", DAY), ("7d", 7 * DAY)),
+) -> DataFrame:
+    """Per (sample, domain): what the user did in the action log strictly before the sample.
+
+    Columns: ``n_actions`` (re-delivered actions counted once), ``n_actions_{w}``
+    for each ``(name, seconds)`` window ``[timestamp - seconds, timestamp)``,
+    ``n_items`` (distinct item ids), ``last_action_ts`` and ``since_last``
+    (null when the user has no earlier action in the domain). Actions with a
+    null time cannot be placed and are left out.
+
+    Plan: one stream per (user, domain) ordered by (time, kind, tie), with
+    probes (kind 0) before actions (kind 1) of the same second, so a probe
+    counts only strictly earlier actions. Each sample sends a probe at its
+    timestamp and one at the start of each window; a window's count is the
+    difference of the two running counts. Distinct items come from one extra
+    row per (user, domain, item) at the item's first action: the running
+    count of those rows is the number of distinct items seen so far. All
+    counts are range-partitioned running totals, so a heavy user is split
+    across tasks and no sample is ever paired with its user's actions.
+    """
+    acts = (
+        actions.filter(F.col("event_ts").isNotNull() & F.col("domain").isin(*domains))
+        .dropDuplicates(["action_id"])
+        .select("user_id", "domain", "event_ts", "action_id", "item_id")
+    )
+    firsts = acts.groupBy("user_id", "domain", "item_id").agg(
+        F.min(F.struct("event_ts", "action_id")).alias("_f")
+    )
+    none = F.lit(None).cast("long")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    probes = samples.select(ROW_POS, "user_id", "timestamp").withColumn(
+        "domain", F.explode(F.array(*[F.lit(d) for d in domains]))
+    )
+    # probe 0 at the sample time, probe k at the start of window k
+    offsets = [0] + [seconds for _, seconds in windows]
+    probe_rows = probes.withColumn(
+        "_probe", F.explode(F.array(*[F.lit(k) for k in range(len(offsets))]))
+    ).withColumn("_t", F.col("timestamp") - F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_probe") + 1))
+    stream = (
+        acts.select(
+            "user_id", "domain", F.col("event_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("action_id").alias("_tie"),
+            F.lit(-1).alias("_probe"), one.alias("_act"), zero.alias("_first"), F.col("event_ts").alias("_act_ts"),
+        )
+        .unionByName(
+            firsts.select(
+                "user_id", "domain", F.col("_f.event_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("_f.action_id").alias("_tie"),
+                F.lit(-1).alias("_probe"), zero.alias("_act"), one.alias("_first"), none.alias("_act_ts"),
+            )
+        )
+        .unionByName(
+            probe_rows.select(
+                "user_id", "domain", "_t", F.lit(0).alias("_kind"), F.col(ROW_POS).alias("_tie"),
+                "_probe", zero.alias("_act"), zero.alias("_first"), none.alias("_act_ts"),
+            )
+        )
+    )
+    counted = running_totals(
+        stream, ["user_id", "domain"], ["_t", "_kind", "_tie", "_probe"], sum_cols=["_act", "_first"], max_cols=["_act_ts"]
+    ).filter(F.col("_kind") == 0)
+    per_sample = counted.groupBy(F.col("_tie").alias(ROW_POS), "domain").agg(
+        *[F.max(F.when(F.col("_probe") == k, F.col("_act_before"))).alias(f"_n{k}") for k in range(len(offsets))],
+        F.max(F.when(F.col("_probe") == 0, F.col("_first_before"))).alias("n_items"),
+        F.max(F.when(F.col("_probe") == 0, F.col("_act_ts_before"))).alias("last_action_ts"),
+        F.max(F.when(F.col("_probe") == 0, F.col("_t"))).alias("timestamp"),
+    )
+    return per_sample.select(
+        ROW_POS,
+        "domain",
+        F.col("_n0").alias("n_actions"),
+        *[(F.col("_n0") - F.col(f"_n{k + 1}")).alias(f"n_actions_{name}") for k, (name, _) in enumerate(windows)],
+        "n_items",
+        "last_action_ts",
+        (F.col("timestamp") - F.col("last_action_ts")).alias("since_last"),
+    )

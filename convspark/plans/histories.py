@@ -61,3 +61,28 @@ SELECT a.row_pos,
 FROM s a LEFT JOIN s b ON a.user_id = b.user_id AND b."timestamp" < a."timestamp"
 GROUP BY a.row_pos, a."timestamp"
 """
+
+
+def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (sample, domain): the user's earlier action count (all time, last day, last week),
+    distinct items, last action time and time since it, from the raw action log."""
+    samples = common.samples(spark, data_dir, ["user_id", "timestamp"])
+    actions = common.read_table(spark, data_dir, common.ACTIONS)
+    return histories.user_history_features(samples, actions, DOMAINS)
+
+
+USER_HISTORY_FEATURES_SQL = """
+WITH s AS (SELECT row_number() OVER () - 1 AS row_pos, user_id, "timestamp" FROM impressions),
+d AS (SELECT unnest(['seq_a', 'seq_b', 'seq_c', 'seq_d']) AS domain),
+a AS (SELECT DISTINCT action_id, user_id, domain, event_ts, item_id FROM user_actions WHERE event_ts IS NOT NULL)
+SELECT s.row_pos, d.domain,
+       count(a.action_id)::BIGINT AS n_actions,
+       (count(a.action_id) FILTER (WHERE a.event_ts >= s."timestamp" - 86400))::BIGINT AS n_actions_1d,
+       (count(a.action_id) FILTER (WHERE a.event_ts >= s."timestamp" - 604800))::BIGINT AS n_actions_7d,
+       count(DISTINCT a.item_id)::BIGINT AS n_items,
+       max(a.event_ts) AS last_action_ts,
+       s."timestamp" - max(a.event_ts) AS since_last
+FROM s CROSS JOIN d
+LEFT JOIN a ON a.user_id = s.user_id AND a.domain = d.domain AND a.event_ts < s."timestamp"
+GROUP BY s.row_pos, d.domain, s."timestamp"
+"""

@@ -245,3 +245,35 @@ def test_rechunk_writes_ordered_blocks(spark, tmp_path):
     back = samples.with_row_pos(samples.read_parquet(spark, target)).orderBy("row_pos").collect()
     assert [r["v"] for r in back] == [i * 10 for i in range(1050)]
     assert (tmp_path / "blocks" / "manifest.json").exists()
+
+
+def test_user_history_features_match_brute_force_with_a_heavy_user(spark):
+    rng = random.Random(5)
+    actions, samples = [], []
+    aid = 0
+    for user, n in (("hot", 1500), ("u1", 40), ("u2", 3)):
+        uid = {"hot": 1, "u1": 2, "u2": 3}[user]
+        for _ in range(n):
+            aid += 1
+            ts = None if rng.random() < 0.02 else rng.randint(0, 20 * 86400)
+            row = (aid, uid, rng.choice(["seq_a", "seq_b"]), ts, rng.randint(1, 30))
+            actions.append(row)
+            if rng.random() < 0.05:
+                actions.append(row)  # re-delivered copy
+        for _ in range(n // 10 + 2):
+            samples.append((len(samples), uid, rng.choice([0, 86400, rng.randint(0, 21 * 86400)])))
+    samples.append((len(samples), 4, 10 * 86400))  # a user with no actions
+    a = spark.createDataFrame(actions, "action_id long, user_id long, domain string, event_ts long, item_id long")
+    s = spark.createDataFrame(samples, "row_pos long, user_id long, timestamp long")
+    got = {(r["row_pos"], r["domain"]): tuple(r[1:]) for r in histories.user_history_features(s, a, ["seq_a", "seq_b"]).collect()}
+    unique = {r[0]: r for r in actions if r[3] is not None}.values()
+    assert len(got) == 2 * len(samples)
+    for pos, uid, ts in samples:
+        for d in ("seq_a", "seq_b"):
+            before = [r for r in unique if r[1] == uid and r[2] == d and r[3] < ts]
+            last = max((r[3] for r in before), default=None)
+            want = (
+                d, len(before), sum(r[3] >= ts - 86400 for r in before), sum(r[3] >= ts - 7 * 86400 for r in before),
+                len({r[4] for r in before}), last, None if last is None else ts - last,
+            )
+            assert got[(pos, d)] == want

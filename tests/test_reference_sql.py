@@ -31,6 +31,7 @@ CASES = [
     (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
     (histories.build_histories, histories.BUILD_HISTORIES_SQL, False),
     (histories.entity_rate_features, histories.ENTITY_RATE_FEATURES_SQL, False),
+    (histories.user_history_features, histories.USER_HISTORY_FEATURES_SQL, False),
     (datasets.head_sample, datasets.HEAD_SAMPLE_SQL, False),
     (datasets.block_time_stats, datasets.BLOCK_TIME_STATS_SQL, False),
     (datasets.split_by_position, datasets.SPLIT_BY_POSITION_SQL, True),
