@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convspark.functions import vectors
+from convspark.manifest import Feature
+from convspark.operators.features import feature_slots
 from convspark.sources.samples import ROW_POS
 
 # Largest embedding table (rows of one feature) joined by broadcast: about 50 MB at width 8.
@@ -198,3 +200,64 @@ def fingerprint(table: DataFrame) -> DataFrame:
     )
     digest = F.sha2(F.concat_ws(":", F.col("_n").cast("string"), F.col("_hi").cast("string"), F.col("_lo").cast("string")), 256)
     return summary.select("n_tables", "n_params", digest.alias("digest"))
+
+
+def embedding_coverage(
+    train: DataFrame,
+    evals: DataFrame,
+    features: Sequence[Feature],
+    table: DataFrame,
+    tolerance: float = 0.05,
+) -> DataFrame:
+    """Per id feature: how many of the ids a lookup would send have no exported vector, on both sides.
+
+    The ids are a feature's slots as the model sees them (first ``dim`` ids of
+    a list, cleaned and clipped), without zeros: padding never reaches the
+    table. Each side is counted per (feature, id) first, which map-side
+    combines hot ids, and only those distinct keys are joined with the table
+    keys. ``*_missing_rate`` is ``missing / max(1, ids)``; ``drift`` is true
+    when scoring misses more than ``tolerance`` above training.
+    Returns one row per feature, in the order given.
+    """
+    names = [f.column for f in features]
+
+    def feature_ids(df: DataFrame, f: Feature) -> Column:
+        name = F.lit(f.column)
+        return F.transform(F.filter(feature_slots(df, f), lambda v: v > 0), lambda v: F.struct(name.alias("feature"), v.alias("id")))
+
+    def side_ids(df: DataFrame, side: str) -> DataFrame:
+        lists = [feature_ids(df, f) for f in features]
+        tagged = df.select(F.explode(F.concat(*lists)).alias("_e")).select("_e.feature", "_e.id")
+        return tagged.groupBy("feature", "id").agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(side))
+
+    counted = side_ids(train, "train").unionByName(side_ids(evals, "eval"))
+    known = table.filter(F.col("feature").isin(*names)).select("feature", "id", F.lit(True).alias("_known")).dropDuplicates(["feature", "id"])
+    joined = counted.join(known, ["feature", "id"], "left")
+    missing = F.col("_known").isNull()
+
+    def total(side: str, only_missing: bool = False) -> Column:
+        cond = F.col("side") == F.lit(side)
+        if only_missing:
+            cond = cond & missing
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    per_feature = joined.groupBy("feature").agg(
+        total("train").alias("train_ids"), total("train", True).alias("train_missing"),
+        total("eval").alias("eval_ids"), total("eval", True).alias("eval_missing"),
+    )
+    order = train.sparkSession.createDataFrame([(c, i) for i, c in enumerate(names)], "feature string, _order int")
+    zero = F.lit(0).cast("long")
+    out = order.join(per_feature, "feature", "left").select(
+        F.col("feature").alias("column"), "_order",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("train_ids", "train_missing", "eval_ids", "eval_missing")],
+    )
+    def rate(missing_col: str, ids_col: str) -> Column:
+        return F.col(missing_col) / F.greatest(F.col(ids_col), F.lit(1)).cast("double")
+
+    return out.select(
+        "column", "train_ids", "train_missing", "eval_ids", "eval_missing",
+        rate("train_missing", "train_ids").alias("train_missing_rate"),
+        rate("eval_missing", "eval_ids").alias("eval_missing_rate"),
+        (rate("eval_missing", "eval_ids") > rate("train_missing", "train_ids") + F.lit(tolerance)).alias("drift"),
+        "_order",
+    ).orderBy("_order").drop("_order")

@@ -147,3 +147,57 @@ f AS (SELECT id, count(*) AS freq FROM r WHERE row_pos // 1000 IN (SELECT block_
 kept AS (SELECT id FROM f ORDER BY freq DESC, id ASC LIMIT 100)
 SELECT row_pos, CASE WHEN id IN (SELECT id FROM kept) THEN id ELSE 0 END::BIGINT AS pruned FROM r
 """
+
+
+def embedding_drift_check(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_MASK_THRESHOLD,
+                          tolerance: float = 0.05) -> DataFrame:
+    """Per user and item id feature: share of looked-up ids with no exported vector, in the
+    samples and in the scoring requests, flagged when scoring misses clearly more."""
+    m = common.manifest(spark, data_dir)
+    features = [f for f in m.int_features() if not is_masked(f, threshold)]
+    cols = [f.column for f in features]
+    train = common.read_table(spark, data_dir, common.SAMPLES).select(*cols)
+    evals = common.read_table(spark, data_dir, common.REQUESTS).select(*cols)
+    return emb.embedding_coverage(train, evals, features, _table(spark, data_dir), tolerance)
+
+
+# Each branch takes one feature's ids as a lookup sends them: the first dim ids of a list (or the
+# scalar), kept where 0 < id < vocab; vocab and dim come from the manifest, a missing dim meaning 1.
+EMBEDDING_DRIFT_CHECK_SQL = """
+WITH m AS (
+  SELECT CASE family WHEN 'user_int' THEN 'user_int_feats_' ELSE 'item_int_feats_' END || fid AS feature, vocab, dim
+  FROM feature_manifest WHERE family IN ('user_int', 'item_int') AND vocab > 0 AND vocab <= 1000000),
+raw AS (
+  SELECT 'train' AS side, 'user_int_feats_1' AS feature, user_int_feats_1 AS id FROM impressions
+  UNION ALL SELECT 'train', 'user_int_feats_3', user_int_feats_3 FROM impressions
+  UNION ALL SELECT 'train', 'item_int_feats_5', item_int_feats_5 FROM impressions
+  UNION ALL SELECT 'train', 'item_int_feats_7', item_int_feats_7 FROM impressions
+  UNION ALL SELECT 'train', 'user_int_feats_15', unnest(user_int_feats_15[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_15')]) FROM impressions
+  UNION ALL SELECT 'train', 'user_int_feats_62', unnest(user_int_feats_62[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_62')]) FROM impressions
+  UNION ALL SELECT 'train', 'user_int_feats_66', unnest(user_int_feats_66[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_66')]) FROM impressions
+  UNION ALL SELECT 'train', 'item_int_feats_11', unnest(item_int_feats_11[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'item_int_feats_11')]) FROM impressions
+  UNION ALL SELECT 'eval', 'user_int_feats_1', user_int_feats_1 FROM scoring_requests
+  UNION ALL SELECT 'eval', 'user_int_feats_3', user_int_feats_3 FROM scoring_requests
+  UNION ALL SELECT 'eval', 'item_int_feats_5', item_int_feats_5 FROM scoring_requests
+  UNION ALL SELECT 'eval', 'item_int_feats_7', item_int_feats_7 FROM scoring_requests
+  UNION ALL SELECT 'eval', 'user_int_feats_15', unnest(user_int_feats_15[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_15')]) FROM scoring_requests
+  UNION ALL SELECT 'eval', 'user_int_feats_62', unnest(user_int_feats_62[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_62')]) FROM scoring_requests
+  UNION ALL SELECT 'eval', 'user_int_feats_66', unnest(user_int_feats_66[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'user_int_feats_66')]) FROM scoring_requests
+  UNION ALL SELECT 'eval', 'item_int_feats_11', unnest(item_int_feats_11[1:(SELECT coalesce(dim, 1) FROM m WHERE feature = 'item_int_feats_11')]) FROM scoring_requests),
+ids AS (
+  SELECT r.side, r.feature, r.id,
+         NOT EXISTS (SELECT 1 FROM embedding_vectors e WHERE e.feature = r.feature AND e.id = r.id) AS missing
+  FROM raw r JOIN m ON m.feature = r.feature WHERE r.id > 0 AND r.id < m.vocab),
+c AS (
+  SELECT m.feature,
+         (count(i.id) FILTER (WHERE i.side = 'train'))::BIGINT AS train_ids,
+         (count(i.id) FILTER (WHERE i.side = 'train' AND i.missing))::BIGINT AS train_missing,
+         (count(i.id) FILTER (WHERE i.side = 'eval'))::BIGINT AS eval_ids,
+         (count(i.id) FILTER (WHERE i.side = 'eval' AND i.missing))::BIGINT AS eval_missing
+  FROM m LEFT JOIN ids i ON i.feature = m.feature GROUP BY m.feature)
+SELECT feature AS "column", train_ids, train_missing, eval_ids, eval_missing,
+       train_missing / greatest(train_ids, 1)::DOUBLE AS train_missing_rate,
+       eval_missing / greatest(eval_ids, 1)::DOUBLE AS eval_missing_rate,
+       eval_missing / greatest(eval_ids, 1)::DOUBLE > train_missing / greatest(train_ids, 1)::DOUBLE + 0.05 AS drift
+FROM c
+"""

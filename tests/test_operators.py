@@ -277,3 +277,38 @@ def test_user_history_features_match_brute_force_with_a_heavy_user(spark):
                 len({r[4] for r in before}), last, None if last is None else ts - last,
             )
             assert got[(pos, d)] == want
+
+
+def test_embedding_coverage_counts_missing_ids_like_brute_force(spark):
+    from convspark.manifest import Feature
+
+    rng = random.Random(9)
+    feats = [Feature("user_int", 1, 50, 1), Feature("item_int", 11, 40, 3)]
+
+    def rows(n, hot):
+        out = []
+        for _ in range(n):
+            scalar = hot if rng.random() < 0.4 else rng.choice([None, -1, 0, 7, 49, 50, 120, rng.randint(1, 60)])
+            tags = None if rng.random() < 0.1 else [rng.choice([None, -3, 0, 5, 39, 40, hot, rng.randint(1, 45)]) for _ in range(rng.randint(0, 6))]
+            out.append((scalar, tags))
+        return out
+
+    train, evals = rows(400, 3), rows(150, 30)
+    schema = "user_int_feats_1 long, item_int_feats_11 array<long>"
+    known = {("user_int_feats_1", i) for i in range(1, 25)} | {("item_int_feats_11", i) for i in range(1, 20)}
+    table = spark.createDataFrame([(f, i, [0.0] * 8) for f, i in sorted(known)], "feature string, id long, vector array<float>")
+    got = {r["column"]: tuple(r[1:5]) for r in emb.embedding_coverage(
+        spark.createDataFrame(train, schema), spark.createDataFrame(evals, schema), feats, table).collect()}
+
+    def sent(data):
+        out = []
+        for scalar, tags in data:
+            if scalar is not None and 0 < scalar < 50:
+                out.append(("user_int_feats_1", scalar))
+            out += [("item_int_feats_11", t) for t in (tags or [])[:3] if t is not None and 0 < t < 40]
+        return out
+
+    for col in ("user_int_feats_1", "item_int_feats_11"):
+        t = [k for k in sent(train) if k[0] == col]
+        e = [k for k in sent(evals) if k[0] == col]
+        assert got[col] == (len(t), sum(k not in known for k in t), len(e), sum(k not in known for k in e))

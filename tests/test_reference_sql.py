@@ -39,6 +39,7 @@ CASES = [
     (datasets.limit_train_fraction, datasets.LIMIT_TRAIN_FRACTION_SQL, True),
     (datasets.carve_holdout, datasets.CARVE_HOLDOUT_SQL, True),
     (embeddings.prune_vocab, embeddings.PRUNE_VOCAB_SQL, True),
+    (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, False),
     (evaluation.log_loss, evaluation.LOG_LOSS_SQL, False),
