@@ -1,5 +1,6 @@
-"""Streaming jobs over scoring requests: featurize as they arrive, and score them
-with the saved model into running per-user means. Each run below uses its own
+"""Streaming jobs: featurize scoring requests as they arrive, score them with the
+saved model into running per-user means, and count labelled samples into
+per-user daily label rates. Each run below uses its own
 sink and checkpoint folder unless given; rerunning with the same folders
 resumes the stream from its checkpoint."""
 
@@ -14,7 +15,7 @@ from convspark.plans import common
 from convspark.plans.model import ensure_model
 from convspark.session import work_path
 from convspark.sources.samples import table_path
-from convspark.streaming import requests
+from convspark.streaming import rates, requests
 
 # Truncation policy fixed before the request stream starts: newest-first
 # domains keep the head, oldest-first (and mixed) domains keep the tail.
@@ -44,3 +45,26 @@ def stream_score_requests(spark: SparkSession, data_dir: str, run_dir: str | Non
     sink = os.path.join(root, "sink")
     requests.score_stream(stream, model, sink, os.path.join(root, "checkpoint"))
     return requests.current_user_scores(spark, sink)
+
+
+def stream_entity_rates(spark: SparkSession, data_dir: str, run_dir: str | None = None, window: str = "1 day",
+                        late_after: str = "1 day") -> DataFrame:
+    """Per user and event-time window, sample, click and conversion counts and rates over
+    impressions arriving as a stream; samples later than the watermark are not counted."""
+    root = _run_dir(spark, "entity_rates", run_dir)
+    stream = requests.request_stream(spark, table_path(data_dir, common.SAMPLES))
+    sink = os.path.join(root, "sink")
+    rates.rates_stream(stream, sink, os.path.join(root, "checkpoint"), window, late_after)
+    return rates.current_window_rates(spark, sink)
+
+
+# The result when no sample arrives behind the watermark, as for a table read in one batch.
+STREAM_ENTITY_RATES_SQL = """
+SELECT user_id, (floor("timestamp" / 86400) * 86400)::BIGINT AS window_start,
+       count(*)::BIGINT AS n_samples,
+       (count(*) FILTER (WHERE label_type IN (1, 2)))::BIGINT AS n_clicks,
+       (count(*) FILTER (WHERE label_type = 2))::BIGINT AS n_convs,
+       (count(*) FILTER (WHERE label_type IN (1, 2)))::DOUBLE / count(*) AS click_rate,
+       (count(*) FILTER (WHERE label_type = 2))::DOUBLE / count(*) AS conv_rate
+FROM impressions GROUP BY 1, 2
+"""

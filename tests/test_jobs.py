@@ -1,5 +1,6 @@
 """End-to-end jobs: training and scoring with a saved model, splits written by
-partition, and request streams that survive a restart."""
+partition, request streams that survive a restart, and the watermarked
+label-rate stream."""
 
 from __future__ import annotations
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from convspark.operators import model as mdl
 from convspark.plans import model as pm
 from convspark.plans import streams
+from convspark.streaming import rates
+from convspark.streaming.requests import request_stream
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +91,32 @@ def test_featurized_split_is_written_by_partition(spark, sf01, tmp_path):
     assert sorted(n for n in os.listdir(target) if not n.startswith(".")) == ["_SUCCESS", "_manifest.json", "_settings.json", "split=train", "split=valid"]
     n = spark.read.parquet(os.path.join(sf01, "impressions.parquet")).count()
     assert out.count() == n and out.select("row_pos").distinct().count() == n
+
+
+def test_entity_rate_stream_drops_samples_behind_the_watermark_and_resumes(spark, tmp_path):
+    day = 86400
+    schema = "user_id long, timestamp long, label_type int"
+    folder = tmp_path / "impressions.parquet"
+    run = tmp_path / "run"
+
+    def add_file(name, rows, mtime):
+        path = folder / name
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "staging" / name))
+        part = next(p for p in (tmp_path / "staging" / name).iterdir() if p.name.endswith(".parquet"))
+        folder.mkdir(exist_ok=True)
+        shutil.copy(part, path)
+        os.utime(path, (mtime, mtime))
+
+    def run_stream():
+        stream = request_stream(spark, str(folder))
+        rates.rates_stream(stream, str(run / "sink"), str(run / "checkpoint"))
+        return {(r["user_id"], r["window_start"]): (r["n_samples"], r["n_clicks"], r["n_convs"])
+                for r in rates.current_window_rates(spark, str(run / "sink")).collect()}
+
+    add_file("a.parquet", [(1, 10 * day + 5, 2), (1, 10 * day + 9, 0), (2, 10 * day, None), (1, 9 * day + 1, 1)], 1_000_000)
+    first = run_stream()
+    assert first == {(1, 10 * day): (2, 1, 1), (2, 10 * day): (1, 0, 0), (1, 9 * day): (1, 1, 0)}
+    assert run_stream() == first  # a restart with no new files changes nothing
+    # the watermark is now day 10 + 9 s - 1 day: a sample of day 3 is too late, one of day 9 is not
+    add_file("b.parquet", [(1, 3 * day, 2), (1, 9 * day + 7, 2), (2, 10 * day + 1, 1)], 1_000_100)
+    assert run_stream() == {(1, 10 * day): (2, 1, 1), (2, 10 * day): (2, 1, 0), (1, 9 * day): (2, 2, 1)}

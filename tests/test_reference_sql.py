@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from convspark.plans import audits, datasets, embeddings, evaluation, features, histories
+from convspark.plans import audits, datasets, embeddings, evaluation, features, histories, streams
 from tests.conftest import duck, rows_of, sql_rows
 
 # (job, its reference SQL, whether it needs at least two 1000-row blocks)
@@ -40,6 +40,7 @@ CASES = [
     (datasets.carve_holdout, datasets.CARVE_HOLDOUT_SQL, True),
     (embeddings.prune_vocab, embeddings.PRUNE_VOCAB_SQL, True),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
+    (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, False),
     (evaluation.log_loss, evaluation.LOG_LOSS_SQL, False),
