@@ -104,14 +104,14 @@ def train_conversion_model(spark: SparkSession, data_dir: str, model_dir: str |
     fin = metrics.finite_predictions(preds).withColumn("_g", F.lit(TRAIN_RUN))
     auc = metrics.roc_auc(fin, ["_g"]).select("_g", F.col("auc").alias("valid_auc"))
     ll = metrics.log_loss(fin, ["_g"]).select("_g", F.col("logloss").alias("valid_logloss"))
-    quality = spark.createDataFrame([(TRAIN_RUN,)], "_g string").join(auc, "_g", "left").join(ll, "_g", "left")
-    summary = counts.crossJoin(quality.select(
+    quality = spark.createDataFrame([(TRAIN_RUN,)], "_g string").join(auc, "_g", "left").join(ll, "_g", "left").select(
         F.coalesce("valid_auc", F.lit(0.0)).alias("valid_auc"), F.coalesce("valid_logloss", F.lit(float("inf"))).alias("valid_logloss")
-    ))
-    row = summary.first()
+    )
+    # both are one-row aggregates
+    n, q = counts.first(), quality.first()
     config_hash = hashlib.sha256(settings.to_json().encode("utf-8")).hexdigest()[:16]
     out = spark.createDataFrame(
-        [(row["n_train"], row["n_valid"], float(row["train_pos_rate"] or 0.0), float(row["valid_auc"]), float(row["valid_logloss"]))],
+        [(n["n_train"], n["n_valid"], float(n["train_pos_rate"] or 0.0), float(q["valid_auc"]), float(q["valid_logloss"]))],
         "n_train bigint, n_valid bigint, train_pos_rate double, valid_auc double, valid_logloss double",
     )
     out.select(
