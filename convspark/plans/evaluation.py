@@ -46,12 +46,26 @@ def sanitize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ROW_POS, lenient_probability(z).alias("lenient"), strict_probability(z).alias("strict"))
 
 
+SANITIZE_SCORES_SQL = """
+WITH f AS (SELECT row_number() OVER () - 1 AS row_pos, logit, 1 / (1 + exp(-logit)) AS p FROM run_predictions)
+SELECT row_pos,
+       CASE WHEN isnan(logit) THEN 0.0 ELSE p END AS lenient,
+       CASE WHEN isnan(p) OR isinf(p) THEN NULL ELSE least(greatest(p, 1e-7), 1 - 1e-7) END AS strict
+FROM f
+"""
+
+
 def logit_to_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic probability of each stored logit."""
     rows = _predictions(spark, data_dir, ["logit"])
     return rows.select(ROW_POS, sigmoid(F.col("logit")).alias("prob"))
 
 
+LOGIT_TO_PROBABILITY_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos, 1 / (1 + exp(-logit)) AS prob FROM run_predictions
+"""
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC per (run, step) over finite logits."""
     fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])
@@ -121,6 +135,29 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate(rows)
 
 
+# the per-metric reference SQL above, joined to the row counts of every (run, step) present
+EVALUATE_RUNS_SQL = (
+    """
+WITH a AS (SELECT run_id, step,
+                  (count(*) FILTER (WHERE NOT isnan(logit) AND NOT isinf(logit)))::BIGINT AS n_rows,
+                  (count(*) FILTER (WHERE isnan(logit) OR isinf(logit)))::BIGINT AS n_dropped
+           FROM run_predictions GROUP BY run_id, step),
+auc AS ("""
+    + ROC_AUC_SQL
+    + """),
+ll AS ("""
+    + LOG_LOSS_SQL
+    + """),
+bce AS ("""
+    + BCE_LOSS_SQL
+    + """)
+SELECT a.run_id, a.step, a.n_rows, a.n_dropped,
+       coalesce(auc.auc, 0.0) AS auc, coalesce(ll.logloss, 'Infinity'::DOUBLE) AS logloss, bce.bce
+FROM a LEFT JOIN auc USING (run_id, step) LEFT JOIN ll USING (run_id, step) LEFT JOIN bce USING (run_id, step)
+"""
+)
+
+
 def select_best_step(spark: SparkSession, data_dir: str, patience: int = 5, delta: float = 0.0) -> DataFrame:
     """Per run, the best step by AUC and the step where early stopping halts."""
     fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])

@@ -138,6 +138,16 @@ def pad_dense(spark: SparkSession, data_dir: str, column: str = "user_dense_feat
     return rows.select(ROW_POS, ids.pad_dense(F.col(column), dim).alias("padded"))
 
 
+PAD_DENSE_SQL = """
+WITH d AS (SELECT coalesce(dim, 1) AS dim FROM feature_manifest WHERE family = 'user_dense' AND fid = 61)
+SELECT row_number() OVER () - 1 AS row_pos,
+       list_transform(
+         list_resize(coalesce(user_dense_feats_61, []::FLOAT[])[1:(SELECT dim FROM d)], (SELECT dim FROM d), 0.0::FLOAT),
+         lambda v: coalesce(v, 0.0::FLOAT)) AS padded
+FROM impressions
+"""
+
+
 def truncate_sequence(spark: SparkSession, data_dir: str, column: str = "domain_a_seq_38", max_len: int = 256) -> DataFrame:
     """A history list cut from the head and from the tail, each padded to the maximum length."""
     rows = common.samples(spark, data_dir, [column])
@@ -149,6 +159,15 @@ def truncate_sequence(spark: SparkSession, data_dir: str, column: str = "domain_
     )
 
 
+TRUNCATE_SEQUENCE_SQL = """
+WITH r AS (SELECT row_number() OVER () - 1 AS row_pos, coalesce(domain_a_seq_38, []::BIGINT[]) AS l FROM impressions)
+SELECT row_pos,
+       list_transform(list_resize(l[1:256], 256, 0), lambda v: coalesce(v, 0))::BIGINT[] AS head,
+       list_transform(list_resize(l[greatest(len(l) - 255, 1):], 256, 0), lambda v: coalesce(v, 0))::BIGINT[] AS tail
+FROM r
+"""
+
+
 def stack_sequence_domain(spark: SparkSession, data_dir: str, domain: str = "seq_a", max_len: int | None = None) -> DataFrame:
     """A domain's cut, cleaned and clipped side lists stacked as a matrix, with the domain length."""
     m = common.manifest(spark, data_dir)
@@ -172,6 +191,15 @@ def padding_mask(spark: SparkSession, data_dir: str, domain: str = "seq_a", max_
     return rows.select(ROW_POS, sequences.padding_mask(feat.side_length(d, max_len), max_len).alias("mask"))
 
 
+# seq_a's side lists are domain_a_seq_38 and domain_a_seq_40 (39 is its time list)
+PADDING_MASK_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos,
+       list_transform(range(256), lambda i: i >= least(greatest(coalesce(len(domain_a_seq_38), 0),
+                                                                coalesce(len(domain_a_seq_40), 0)), 256)) AS mask
+FROM impressions
+"""
+
+
 def recent_k_events(spark: SparkSession, data_dir: str, column: str = "domain_a_seq_38", domain: str = "seq_a", k: int = 50) -> DataFrame:
     """The latest k events of a history list, by stored order, with their positions."""
     m = common.manifest(spark, data_dir)
@@ -222,6 +250,14 @@ def log_time_delta(spark: SparkSession, data_dir: str, column: str = "domain_a_s
     return rows.select(ROW_POS, time.log_time_deltas(F.col("timestamp"), F.col(column)).alias("log_delta"))
 
 
+LOG_TIME_DELTA_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos,
+       list_transform(coalesce(domain_a_seq_39, []::BIGINT[]), lambda t: (CASE WHEN t IS NULL OR t = 0 THEN 0.0
+                                                       ELSE ln(1 + greatest("timestamp" - t, 0)) END)::FLOAT) AS log_delta
+FROM impressions
+"""
+
+
 def cyclical_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hour of day and day of week (0 is Thursday) of each sample."""
     rows = common.samples(spark, data_dir, ["timestamp"])

@@ -22,6 +22,10 @@ CASES = [
     (features.event_age, features.EVENT_AGE_SQL, False),
     (features.time_bucket, features.TIME_BUCKET_SQL, False),
     (features.cyclical_time, features.CYCLICAL_TIME_SQL, False),
+    (features.log_time_delta, features.LOG_TIME_DELTA_SQL, False),
+    (features.pad_dense, features.PAD_DENSE_SQL, False),
+    (features.truncate_sequence, features.TRUNCATE_SEQUENCE_SQL, False),
+    (features.padding_mask, features.PADDING_MASK_SQL, False),
     (audits.label_distribution, audits.LABEL_DISTRIBUTION_SQL, False),
     (audits.label_rate_check, audits.LABEL_RATE_CHECK_SQL, False),
     (audits.infer_truncation_policy, audits.INFER_TRUNCATION_POLICY_SQL, False),
@@ -43,6 +47,9 @@ CASES = [
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, False),
+    (evaluation.logit_to_probability, evaluation.LOGIT_TO_PROBABILITY_SQL, False),
+    (evaluation.sanitize_scores, evaluation.SANITIZE_SCORES_SQL, False),
+    (evaluation.evaluate_runs, evaluation.EVALUATE_RUNS_SQL, False),
     (evaluation.log_loss, evaluation.LOG_LOSS_SQL, False),
     (evaluation.bce_loss, evaluation.BCE_LOSS_SQL, False),
     (evaluation.focal_loss, evaluation.FOCAL_LOSS_SQL, False),
