@@ -38,6 +38,21 @@ def lookup_embeddings(spark: SparkSession, data_dir: str, threshold: int = DEFAU
     return with_hour.select(ROW_POS, "item_vec", "hour_vec")
 
 
+# item ids cleaned and clipped (zeros when the feature is masked); hour 0 is a real key
+LOOKUP_EMBEDDINGS_SQL = """
+WITH v AS (SELECT coalesce((SELECT vocab FROM feature_manifest WHERE family = 'item_int' AND fid = 7), 0) AS vocab),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, greatest(coalesce(item_int_feats_7, 0), 0) AS id,
+             ("timestamp" % 86400) // 3600 AS hour FROM impressions),
+k AS (SELECT row_pos, CASE WHEN vocab <= 0 OR vocab > 1000000 OR id >= vocab THEN 0 ELSE id END AS id, hour FROM r, v)
+SELECT k.row_pos,
+       coalesce(e.vector, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS item_vec,
+       coalesce(h.vector, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS hour_vec
+FROM k
+LEFT JOIN embedding_vectors e ON e.feature = 'item_int_feats_7' AND e.id = k.id AND k.id <> 0
+LEFT JOIN embedding_vectors h ON h.feature = 'hour_of_day' AND h.id = k.hour
+"""
+
+
 def _padded(rows: DataFrame, m, column: str) -> F.Column:
     f = m.by_column(column)
     return ids.clip_id_list(ids.pad_multi_hot(F.col(column), f.dim or 1), f.vocab)

@@ -164,6 +164,29 @@ def select_best_step(spark: SparkSession, data_dir: str, patience: int = 5, delt
     return metrics.select_best_step(metrics.roc_auc(fin), patience, delta)
 
 
+# With delta 0 the best AUC so far is the running maximum, so a step improves when it beats every
+# earlier step; misses count the steps since the last improvement.
+SELECT_BEST_STEP_SQL = (
+    """
+WITH a AS ("""
+    + ROC_AUC_SQL
+    + """),
+b AS (SELECT run_id, step, auc,
+             max(auc) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+      FROM a),
+c AS (SELECT *, (prev_best IS NULL OR auc > prev_best) AS improves FROM b),
+d AS (SELECT *, sum(CASE WHEN improves THEN 1 ELSE 0 END) OVER (PARTITION BY run_id ORDER BY step ROWS UNBOUNDED PRECEDING) AS grp
+      FROM c),
+e AS (SELECT *, row_number() OVER (PARTITION BY run_id, grp ORDER BY step) - 1 AS misses FROM d),
+s AS (SELECT run_id, min(step) FILTER (WHERE misses >= 5) AS stop_step FROM e GROUP BY run_id),
+bst AS (SELECT e.run_id, max(e.step) AS best_step FROM e JOIN s USING (run_id)
+        WHERE e.improves AND (s.stop_step IS NULL OR e.step <= s.stop_step) GROUP BY e.run_id)
+SELECT bst.run_id, bst.best_step::INTEGER AS best_step, e.auc AS best_auc, s.stop_step::INTEGER AS stop_step
+FROM bst JOIN s USING (run_id) JOIN e ON e.run_id = bst.run_id AND e.step = bst.best_step
+"""
+)
+
+
 def compare_runs(spark: SparkSession, data_dir: str, patience: int = 5, delta: float = 0.0, registry: str | None = None) -> DataFrame:
     """Registry rows per run (best AUC, its log loss and step, seed, config hash), appended to the registry.
 

@@ -69,6 +69,27 @@ def clip_vocab(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
     return out
 
 
+CLIP_VOCAB_SQL = """
+WITH v AS (SELECT
+  coalesce((SELECT vocab FROM feature_manifest WHERE family = 'user_int' AND fid = 1), 0) AS v1,
+  coalesce((SELECT vocab FROM feature_manifest WHERE family = 'item_int' AND fid = 7), 0) AS v7,
+  coalesce((SELECT vocab FROM feature_manifest WHERE family = 'item_int' AND fid = 11), 0) AS v11),
+r AS (SELECT row_number() OVER () - 1 AS row_pos,
+             greatest(coalesce(user_int_feats_1, 0), 0)::BIGINT AS u1,
+             greatest(coalesce(item_int_feats_7, 0), 0)::BIGINT AS i7,
+             list_transform(item_int_feats_11, lambda x: greatest(coalesce(x, 0), 0)::BIGINT) AS i11
+      FROM impressions)
+SELECT row_pos,
+       CASE WHEN v1 <= 0 OR u1 >= v1 THEN 0 ELSE u1 END::BIGINT AS user_int_feats_1,
+       CASE WHEN v7 <= 0 OR i7 >= v7 THEN 0 ELSE i7 END::BIGINT AS item_int_feats_7,
+       list_transform(i11, lambda x: CASE WHEN v11 <= 0 OR x >= v11 THEN 0 ELSE x END)::BIGINT[] AS item_int_feats_11,
+       ((CASE WHEN v1 > 0 AND u1 >= v1 THEN 1 ELSE 0 END)
+        + (CASE WHEN v7 > 0 AND i7 >= v7 THEN 1 ELSE 0 END)
+        + coalesce(len(list_filter(i11, lambda x: v11 > 0 AND x >= v11)), 0))::BIGINT AS n_oob
+FROM r, v
+"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat user-int, item-int and user-dense vectors in manifest order."""
     m = common.manifest(spark, data_dir)

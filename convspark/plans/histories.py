@@ -45,6 +45,18 @@ def drop_future_events(spark: SparkSession, data_dir: str, domain: str = "seq_a"
     return out.select("row_pos", *sorted(d.columns, key=lambda c: int(c.rsplit("_", 1)[1])))
 
 
+# index lambdas (1-based) look up the time at the same position; beyond the time list nothing is dropped
+DROP_FUTURE_EVENTS_SQL = """
+WITH r AS (SELECT row_number() OVER () - 1 AS row_pos, "timestamp" AS ts,
+                  domain_a_seq_38 AS a, domain_a_seq_39 AS t, domain_a_seq_40 AS b FROM impressions)
+SELECT row_pos,
+       list_filter(a, lambda x, i: NOT coalesce(t[i] >= ts, false)) AS domain_a_seq_38,
+       list_filter(t, lambda x, i: NOT coalesce(x >= ts, false)) AS domain_a_seq_39,
+       list_filter(b, lambda x, i: NOT coalesce(t[i] >= ts, false)) AS domain_a_seq_40
+FROM r
+"""
+
+
 def entity_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample: the user's prior sample count, click and conversion rates, and time since the last."""
     rows = common.samples(spark, data_dir, ["user_id", "timestamp", "label_type"])

@@ -23,6 +23,7 @@ CASES = [
     (features.time_bucket, features.TIME_BUCKET_SQL, False),
     (features.cyclical_time, features.CYCLICAL_TIME_SQL, False),
     (features.log_time_delta, features.LOG_TIME_DELTA_SQL, False),
+    (features.clip_vocab, features.CLIP_VOCAB_SQL, False),
     (features.pad_dense, features.PAD_DENSE_SQL, False),
     (features.truncate_sequence, features.TRUNCATE_SEQUENCE_SQL, False),
     (features.padding_mask, features.PADDING_MASK_SQL, False),
@@ -34,6 +35,7 @@ CASES = [
     (audits.time_split_check, audits.TIME_SPLIT_CHECK_SQL, True),
     (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
     (histories.build_histories, histories.BUILD_HISTORIES_SQL, False),
+    (histories.drop_future_events, histories.DROP_FUTURE_EVENTS_SQL, False),
     (histories.entity_rate_features, histories.ENTITY_RATE_FEATURES_SQL, False),
     (histories.user_history_features, histories.USER_HISTORY_FEATURES_SQL, False),
     (datasets.head_sample, datasets.HEAD_SAMPLE_SQL, False),
@@ -43,6 +45,7 @@ CASES = [
     (datasets.limit_train_fraction, datasets.LIMIT_TRAIN_FRACTION_SQL, True),
     (datasets.carve_holdout, datasets.CARVE_HOLDOUT_SQL, True),
     (embeddings.prune_vocab, embeddings.PRUNE_VOCAB_SQL, True),
+    (embeddings.lookup_embeddings, embeddings.LOOKUP_EMBEDDINGS_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
@@ -50,6 +53,7 @@ CASES = [
     (evaluation.logit_to_probability, evaluation.LOGIT_TO_PROBABILITY_SQL, False),
     (evaluation.sanitize_scores, evaluation.SANITIZE_SCORES_SQL, False),
     (evaluation.evaluate_runs, evaluation.EVALUATE_RUNS_SQL, False),
+    (evaluation.select_best_step, evaluation.SELECT_BEST_STEP_SQL, False),
     (evaluation.log_loss, evaluation.LOG_LOSS_SQL, False),
     (evaluation.bce_loss, evaluation.BCE_LOSS_SQL, False),
     (evaluation.focal_loss, evaluation.FOCAL_LOSS_SQL, False),
