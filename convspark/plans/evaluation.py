@@ -236,6 +236,22 @@ def _fresh(spark: SparkSession, what: str) -> str:
     return work_path(spark, what, uuid.uuid4().hex)
 
 
+# every run with predictions, its best step as above, and the log loss of that step
+COMPARE_RUNS_SQL = (
+    """
+WITH b AS ("""
+    + SELECT_BEST_STEP_SQL
+    + """),
+ll AS ("""
+    + LOG_LOSS_SQL
+    + """)
+SELECT b.run_id, b.best_step, b.best_auc, ll.logloss, c.seed, left(sha256(c.config), 16) AS config_hash
+FROM b LEFT JOIN ll ON ll.run_id = b.run_id AND ll.step = b.best_step
+LEFT JOIN run_configs c ON c.run_id = b.run_id
+"""
+)
+
+
 def write_user_predictions(
     spark: SparkSession, data_dir: str, run_id: str = "r0316-base-bs256", step: int = 8, path: str | None = None
 ) -> DataFrame:
@@ -253,6 +269,14 @@ def write_user_predictions(
     return sinks.read_user_predictions(spark, target)
 
 
+WRITE_USER_PREDICTIONS_SQL = """
+SELECT user_id::VARCHAR AS user_id, least(greatest(avg(1 / (1 + exp(-logit))), 1e-7), 1 - 1e-7) AS score
+FROM run_predictions
+WHERE run_id = 'r0316-base-bs256' AND step = 8 AND NOT isnan(logit) AND NOT isinf(logit)
+GROUP BY user_id
+"""
+
+
 def write_row_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write one leniently repaired probability per prediction row in source order; read it back."""
     rows = _predictions(spark, data_dir, ["run_id", "step", "user_id", "item_id", "logit"])
@@ -261,3 +285,10 @@ def write_row_predictions(spark: SparkSession, data_dir: str, path: str | None =
     sinks.write_row_predictions(out, target)
     return sinks.read_row_predictions(spark, target)
 
+
+
+WRITE_ROW_PREDICTIONS_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos, run_id, step, user_id, item_id,
+       CASE WHEN isnan(logit) THEN 0.0 ELSE 1 / (1 + exp(-logit)) END AS score
+FROM run_predictions
+"""

@@ -10,6 +10,7 @@ from convspark.functions import ids, sequences, time
 from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS
 from convspark.operators import features as feat
 from convspark.plans import common
+from convspark.plans.audits import INFER_TRUNCATION_POLICY_SQL
 
 ROW_POS = "row_pos"
 
@@ -231,6 +232,22 @@ def recent_k_events(spark: SparkSession, data_dir: str, column: str = "domain_a_
     return with_pos.select(ROW_POS, sequences.gather(c, F.col("positions")).alias("item_ids"), "positions")
 
 
+# the recent end comes from the policy vote over the whole table, as in the job
+RECENT_K_EVENTS_SQL = (
+    """
+WITH pol AS ("""
+    + INFER_TRUNCATION_POLICY_SQL
+    + """),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, coalesce(domain_a_seq_38, []::BIGINT[]) AS l FROM impressions),
+s AS (SELECT row_pos, l, least(len(l), 50) AS n, (SELECT policy FROM pol WHERE domain = 'seq_a') AS policy FROM r),
+q AS (SELECT row_pos, l, CASE WHEN policy = 'head' THEN range(0, n) ELSE range(len(l) - n, len(l)) END AS positions FROM s)
+SELECT row_pos, list_transform(positions, lambda p: coalesce(l[p + 1], 0))::BIGINT[] AS item_ids,
+       positions::INTEGER[] AS positions
+FROM q
+"""
+)
+
+
 def event_age(spark: SparkSession, data_dir: str, column: str = "domain_a_seq_39") -> DataFrame:
     """Age in seconds of every stored history event (future events get 0)."""
     rows = common.samples(spark, data_dir, ["timestamp", column])

@@ -24,6 +24,7 @@ CASES = [
     (features.cyclical_time, features.CYCLICAL_TIME_SQL, False),
     (features.log_time_delta, features.LOG_TIME_DELTA_SQL, False),
     (features.clip_vocab, features.CLIP_VOCAB_SQL, False),
+    (features.recent_k_events, features.RECENT_K_EVENTS_SQL, False),
     (features.pad_dense, features.PAD_DENSE_SQL, False),
     (features.truncate_sequence, features.TRUNCATE_SEQUENCE_SQL, False),
     (features.padding_mask, features.PADDING_MASK_SQL, False),
@@ -39,6 +40,7 @@ CASES = [
     (histories.entity_rate_features, histories.ENTITY_RATE_FEATURES_SQL, False),
     (histories.user_history_features, histories.USER_HISTORY_FEATURES_SQL, False),
     (datasets.head_sample, datasets.HEAD_SAMPLE_SQL, False),
+    (datasets.scan_samples, datasets.SCAN_SAMPLES_SQL, False),
     (datasets.block_time_stats, datasets.BLOCK_TIME_STATS_SQL, False),
     (datasets.split_by_position, datasets.SPLIT_BY_POSITION_SQL, True),
     (datasets.split_by_time, datasets.SPLIT_BY_TIME_SQL, True),
@@ -54,6 +56,9 @@ CASES = [
     (evaluation.sanitize_scores, evaluation.SANITIZE_SCORES_SQL, False),
     (evaluation.evaluate_runs, evaluation.EVALUATE_RUNS_SQL, False),
     (evaluation.select_best_step, evaluation.SELECT_BEST_STEP_SQL, False),
+    (evaluation.compare_runs, evaluation.COMPARE_RUNS_SQL, False),
+    (evaluation.write_row_predictions, evaluation.WRITE_ROW_PREDICTIONS_SQL, False),
+    (evaluation.write_user_predictions, evaluation.WRITE_USER_PREDICTIONS_SQL, False),
     (evaluation.log_loss, evaluation.LOG_LOSS_SQL, False),
     (evaluation.bce_loss, evaluation.BCE_LOSS_SQL, False),
     (evaluation.focal_loss, evaluation.FOCAL_LOSS_SQL, False),
