@@ -66,6 +66,23 @@ def pool_multi_hot(spark: SparkSession, data_dir: str, column: str = "item_int_f
     return emb.pool_ids(prepared, [(column, column, "pooled")], _table(spark, data_dir))
 
 
+# ids padded to the declared width, cleaned and clipped; each non-zero id adds its vector (zeros when
+# it has none) and the mean is taken per vector position
+POOL_MULTI_HOT_SQL = """
+WITH v AS (SELECT coalesce(dim, 1) AS dim, coalesce(vocab, 0) AS vocab FROM feature_manifest WHERE family = 'item_int' AND fid = 11),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, coalesce(item_int_feats_11, []::BIGINT[]) AS l FROM impressions),
+ids AS (SELECT r.row_pos, unnest(list_transform(list_resize(r.l[1:v.dim], v.dim, 0),
+                                  lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= v.vocab THEN 0 ELSE x END)) AS id
+        FROM r, v),
+vec AS (SELECT ids.row_pos, coalesce(e.vector, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS vector
+        FROM ids LEFT JOIN embedding_vectors e ON e.feature = 'item_int_feats_11' AND e.id = ids.id WHERE ids.id > 0),
+el AS (SELECT row_pos, unnest(range(8)) AS k, unnest(vector) AS x FROM vec),
+m AS (SELECT row_pos, k, avg(x) AS x FROM el GROUP BY row_pos, k),
+p AS (SELECT row_pos, list(x::FLOAT ORDER BY k) AS pooled FROM m GROUP BY row_pos)
+SELECT r.row_pos, coalesce(p.pooled, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS pooled FROM r LEFT JOIN p USING (row_pos)
+"""
+
+
 def cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise product of the pooled user-interest (user_int_feats_15) and item-tag (item_int_feats_11) vectors."""
     m = common.manifest(spark, data_dir)

@@ -204,6 +204,31 @@ def stack_sequence_domain(spark: SparkSession, data_dir: str, domain: str = "seq
     )
 
 
+# seq_a's side lists (38, 40), each cut at the policy's end, cleaned, clipped and padded to 256
+STACK_SEQUENCE_DOMAIN_SQL = (
+    """
+WITH pol AS ("""
+    + INFER_TRUNCATION_POLICY_SQL
+    + """),
+v AS (SELECT coalesce((SELECT vocab FROM feature_manifest WHERE family = 'seq' AND fid = 38), 0) AS v38,
+             coalesce((SELECT vocab FROM feature_manifest WHERE family = 'seq' AND fid = 40), 0) AS v40,
+             (SELECT policy FROM pol WHERE domain = 'seq_a') AS policy),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, coalesce(domain_a_seq_38, []::BIGINT[]) AS a,
+             coalesce(domain_a_seq_40, []::BIGINT[]) AS b FROM impressions),
+c AS (SELECT row_pos, v38, v40,
+             CASE WHEN policy = 'head' THEN a[1:256] ELSE a[greatest(len(a) - 255, 1):] END AS ka,
+             CASE WHEN policy = 'head' THEN b[1:256] ELSE b[greatest(len(b) - 255, 1):] END AS kb
+      FROM r, v)
+SELECT row_pos,
+       [list_transform(list_resize(ka, 256, 0), lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= v38 THEN 0 ELSE x END),
+        list_transform(list_resize(kb, 256, 0), lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= v40 THEN 0 ELSE x END)
+       ]::BIGINT[][] AS matrix,
+       greatest(len(ka), len(kb))::INTEGER AS len
+FROM c
+"""
+)
+
+
 def padding_mask(spark: SparkSession, data_dir: str, domain: str = "seq_a", max_len: int | None = None) -> DataFrame:
     """Which positions of a domain's stacked history are padding."""
     m = common.manifest(spark, data_dir)

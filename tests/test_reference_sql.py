@@ -28,6 +28,7 @@ CASES = [
     (features.pad_dense, features.PAD_DENSE_SQL, False),
     (features.truncate_sequence, features.TRUNCATE_SEQUENCE_SQL, False),
     (features.padding_mask, features.PADDING_MASK_SQL, False),
+    (features.stack_sequence_domain, features.STACK_SEQUENCE_DOMAIN_SQL, False),
     (audits.label_distribution, audits.LABEL_DISTRIBUTION_SQL, False),
     (audits.label_rate_check, audits.LABEL_RATE_CHECK_SQL, False),
     (audits.infer_truncation_policy, audits.INFER_TRUNCATION_POLICY_SQL, False),
@@ -48,6 +49,7 @@ CASES = [
     (datasets.carve_holdout, datasets.CARVE_HOLDOUT_SQL, True),
     (embeddings.prune_vocab, embeddings.PRUNE_VOCAB_SQL, True),
     (embeddings.lookup_embeddings, embeddings.LOOKUP_EMBEDDINGS_SQL, False),
+    (embeddings.pool_multi_hot, embeddings.POOL_MULTI_HOT_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
