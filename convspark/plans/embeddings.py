@@ -130,6 +130,30 @@ def pool_sequence(spark: SparkSession, data_dir: str, domain: str = "seq_d") ->
     return _events(spark, data_dir, domain).select(ROW_POS, emb.pool_events(F.col("events")).alias("pooled"))
 
 
+# both lists pooled as in POOL_MULTI_HOT_SQL, then multiplied position by position
+CROSS_FEATURES_SQL = """
+WITH v AS (SELECT CASE family WHEN 'user_int' THEN 'user_int_feats_' ELSE 'item_int_feats_' END || fid AS feature,
+                  coalesce(dim, 1) AS dim, coalesce(vocab, 0) AS vocab
+           FROM feature_manifest WHERE (family = 'user_int' AND fid = 15) OR (family = 'item_int' AND fid = 11)),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, coalesce(user_int_feats_15, []::BIGINT[]) AS u,
+             coalesce(item_int_feats_11, []::BIGINT[]) AS i FROM impressions),
+lists AS (SELECT row_pos, 'user_int_feats_15' AS feature, u AS l FROM r
+          UNION ALL SELECT row_pos, 'item_int_feats_11', i FROM r),
+ids AS (SELECT lists.row_pos, lists.feature,
+               unnest(list_transform(list_resize(lists.l[1:v.dim], v.dim, 0),
+                                     lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= v.vocab THEN 0 ELSE x END)) AS id
+        FROM lists JOIN v USING (feature)),
+vec AS (SELECT ids.row_pos, ids.feature, coalesce(e.vector, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS vector
+        FROM ids LEFT JOIN embedding_vectors e ON e.feature = ids.feature AND e.id = ids.id WHERE ids.id > 0),
+el AS (SELECT row_pos, feature, unnest(range(8)) AS k, unnest(vector) AS x FROM vec),
+m AS (SELECT row_pos, feature, k, avg(x)::FLOAT AS x FROM el GROUP BY row_pos, feature, k),
+c AS (SELECT a.row_pos, a.k, (a.x * b.x)::FLOAT AS x FROM m a JOIN m b
+      ON a.row_pos = b.row_pos AND a.k = b.k AND a.feature = 'user_int_feats_15' AND b.feature = 'item_int_feats_11'),
+p AS (SELECT row_pos, list(x ORDER BY k) AS crossed FROM c GROUP BY row_pos)
+SELECT r.row_pos, coalesce(p.crossed, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS "cross" FROM r LEFT JOIN p USING (row_pos)
+"""
+
+
 def target_attention_pool(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
     """History pooled with softmax weights from the dot product of each event with the target item vector."""
     events = _events(spark, data_dir, domain, carry_item=True)
