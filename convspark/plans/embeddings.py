@@ -14,8 +14,11 @@ from convspark.operators import embeddings as emb
 from convspark.operators import features as feat
 from convspark.operators import fitted, splits
 from convspark.plans import common
+from convspark.plans.audits import INFER_TRUNCATION_POLICY_SQL
 
 ROW_POS = "row_pos"
+# the 63 time-bucket edges in seconds, as a SQL list
+_EDGES = "[" + ", ".join(str(e) for e in time.TIME_BUCKET_EDGES) + "]"
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +157,54 @@ SELECT r.row_pos, coalesce(p.crossed, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS "cro
 """
 
 
+# seq_d (side 25, time 26, length 512): each kept event is its side vector plus its time-bucket
+# vector (id 0, bucket 0 or no row give zeros), one row per (row_pos, position i)
+_SEQ_D_EVENTS_SQL = (
+    """
+WITH pol AS ("""
+    + INFER_TRUNCATION_POLICY_SQL
+    + """),
+v AS (SELECT coalesce((SELECT vocab FROM feature_manifest WHERE family = 'seq' AND fid = 25), 0) AS v25,
+             (SELECT policy FROM pol WHERE domain = 'seq_d') AS policy),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, "timestamp" AS ts, coalesce(domain_d_seq_25, []::BIGINT[]) AS a,
+             coalesce(domain_d_seq_26, []::BIGINT[]) AS t FROM impressions),
+c AS (SELECT row_pos, ts, v25,
+             CASE WHEN policy = 'head' THEN a[1:512] ELSE a[greatest(len(a) - 511, 1):] END AS ka,
+             CASE WHEN policy = 'head' THEN t[1:512] ELSE t[greatest(len(t) - 511, 1):] END AS kt
+      FROM r, v),
+p AS (SELECT row_pos, ts, v25, ka, kt, unnest(range(1, len(ka) + 1)) AS i FROM c),
+ev AS (SELECT row_pos, i,
+              CASE WHEN coalesce(ka[i], 0) <= 0 OR ka[i] >= v25 THEN 0 ELSE ka[i] END AS id,
+              CASE WHEN coalesce(kt[i], 0) = 0 THEN 0
+                   ELSE least(len(list_filter(""" + _EDGES + """, lambda e: e < greatest(ts - kt[i], 0))), 62) + 1 END AS bucket
+       FROM p),
+vec AS (SELECT ev.row_pos, ev.i,
+               list_transform(range(8), lambda k: (coalesce(sv.vector[k + 1], 0)::FLOAT + coalesce(bv.vector[k + 1], 0)::FLOAT)::FLOAT) AS vector
+        FROM ev
+        LEFT JOIN embedding_vectors sv ON sv.feature = 'domain_d_seq_25' AND sv.id = ev.id AND ev.id <> 0
+        LEFT JOIN embedding_vectors bv ON bv.feature = 'seq_d_time_bucket' AND bv.id = ev.bucket AND ev.bucket <> 0)"""
+)
+
+EMBED_SEQUENCE_SQL = (
+    _SEQ_D_EVENTS_SQL
+    + """,
+seqs AS (SELECT row_pos, list(vector ORDER BY i) AS events FROM vec GROUP BY row_pos)
+SELECT r.row_pos, coalesce(seqs.events, []::FLOAT[][]) AS events FROM r LEFT JOIN seqs USING (row_pos)
+"""
+)
+
+# the mean of the event vectors above, zeros without events
+POOL_SEQUENCE_SQL = (
+    _SEQ_D_EVENTS_SQL
+    + """,
+el AS (SELECT row_pos, unnest(range(8)) AS k, unnest(vector) AS x FROM vec),
+m AS (SELECT row_pos, k, avg(x)::FLOAT AS x FROM el GROUP BY row_pos, k),
+pooled AS (SELECT row_pos, list(x ORDER BY k) AS pooled FROM m GROUP BY row_pos)
+SELECT r.row_pos, coalesce(pooled.pooled, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS pooled FROM r LEFT JOIN pooled USING (row_pos)
+"""
+)
+
+
 def target_attention_pool(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
     """History pooled with softmax weights from the dot product of each event with the target item vector."""
     events = _events(spark, data_dir, domain, carry_item=True)

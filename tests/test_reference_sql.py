@@ -51,6 +51,8 @@ CASES = [
     (embeddings.lookup_embeddings, embeddings.LOOKUP_EMBEDDINGS_SQL, False),
     (embeddings.pool_multi_hot, embeddings.POOL_MULTI_HOT_SQL, False),
     (embeddings.cross_features, embeddings.CROSS_FEATURES_SQL, False),
+    (embeddings.embed_sequence, embeddings.EMBED_SEQUENCE_SQL, False),
+    (embeddings.pool_sequence, embeddings.POOL_SEQUENCE_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
