@@ -189,3 +189,66 @@ def audit_training_data(spark: SparkSession, data_dir: str, min_rate: float = 0.
         ("history_leak", float(leaks), bool(leaks == 0)),
     ]
     return spark.createDataFrame(out, "check string, value double, passed boolean")
+
+
+# Kept values per id column for the out-of-vocabulary audits: scalars as stored, the first dim ids of
+# int lists, history side lists cut at the end the policy vote picks (lengths 256, 256, 512, 512).
+_OOB_SCALARS = ("user_int_feats_1", "user_int_feats_3", "item_int_feats_5", "item_int_feats_7")
+_OOB_LISTS = ("user_int_feats_15", "user_int_feats_62", "user_int_feats_66", "item_int_feats_11")
+_OOB_SIDES = (
+    ("domain_a_seq_38", "seq_a", 256), ("domain_a_seq_40", "seq_a", 256),
+    ("domain_b_seq_66", "seq_b", 256), ("domain_b_seq_68", "seq_b", 256),
+    ("domain_c_seq_28", "seq_c", 512), ("domain_c_seq_29", "seq_c", 512),
+    ("domain_d_seq_25", "seq_d", 512),
+)
+
+
+def _oob_values_sql(table: str) -> str:
+    parts = [f"SELECT '{c}' AS feature, {c} AS x FROM {table}" for c in _OOB_SCALARS]
+    parts += [f"SELECT '{c}', unnest({c}[1:(SELECT dim FROM m WHERE feature = '{c}')]) FROM {table}" for c in _OOB_LISTS]
+    parts += [
+        f"SELECT '{c}', unnest(CASE WHEN (SELECT policy FROM pol WHERE domain = '{d}') = 'head' THEN {c}[1:{n}] "
+        f"ELSE {c}[greatest(len({c}) - {n - 1}, 1):] END) FROM {table}"
+        for c, d, n in _OOB_SIDES
+    ]
+    return "\n  UNION ALL ".join(parts)
+
+
+_OOB_PREFIX_SQL = (
+    """
+WITH pol AS ("""
+    + INFER_TRUNCATION_POLICY_SQL
+    + """),
+m AS (SELECT CASE family WHEN 'user_int' THEN 'user_int_feats_' || fid WHEN 'item_int' THEN 'item_int_feats_' || fid
+                         ELSE prefix || '_' || fid END AS feature, vocab, coalesce(dim, 1) AS dim
+      FROM feature_manifest WHERE family IN ('user_int', 'item_int') OR (family = 'seq' AND NOT is_time)),
+"""
+)
+
+OOB_STATS_SQL = (
+    _OOB_PREFIX_SQL
+    + "vals AS (\n  "
+    + _oob_values_sql("impressions")
+    + """)
+SELECT v.feature AS "column", count(*)::BIGINT AS n_oob, min(v.x) AS min_oob, max(v.x) AS max_oob
+FROM vals v JOIN m ON m.feature = v.feature WHERE m.vocab > 0 AND v.x >= m.vocab GROUP BY v.feature
+"""
+)
+
+OOB_DRIFT_CHECK_SQL = (
+    _OOB_PREFIX_SQL
+    + "tv AS (\n  "
+    + _oob_values_sql("impressions")
+    + "),\nev AS (\n  "
+    + _oob_values_sql("scoring_requests")
+    + """),
+tn AS (SELECT v.feature, count(*) AS n FROM tv v JOIN m ON m.feature = v.feature WHERE m.vocab > 0 AND v.x >= m.vocab GROUP BY 1),
+en AS (SELECT v.feature, count(*) AS n FROM ev v JOIN m ON m.feature = v.feature WHERE m.vocab > 0 AND v.x >= m.vocab GROUP BY 1),
+r AS (SELECT en.feature, coalesce(tn.n, 0) / greatest((SELECT count(*) FROM impressions), 1)::DOUBLE AS train_rate,
+             en.n / greatest((SELECT count(*) FROM scoring_requests), 1)::DOUBLE AS eval_rate
+      FROM en LEFT JOIN tn USING (feature))
+SELECT feature AS "column", train_rate, eval_rate, eval_rate > 0.01 AS abs_fail,
+       train_rate > 0 AND eval_rate > 2 * train_rate AS ratio_fail
+FROM r
+"""
+)

@@ -34,6 +34,8 @@ CASES = [
     (audits.infer_truncation_policy, audits.INFER_TRUNCATION_POLICY_SQL, False),
     (audits.sequence_order_report, audits.SEQUENCE_ORDER_REPORT_SQL, False),
     (audits.id_format_check, audits.ID_FORMAT_CHECK_SQL, False),
+    (audits.oob_stats, audits.OOB_STATS_SQL, False),
+    (audits.oob_drift_check, audits.OOB_DRIFT_CHECK_SQL, False),
     (audits.time_split_check, audits.TIME_SPLIT_CHECK_SQL, True),
     (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
     (histories.build_histories, histories.BUILD_HISTORIES_SQL, False),
