@@ -44,6 +44,59 @@ def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.infer_feature_schema(common.read_table(spark, data_dir, common.SAMPLES))
 
 
+# One aggregate per feature column of the sample table, named here rather than matched by pattern:
+# scalar ids, id lists, dense lists and history lists, each with its family, fid and domain.
+_SCHEMA_COLUMNS = (
+    [("user_int_feats_1", "user_int", 1, None, "scalar"), ("user_int_feats_3", "user_int", 3, None, "scalar"),
+     ("user_int_feats_15", "user_int", 15, None, "list"), ("user_int_feats_62", "user_int", 62, None, "list"),
+     ("user_int_feats_66", "user_int", 66, None, "list"), ("item_int_feats_5", "item_int", 5, None, "scalar"),
+     ("item_int_feats_7", "item_int", 7, None, "scalar"), ("item_int_feats_11", "item_int", 11, None, "list"),
+     ("user_dense_feats_61", "user_dense", 61, None, "dense"), ("user_dense_feats_87", "user_dense", 87, None, "dense")]
+    + [(f"domain_{d}_seq_{fid}", "seq", fid, f"seq_{d}", "seq")
+       for d, fids in (("a", (38, 39, 40)), ("b", (66, 67, 68)), ("c", (27, 28, 29)), ("d", (25, 26))) for fid in fids]
+)
+
+
+def _schema_branch(column: str, family: str, fid: int, domain: str | None, kind: str) -> str:
+    vocab = {
+        "scalar": f"greatest(coalesce(max({column}), 0), 0) + 1",
+        "list": f"greatest(coalesce(max(list_max({column})), 0), 0) + 1",
+        "seq": f"greatest(coalesce(max(list_max({column})), 0), 0) + 1",
+        "dense": "NULL",
+    }[kind]
+    dim = {"scalar": "1", "list": f"greatest(1, coalesce(max(len({column})), 0))",
+           "dense": f"greatest(1, coalesce(max(len({column})), 0))", "seq": "NULL"}[kind]
+    dom = "NULL" if domain is None else f"'{domain}'"
+    return (f"SELECT '{column}' AS \"column\", '{family}' AS family, {fid}::INTEGER AS fid, {dom}::VARCHAR AS domain, "
+            f"({vocab})::BIGINT AS vocab, ({dim})::INTEGER AS dim FROM impressions")
+
+
+INFER_FEATURE_SCHEMA_SQL = "\nUNION ALL ".join(_schema_branch(*c) for c in _SCHEMA_COLUMNS)
+
+
+def _positive_values_branch(column: str, fid: int, domain: str) -> str:
+    return (f"SELECT '{domain}' AS domain, {fid} AS fid, rn, unnest(range(1, len({column}) + 1)) AS i, "
+            f"unnest({column}) AS x FROM r")
+
+
+# every element of each history list with its row and position; the first 512 positive ones vote
+DETECT_TIME_FEATURE_SQL = (
+    """
+WITH r AS (SELECT row_number() OVER () AS rn, * FROM impressions),
+e AS ("""
+    + "\n  UNION ALL ".join(_positive_values_branch(c, fid, d) for c, _, fid, d, kind in _SCHEMA_COLUMNS if kind == "seq")
+    + """),
+p AS (SELECT domain, fid, x, row_number() OVER (PARTITION BY domain, fid ORDER BY rn, i) AS k FROM e WHERE x > 0),
+h AS (SELECT domain, fid, count(*) FILTER (WHERE x >= 1000000000) AS hits FROM p WHERE k <= 512 GROUP BY domain, fid),
+d AS (SELECT DISTINCT domain FROM e)
+SELECT d.domain,
+       (first(h.fid ORDER BY h.hits DESC, h.fid) FILTER (WHERE h.hits > 0))::INTEGER AS ts_fid,
+       coalesce(max(h.hits) FILTER (WHERE h.hits > 0), 0)::BIGINT AS hits
+FROM d LEFT JOIN h USING (domain) GROUP BY d.domain
+"""
+)
+
+
 def detect_time_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per history domain, the list column that holds Unix timestamps."""
     raw = common.read_table(spark, data_dir, common.SAMPLES)

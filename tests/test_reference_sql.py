@@ -44,6 +44,8 @@ CASES = [
     (histories.user_history_features, histories.USER_HISTORY_FEATURES_SQL, False),
     (datasets.head_sample, datasets.HEAD_SAMPLE_SQL, False),
     (datasets.scan_samples, datasets.SCAN_SAMPLES_SQL, False),
+    (datasets.infer_feature_schema, datasets.INFER_FEATURE_SCHEMA_SQL, False),
+    (datasets.detect_time_feature, datasets.DETECT_TIME_FEATURE_SQL, False),
     (datasets.block_time_stats, datasets.BLOCK_TIME_STATS_SQL, False),
     (datasets.split_by_position, datasets.SPLIT_BY_POSITION_SQL, True),
     (datasets.split_by_time, datasets.SPLIT_BY_TIME_SQL, True),
