@@ -252,3 +252,20 @@ SELECT feature AS "column", train_rate, eval_rate, eval_rate > 0.01 AS abs_fail,
 FROM r
 """
 )
+
+
+# the three pre-training checks over the time split stated in _VALID_BLOCKS_SQL
+AUDIT_TRAINING_DATA_SQL = _VALID_BLOCKS_SQL + """,
+j AS (SELECT r.*, s.split FROM r JOIN s ON r.row_pos // 1000 = s.block_id),
+lr AS (SELECT (count(*) FILTER (WHERE label_type = 2))::DOUBLE / count(*) AS v FROM r),
+tsplit AS (SELECT (max("timestamp") FILTER (WHERE split = 'train') - min("timestamp") FILTER (WHERE split = 'valid'))::DOUBLE AS v
+           FROM j),
+lists AS (SELECT "timestamp" AS ts, domain_a_seq_39 AS l FROM j WHERE split = 'valid'
+          UNION ALL SELECT "timestamp", domain_b_seq_67 FROM j WHERE split = 'valid'
+          UNION ALL SELECT "timestamp", domain_c_seq_27 FROM j WHERE split = 'valid'
+          UNION ALL SELECT "timestamp", domain_d_seq_26 FROM j WHERE split = 'valid'),
+lk AS (SELECT coalesce(sum(len(list_filter(l, lambda t: t >= ts))), 0)::DOUBLE AS v FROM lists)
+SELECT 'label_rate' AS "check", v AS value, v BETWEEN 0.001 AND 0.10 AS passed FROM lr
+UNION ALL SELECT 'time_split', v, v <= 0 FROM tsplit
+UNION ALL SELECT 'history_leak', v, v = 0 FROM lk
+"""

@@ -68,3 +68,15 @@ SELECT user_id, (floor("timestamp" / 86400) * 86400)::BIGINT AS window_start,
        (count(*) FILTER (WHERE label_type = 2))::DOUBLE / count(*) AS conv_rate
 FROM impressions GROUP BY 1, 2
 """
+
+
+# the final sink contents: the lengths are the longest side list of each domain, capped at its length
+STREAM_FEATURIZE_REQUESTS_SQL = """
+SELECT user_id, "timestamp", 0::INTEGER AS label,
+       (("timestamp" % 86400) // 3600)::INTEGER AS hour_of_day, (("timestamp" // 86400) % 7)::INTEGER AS day_of_week,
+       least(greatest(coalesce(len(domain_a_seq_38), 0), coalesce(len(domain_a_seq_40), 0)), 256)::INTEGER AS seq_a_len,
+       least(greatest(coalesce(len(domain_b_seq_66), 0), coalesce(len(domain_b_seq_68), 0)), 256)::INTEGER AS seq_b_len,
+       least(greatest(coalesce(len(domain_c_seq_28), 0), coalesce(len(domain_c_seq_29), 0)), 512)::INTEGER AS seq_c_len,
+       least(coalesce(len(domain_d_seq_25), 0), 512)::INTEGER AS seq_d_len
+FROM scoring_requests
+"""

@@ -38,6 +38,7 @@ CASES = [
     (audits.oob_drift_check, audits.OOB_DRIFT_CHECK_SQL, False),
     (audits.time_split_check, audits.TIME_SPLIT_CHECK_SQL, True),
     (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
+    (audits.audit_training_data, audits.AUDIT_TRAINING_DATA_SQL, True),
     (histories.build_histories, histories.BUILD_HISTORIES_SQL, False),
     (histories.drop_future_events, histories.DROP_FUTURE_EVENTS_SQL, False),
     (histories.entity_rate_features, histories.ENTITY_RATE_FEATURES_SQL, False),
@@ -59,6 +60,7 @@ CASES = [
     (embeddings.pool_sequence, embeddings.POOL_SEQUENCE_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
+    (streams.stream_featurize_requests, streams.STREAM_FEATURIZE_REQUESTS_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, False),
     (evaluation.logit_to_probability, evaluation.LOGIT_TO_PROBABILITY_SQL, False),
