@@ -100,6 +100,62 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ROW_POS, *[c.alias(n) for n, c in vecs.items()])
 
 
+# One row per (sample, id feature) with the feature's slots: a scalar as one slot, a list's first dim
+# ids right-padded with 0; then cleaned and clipped with the manifest's vocabulary.
+_INT_SCALARS = ("user_int_feats_1", "user_int_feats_3", "item_int_feats_5", "item_int_feats_7")
+_INT_LISTS = ("user_int_feats_15", "user_int_feats_62", "user_int_feats_66", "item_int_feats_11")
+_INT_SLOTS_SQL = (
+    """
+WITH m AS (SELECT CASE family WHEN 'user_int' THEN 'user_int_feats_' ELSE 'item_int_feats_' END || fid AS feature,
+                  family, fid, coalesce(dim, 1) AS dim, coalesce(vocab, 0) AS vocab, ns_group
+           FROM feature_manifest WHERE family IN ('user_int', 'item_int')),
+r AS (SELECT row_number() OVER () - 1 AS row_pos, * FROM impressions),
+slots AS (
+  """
+    + "\n  UNION ALL ".join(
+        [f"SELECT row_pos, '{c}' AS feature, [{c}] AS l FROM r" for c in _INT_SCALARS]
+        + [
+            f"SELECT row_pos, '{c}', list_resize(coalesce({c}, []::BIGINT[])[1:(SELECT dim FROM m WHERE feature = '{c}')], "
+            f"(SELECT dim FROM m WHERE feature = '{c}'), 0) FROM r"
+            for c in _INT_LISTS
+        ]
+    )
+    + """),
+clipped AS (SELECT s.row_pos, m.family, m.fid, m.ns_group,
+                   list_transform(s.l, lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= m.vocab THEN 0 ELSE x END)::BIGINT[] AS l
+            FROM slots s JOIN m USING (feature))"""
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    _INT_SLOTS_SQL
+    + """,
+f AS (SELECT row_pos, flatten(list(l ORDER BY fid) FILTER (WHERE family = 'user_int')) AS user_int,
+             flatten(list(l ORDER BY fid) FILTER (WHERE family = 'item_int')) AS item_int
+      FROM clipped GROUP BY row_pos),
+d AS (SELECT coalesce((SELECT dim FROM feature_manifest WHERE family = 'user_dense' AND fid = 61), 1) AS d61,
+             coalesce((SELECT dim FROM feature_manifest WHERE family = 'user_dense' AND fid = 87), 1) AS d87)
+SELECT r.row_pos, f.user_int, f.item_int,
+       list_transform(list_concat(list_resize(coalesce(r.user_dense_feats_61, []::FLOAT[])[1:d.d61], d.d61, 0.0::FLOAT),
+                                  list_resize(coalesce(r.user_dense_feats_87, []::FLOAT[])[1:d.d87], d.d87, 0.0::FLOAT)),
+                      lambda x: coalesce(x, 0.0::FLOAT)) AS user_dense
+FROM r JOIN f USING (row_pos), d
+"""
+)
+
+GROUP_FEATURES_SQL = (
+    _INT_SLOTS_SQL
+    + """,
+g AS (SELECT row_pos, ns_group, flatten(list(l ORDER BY fid)) AS v FROM clipped WHERE ns_group IS NOT NULL GROUP BY row_pos, ns_group)
+SELECT row_pos,
+       first(v) FILTER (WHERE ns_group = 'user_profile') AS user_profile,
+       first(v) FILTER (WHERE ns_group = 'user_interest') AS user_interest,
+       first(v) FILTER (WHERE ns_group = 'item_core') AS item_core,
+       first(v) FILTER (WHERE ns_group = 'item_tags') AS item_tags
+FROM g GROUP BY row_pos
+"""
+)
+
+
 def group_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Int features arranged into the manifest's named feature groups."""
     m = common.manifest(spark, data_dir)
