@@ -69,7 +69,8 @@ def time_split_check(spark: SparkSession, data_dir: str, valid_ratio: float = VA
     return audits.time_split_check(split_by_time(rows, valid_ratio, block_rows))
 
 
-_VALID_BLOCKS_SQL = """
+# impressions with row_pos (r), their 1000-row blocks (b) and each block's time split (s)
+VALID_BLOCKS_SQL = """
 WITH r AS (SELECT row_number() OVER () - 1 AS row_pos, * FROM impressions),
 b AS (SELECT row_pos // 1000 AS block_id, min("timestamp") AS min_ts, max("timestamp") AS max_ts FROM r GROUP BY 1),
 n AS (SELECT count(*) AS n FROM b),
@@ -78,7 +79,7 @@ s AS (SELECT b.*, CASE WHEN row_number() OVER (ORDER BY min_ts, block_id) - 1 >=
       FROM b, k)
 """
 
-TIME_SPLIT_CHECK_SQL = _VALID_BLOCKS_SQL + """
+TIME_SPLIT_CHECK_SQL = VALID_BLOCKS_SQL + """
 SELECT max(max_ts) FILTER (WHERE split = 'train')::BIGINT AS max_train_ts,
        min(min_ts) FILTER (WHERE split = 'valid')::BIGINT AS min_valid_ts,
        count(*) FILTER (WHERE split = 'train')::BIGINT AS n_train_blocks,
@@ -100,7 +101,7 @@ def history_leak_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # counts with a join against the validation blocks, unlike the attached split column of the job
-HISTORY_LEAK_PROBE_SQL = _VALID_BLOCKS_SQL + """,
+HISTORY_LEAK_PROBE_SQL = VALID_BLOCKS_SQL + """,
 v AS (SELECT r.* FROM r JOIN s ON r.row_pos // 1000 = s.block_id WHERE s.split = 'valid'),
 t AS (SELECT 'seq_a' AS domain, "timestamp" AS ts, domain_a_seq_39 AS l FROM v
       UNION ALL SELECT 'seq_b', "timestamp", domain_b_seq_67 FROM v
@@ -254,8 +255,8 @@ FROM r
 )
 
 
-# the three pre-training checks over the time split stated in _VALID_BLOCKS_SQL
-AUDIT_TRAINING_DATA_SQL = _VALID_BLOCKS_SQL + """,
+# the three pre-training checks over the time split stated in VALID_BLOCKS_SQL
+AUDIT_TRAINING_DATA_SQL = VALID_BLOCKS_SQL + """,
 j AS (SELECT r.*, s.split FROM r JOIN s ON r.row_pos // 1000 = s.block_id),
 lr AS (SELECT (count(*) FILTER (WHERE label_type = 2))::DOUBLE / count(*) AS v FROM r),
 tsplit AS (SELECT (max("timestamp") FILTER (WHERE split = 'train') - min("timestamp") FILTER (WHERE split = 'valid'))::DOUBLE AS v

@@ -156,6 +156,24 @@ def prepare_dataset(spark: SparkSession, data_dir: str, block_rows: int = 200, p
     return spark.createDataFrame(manifest_rows, inferred.schema).drop("prefix")
 
 
+RECHUNK_PARQUET_SQL = """
+SELECT row_number() OVER () - 1 AS row_pos, (row_number() OVER () - 1) // 200 AS block, user_id, "timestamp" FROM impressions
+"""
+
+# the inferred schema with each history list marked as the time list of its domain or not
+PREPARE_DATASET_SQL = (
+    "WITH sch AS ("
+    + INFER_FEATURE_SCHEMA_SQL
+    + "),\nt AS ("
+    + DETECT_TIME_FEATURE_SQL
+    + """)
+SELECT sch."column", sch.family, sch.fid, sch.domain, sch.vocab, sch.dim,
+       coalesce(sch.family = 'seq' AND sch.fid = t.ts_fid, false) AS is_time
+FROM sch LEFT JOIN t ON t.domain = sch.domain
+"""
+)
+
+
 def head_sample(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` sample rows in source order."""
     return splits.head_sample(common.samples(spark, data_dir, ["user_id", "timestamp"]), n)

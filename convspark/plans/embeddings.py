@@ -14,7 +14,7 @@ from convspark.operators import embeddings as emb
 from convspark.operators import features as feat
 from convspark.operators import fitted, splits
 from convspark.plans import common
-from convspark.plans.audits import INFER_TRUNCATION_POLICY_SQL
+from convspark.plans.audits import INFER_TRUNCATION_POLICY_SQL, VALID_BLOCKS_SQL
 
 ROW_POS = "row_pos"
 # the 63 time-bucket edges in seconds, as a SQL list
@@ -308,3 +308,20 @@ SELECT feature AS "column", train_ids, train_missing, eval_ids, eval_missing,
        eval_missing / greatest(eval_ids, 1)::DOUBLE > train_missing / greatest(train_ids, 1)::DOUBLE + 0.05 AS drift
 FROM c
 """
+
+
+# per-position mean and sample deviation of sign(x) ln(1 + |x|) over train rows, keyed by position
+NORMALIZE_DENSE_SQL = VALID_BLOCKS_SQL + """,
+tr AS (SELECT r.user_dense_feats_87 AS l FROM r JOIN s ON r.row_pos // 1000 = s.block_id WHERE s.split = 'train'),
+vals AS (SELECT unnest(range(len(l))) AS k, unnest(l)::DOUBLE AS x FROM tr),
+st AS (SELECT k, avg(sign(x) * ln(1 + abs(x))) AS m, stddev_samp(sign(x) * ln(1 + abs(x))) AS sd
+       FROM vals WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY k),
+mp AS (SELECT map_from_entries(list(struct_pack(k := k, v := struct_pack(m := m, sd := sd)))) AS mp FROM st)
+SELECT r.row_pos,
+       list_transform(r.user_dense_feats_87, lambda x, i:
+         CASE WHEN x IS NULL THEN NULL
+              WHEN isnan(x) THEN 'NaN'::DOUBLE
+              WHEN mp[i - 1].sd IS NULL OR mp[i - 1].sd = 0 THEN 0.0
+              ELSE (sign(x::DOUBLE) * ln(1 + abs(x::DOUBLE)) - mp[i - 1].m) / mp[i - 1].sd END) AS normalized
+FROM r, mp
+"""

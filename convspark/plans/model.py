@@ -23,6 +23,7 @@ from convspark.operators import audits, metrics
 from convspark.operators import model as mdl
 from convspark.operators.splits import split_by_time
 from convspark.plans import common
+from convspark.plans.audits import VALID_BLOCKS_SQL
 from convspark.session import checkpointed, work_path
 from convspark.sources import sinks
 
@@ -196,3 +197,13 @@ def featurize_training_split(spark: SparkSession, data_dir: str, path: str | Non
     sinks.write_text(spark, os.path.join(target, "_settings.json"), settings.to_json())
     back = spark.read.parquet(target)
     return back.select(ROW_POS, "split", "label", *[f"{d.name}_len" for d in m.domains()])
+
+
+FEATURIZE_TRAINING_SPLIT_SQL = VALID_BLOCKS_SQL + """
+SELECT r.row_pos, s.split, CASE WHEN r.label_type = 2 THEN 1 ELSE 0 END::INTEGER AS label,
+       least(greatest(coalesce(len(domain_a_seq_38), 0), coalesce(len(domain_a_seq_40), 0)), 256)::INTEGER AS seq_a_len,
+       least(greatest(coalesce(len(domain_b_seq_66), 0), coalesce(len(domain_b_seq_68), 0)), 256)::INTEGER AS seq_b_len,
+       least(greatest(coalesce(len(domain_c_seq_28), 0), coalesce(len(domain_c_seq_29), 0)), 512)::INTEGER AS seq_c_len,
+       least(coalesce(len(domain_d_seq_25), 0), 512)::INTEGER AS seq_d_len
+FROM r JOIN s ON r.row_pos // 1000 = s.block_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from convspark.plans import audits, datasets, embeddings, evaluation, features, histories, streams
+from convspark.plans import audits, datasets, embeddings, evaluation, features, histories, model, streams
 from tests.conftest import duck, rows_of, sql_rows
 
 # (job, its reference SQL, whether it needs at least two 1000-row blocks)
@@ -49,6 +49,10 @@ CASES = [
     (datasets.scan_samples, datasets.SCAN_SAMPLES_SQL, False),
     (datasets.infer_feature_schema, datasets.INFER_FEATURE_SCHEMA_SQL, False),
     (datasets.detect_time_feature, datasets.DETECT_TIME_FEATURE_SQL, False),
+    (datasets.rechunk_parquet, datasets.RECHUNK_PARQUET_SQL, False),
+    (datasets.prepare_dataset, datasets.PREPARE_DATASET_SQL, False),
+    (model.featurize_training_split, model.FEATURIZE_TRAINING_SPLIT_SQL, True),
+    (embeddings.normalize_dense, embeddings.NORMALIZE_DENSE_SQL, True),
     (datasets.block_time_stats, datasets.BLOCK_TIME_STATS_SQL, False),
     (datasets.split_by_position, datasets.SPLIT_BY_POSITION_SQL, True),
     (datasets.split_by_time, datasets.SPLIT_BY_TIME_SQL, True),
