@@ -205,6 +205,28 @@ SELECT r.row_pos, coalesce(pooled.pooled, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS
 )
 
 
+# softmax over the dot products of each event vector with the target item's vector (cleaned, clipped
+# item_int_feats_7; zeros for id 0 or no row), shifted by the row's largest score before exp
+TARGET_ATTENTION_POOL_SQL = (
+    _SEQ_D_EVENTS_SQL
+    + """,
+iv AS (SELECT coalesce((SELECT vocab FROM feature_manifest WHERE family = 'item_int' AND fid = 7), 0) AS vocab),
+it AS (SELECT row_number() OVER () - 1 AS row_pos, greatest(coalesce(item_int_feats_7, 0), 0) AS id FROM impressions),
+tk AS (SELECT row_pos, CASE WHEN vocab <= 0 OR id >= vocab THEN 0 ELSE id END AS id FROM it, iv),
+tgt AS (SELECT tk.row_pos, coalesce(e.vector, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS t
+        FROM tk LEFT JOIN embedding_vectors e ON e.feature = 'item_int_feats_7' AND e.id = tk.id AND tk.id <> 0),
+sc AS (SELECT vec.row_pos, vec.i, vec.vector,
+              list_sum(list_transform(range(8), lambda k: tgt.t[k + 1]::DOUBLE * vec.vector[k + 1]::DOUBLE)) AS score
+       FROM vec JOIN tgt USING (row_pos)),
+wt AS (SELECT row_pos, vector, exp(score - max(score) OVER (PARTITION BY row_pos)) AS w FROM sc),
+el AS (SELECT row_pos, w, unnest(range(8)) AS k, unnest(vector)::DOUBLE AS x FROM wt),
+m AS (SELECT row_pos, k, (sum(w * x) / sum(w))::FLOAT AS x FROM el GROUP BY row_pos, k),
+pooled AS (SELECT row_pos, list(x ORDER BY k) AS pooled FROM m GROUP BY row_pos)
+SELECT r.row_pos, coalesce(pooled.pooled, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS pooled FROM r LEFT JOIN pooled USING (row_pos)
+"""
+)
+
+
 def target_attention_pool(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
     """History pooled with softmax weights from the dot product of each event with the target item vector."""
     events = _events(spark, data_dir, domain, carry_item=True)

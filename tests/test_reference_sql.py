@@ -64,6 +64,7 @@ CASES = [
     (embeddings.cross_features, embeddings.CROSS_FEATURES_SQL, False),
     (embeddings.embed_sequence, embeddings.EMBED_SEQUENCE_SQL, False),
     (embeddings.pool_sequence, embeddings.POOL_SEQUENCE_SQL, False),
+    (embeddings.target_attention_pool, embeddings.TARGET_ATTENTION_POOL_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
     (streams.stream_featurize_requests, streams.STREAM_FEATURIZE_REQUESTS_SQL, False),
