@@ -398,3 +398,60 @@ def featurize(spark: SparkSession, data_dir: str, training: bool = True) -> Data
     pol = common.policies(spark, data_dir, m)
     rows = common.checked_samples(spark, data_dir, m, training=training)
     return feat.featurize(rows, m, pol, training=training)
+
+
+# History domains of the sample table: (name, maximum length, side list fids, time list fid, column prefix)
+_FEATURIZE_DOMAINS = (
+    ("seq_a", 256, (38, 40), 39, "domain_a_seq"),
+    ("seq_b", 256, (66, 68), 67, "domain_b_seq"),
+    ("seq_c", 512, (28, 29), 27, "domain_c_seq"),
+    ("seq_d", 512, (25,), 26, "domain_d_seq"),
+)
+
+
+def _cut_sql(column: str, domain: str, max_len: int) -> str:
+    arr = f"coalesce({column}, []::BIGINT[])"
+    return (f"CASE WHEN p_{domain} = 'head' THEN {arr}[1:{max_len}] "
+            f"ELSE {arr}[greatest(len({arr}) - {max_len - 1}, 1):] END")
+
+
+def _featurize_sql() -> str:
+    settings = [f"(SELECT policy FROM pol WHERE domain = '{d}') AS p_{d}" for d, *_ in _FEATURIZE_DOMAINS]
+    settings += [
+        f"coalesce((SELECT vocab FROM feature_manifest WHERE family = 'seq' AND fid = {fid}), 0) AS v{fid}"
+        for _, _, sides, _, _ in _FEATURIZE_DOMAINS for fid in sides
+    ]
+    cuts, outs = [], []
+    for d, n, sides, tfid, prefix in _FEATURIZE_DOMAINS:
+        for fid in (*sides, tfid):
+            cuts.append(f"{_cut_sql(f'{prefix}_{fid}', d, n)} AS k{fid}")
+        rows = [
+            f"list_transform(list_resize(k{fid}, {n}, 0), lambda x: CASE WHEN coalesce(x, 0) <= 0 OR x >= v{fid} "
+            f"OR v{fid} > 1000000 THEN 0 ELSE x END)"
+            for fid in sides
+        ]
+        lens = ", ".join(f"len(k{fid})" for fid in sides)
+        times = f"list_transform(list_resize(k{tfid}, {n}, 0), lambda x: coalesce(x, 0))"
+        outs += [
+            f"[{', '.join(rows)}]::BIGINT[][] AS {d}",
+            f"least(greatest({lens}, 0), {n})::INTEGER AS {d}_len",
+            f"list_transform({times}, lambda x: CASE WHEN x = 0 THEN 0 ELSE least(len(list_filter({_edges_sql()}, "
+            f"lambda e: e < greatest(ts - x, 0))), 62) + 1 END)::INTEGER[] AS {d}_time_bucket",
+            f"list_transform({times}, lambda x: (CASE WHEN x = 0 THEN 0.0 ELSE ln(1 + greatest(ts - x, 0)) END)::FLOAT) "
+            f"AS {d}_log_delta",
+        ]
+    return (
+        "WITH pol AS (" + INFER_TRUNCATION_POLICY_SQL + "),\nasm AS (" + ASSEMBLE_FEATURES_SQL + "),\n"
+        + "vv AS (SELECT " + ",\n  ".join(settings) + "),\n"
+        + "r AS (SELECT row_number() OVER () - 1 AS row_pos, * FROM impressions),\n"
+        + "c AS (SELECT r.row_pos, r.label_type, r.\"timestamp\" AS ts, vv.*,\n  " + ",\n  ".join(cuts) + "\n  FROM r, vv)\n"
+        + "SELECT c.row_pos, CASE WHEN c.label_type = 2 THEN 1 ELSE 0 END::INTEGER AS label,\n"
+        + "  asm.user_int, asm.item_int, asm.user_dense,\n  " + ",\n  ".join(outs) + ",\n"
+        + "  ((ts % 86400) // 3600)::INTEGER AS hour_of_day, ((ts // 86400) % 7)::INTEGER AS day_of_week\n"
+        + "FROM c JOIN asm USING (row_pos)\n"
+    )
+
+
+# the whole conversion, put together from the pieces stated above: label, flat features, the
+# policy-cut, cleaned, clipped and masked history matrices with their lengths, time encodings
+FEATURIZE_SQL = _featurize_sql()

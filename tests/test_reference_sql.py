@@ -26,6 +26,7 @@ CASES = [
     (features.clip_vocab, features.CLIP_VOCAB_SQL, False),
     (features.assemble_features, features.ASSEMBLE_FEATURES_SQL, False),
     (features.group_features, features.GROUP_FEATURES_SQL, False),
+    (features.featurize, features.FEATURIZE_SQL, False),
     (features.recent_k_events, features.RECENT_K_EVENTS_SQL, False),
     (features.pad_dense, features.PAD_DENSE_SQL, False),
     (features.truncate_sequence, features.TRUNCATE_SEQUENCE_SQL, False),
