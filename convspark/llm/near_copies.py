@@ -8,9 +8,9 @@ average; more than 11 is a chance below one in a thousand, and even then most
 pairs share a key.
 
 Pairs are not written out within a group of copies. A key's members are compared
-with its leader, the one with the fewest shingles of its own. Only members that don't
-link to it are compared with the others, and only where the shingles that no other
-document has leave room for a link.
+with its leader, the one with the fewest shingles of its own. Then only members of
+different components are compared, and only where what each shares with the leader
+leaves room for a link.
 """
 
 from __future__ import annotations
@@ -86,13 +86,30 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(n1 - own1, n2 - own2) >= percent * F.greatest(n1 + own2, n2 + own1)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with how many shingles their full sets share and have together."""
     left, right = (sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    return (
+        pairs.join(left, "a").join(right, "b")
+        .select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
+        .select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("union"))
+    )
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    return _measured(pairs, sets).where(100 * F.col("shared") >= percent * F.col("union")).select("a", "b")
+
+
+def _may_link_beside(a: str, b: str, percent: int) -> Column:
+    """Whether two members of a key can link, given what each shares with the key's leader.
+
+    They share at most the smaller of both parts inside the leader, and the smaller of both
+    parts outside that some other document has too.
+    """
+    n1, in1, out1, n2, in2, out2 = (F.col(f"{x}.{c}") for x in (a, b) for c in ("n", "inside", "outside"))
+    shared = F.least(in1, in2) + F.least(out1, out2)
+    return 100 * shared >= percent * (n1 + n2 - shared)
 
 
 def find_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame:
@@ -141,13 +158,27 @@ def find_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> Data
     first = written(
         _linked(near.select(F.col("m.doc").alias("a"), F.col("l.doc").alias("b")).distinct(), sets, percent), "links"
     )
-    strays = led.select("key", "m.doc", "m.n", "m.own", F.col("l.doc").alias("leader")).join(
-        first.select(F.col("a").alias("doc"), F.col("b").alias("leader")), ["doc", "leader"], "left_anti"
+    # what the leaders have not joined: pairs from different components that share a key
+    roots = components(first)
+    joined = members.join(roots, F.col("doc") == F.col("node"), "left").select(
+        "key", "doc", "n", "own", F.coalesce("root", "doc").alias("component")
+    )
+    open_keys = joined.groupBy("key").agg(F.min("component").alias("l"), F.max("component").alias("m")).where("l < m")
+    contested = joined.join(open_keys.select("key"), "key").join(leaders.select("key", F.col("doc").alias("leader")), "key")
+    contested = written(contested, "contested")
+    inside = _measured(contested.select(F.col("doc").alias("a"), F.col("leader").alias("b")).distinct(), sets)
+    placed = contested.join(inside.select(F.col("a").alias("doc"), F.col("b").alias("leader"), "shared"), ["doc", "leader"]).select(
+        "key", "doc", "component", "n", F.col("shared").alias("inside"),
+        F.when(F.col("doc") == F.col("leader"), 0).otherwise(F.col("n") - F.col("shared") - F.col("own")).alias("outside"),
     )
+    # a document has at most 30 keys; a pair is looked at under the first that both have
+    keys = contested.groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    placed = written(placed.join(keys, "doc"), "placed")
+    at_first = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")
     rest = (
-        strays.alias("s").join(members.alias("m"), "key")
-        .where((F.col("s.doc") != F.col("m.doc")) & (F.col("m.doc") != F.col("s.leader")) & _may_link("s", "m", percent))
-        .select(F.greatest("s.doc", "m.doc").alias("a"), F.least("s.doc", "m.doc").alias("b")).distinct()
+        placed.alias("a").join(placed.alias("b"), "key")
+        .where((F.col("a.component") < F.col("b.component")) & _may_link_beside("a", "b", percent) & at_first)
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
     )
     roots = components(first.union(_linked(rest, sets, percent)))
     found = classes.drop("signature").join(roots, F.col("doc") == F.col("node"), "left").select(
