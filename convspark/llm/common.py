@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from convspark.session import work_path
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SEGMENT = 1 << 20
+_TABLE_BITS = 25
 _BASE = 0x9E3779B97F4A7C15 | 5
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, dtype=np.uint64)
@@ -104,3 +106,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def may_be_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for every id in the single column of ``ids`` and for few others, by a bit table of 4 MB.
+
+    It keeps long rows with other ids from being shuffled. The table has the same size for
+    any input; as it fills up, more other ids pass, so a join or grouping must follow.
+    """
+
+    def place(of: Column | str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(of), 64 - _TABLE_BITS)
+
+    at = place(ids.columns[0])
+    words = ids.groupBy(F.shiftright(at, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits")
+    ).toArrow()
+    table = np.zeros(1 << (_TABLE_BITS - 6), dtype=np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
+
+    def test(places: pd.Series) -> pd.Series:
+        at = places.to_numpy().astype(np.uint64)
+        return pd.Series(shared.value[at >> np.uint64(6)] >> (at % np.uint64(64)) & np.uint64(1) == 1)
+
+    found = F.pandas_udf(test, "boolean")
+    return lambda of: found(place(of))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convspark.llm.common import written
+from convspark.llm.common import may_be_among, written
 
 _SENT = (
     "part int, owner int, n int, first long, bits int, quotients binary, remainders binary, "
@@ -139,10 +139,9 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
         .mapInArrow(_flag(owners), "doc_id long, digest binary, suspected boolean"),
         "suspects",
     )
-    suspects = flagged.where("suspected").select(F.col("doc_id").alias("suspect")).distinct()
+    suspected = may_be_among(flagged.where("suspected").select("doc_id"))
     groups = (
-        docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
-        .select("doc_id", text.alias("text"))
+        docs.where(suspected(F.col("doc_id"))).select("doc_id", text.alias("text"))
         .groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .groupBy(F.unhex(F.sha2("text", 256)).alias("digest"))
         .agg(

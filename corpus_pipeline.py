@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.llm.common import written
+from convspark.llm.common import may_be_among, written
 from convspark.llm.exact_copies import find_exact_copies
 from convspark.llm.language import UNDETERMINED, fit_language_model, identify_language
 from convspark.llm.near_copies import find_near_copies
@@ -45,7 +45,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``groups`` doesn't keep; rows with a null id stay."""
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = written(groups.where("not kept").select("doc_id"), "dropped")
+    suspected = may_be_among(dropped)(F.col("doc_id"))
+    return docs.where(~suspected).union(docs.where(suspected).join(dropped, "doc_id", "left_anti").select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
