@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convspark.llm.common import mix, word_hashes, written
+from convspark.llm.common import may_be_among, mix, word_hashes, written
 from convspark.llm.components import components
 
 CHUNKS = 6
@@ -141,7 +141,8 @@ def find_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> Data
     crowded = keyed.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
     members = written(keyed.join(crowded, "key", "left_semi"), "members")
     met = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = written(docs.join(met, "doc_id", "left_semi").mapInArrow(_sets(words), "doc long, shingles array<long>"), "sets")
+    likely = docs.where(may_be_among(met)(F.col("doc_id")))
+    sets = written(likely.join(met, "doc_id", "left_semi").mapInArrow(_sets(words), "doc long, shingles array<long>"), "sets")
     alone = (
         sets.select("doc", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("times"))
