@@ -26,7 +26,7 @@ from convspark.llm.common import written
 
 # the largest sources have a queue each; all others share the last one
 MAX_QUEUES = 64
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 700_000
 
 _TOKENS = "part int, doc_id long, source string, n long, source_start long, ids binary"
 _PIECES = (
@@ -35,30 +35,35 @@ _PIECES = (
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, remembering the ids of words."""
+    """Ids of texts under a tokenizer that drops white space and case, remembering the ids of words."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # new words are encoded together, with a special token between them
+        self.mark, self.mark_id = max(
+            ((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), key=lambda x: x[1]
+        )
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = text.split()
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(words)
-                yield b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
+        split = [text.lower().split() for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        new = list(set().union(*split).difference(self.known))
+        plain = [w for w in new if b"<|" not in w]
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(self.mark.join(w.decode() for w in plain), add_special_tokens=False).ids
+        packed, marks = np.array(ids, dtype="<u4"), np.array([*ids, self.mark_id]) == self.mark_id
+        ends = 4 * np.flatnonzero(marks)
+        raw = packed.tobytes()
+        self.known.update(zip(plain, (raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
+        self.tokenizer.encode_special_tokens = True  # in a text, a special token's name is ordinary text
+        for word in set(new).difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
