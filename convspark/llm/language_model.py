@@ -180,7 +180,7 @@ def learn_weights(codes: np.ndarray, times: np.ndarray) -> np.ndarray:
         parts = weights[buckets] * estimates
         parts *= (times / parts.sum(axis=1))[:, None]
         weights = np.stack([np.bincount(buckets, p, 65) for p in parts.T], axis=1) + 1
-        weights /= weights.sum(axis=1, keepdims=True)
+        weights = weights / weights.sum(axis=1, keepdims=True)
     return weights
 
 
