@@ -53,7 +53,7 @@ def count_at_or_above(c: Column, vocab: int | None, is_list: bool) -> Column:
     if vocab is None or vocab <= 0:
         return zero()
     if is_list:
-        return F.coalesce(F.size(F.filter(c, lambda x: x >= F.lit(vocab))).cast("long"), zero())
+        return F.coalesce(F.array_size(F.filter(c, lambda x: x >= F.lit(vocab))).cast("long"), zero())
     return F.when(c >= F.lit(vocab), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
@@ -65,7 +65,7 @@ def pad_multi_hot(c: Column, dim: int) -> Column:
 
 def multi_hot_length(c: Column, dim: int) -> Column:
     """``min(size, dim)``, counting zeros; 0 for a null list."""
-    return F.least(F.coalesce(F.size(c), F.lit(0)), F.lit(dim)).cast("int")
+    return F.least(F.coalesce(F.array_size(c), F.lit(0)), F.lit(dim)).cast("int")
 
 
 def pad_dense(c: Column, dim: int) -> Column:

@@ -22,7 +22,7 @@ def cut(c: Column, max_len: int, policy: str) -> Column:
         return F.slice(c, 1, max_len)
     if policy == "tail":
         # slice with a negative start is empty for short lists, so start from a positive index
-        return F.slice(c, F.greatest(F.size(c) - F.lit(max_len), F.lit(0)) + F.lit(1), F.lit(max_len))
+        return F.slice(c, F.greatest(F.array_size(c) - F.lit(max_len), F.lit(0)) + F.lit(1), F.lit(max_len))
     raise ValueError(f"truncation policy must be one of {POLICIES}, not {policy!r}")
 
 
@@ -40,7 +40,7 @@ def truncate_sequence(c: Column, max_len: int, policy: str) -> Column:
 
 def kept_length(c: Column, max_len: int) -> Column:
     """Length of a list after cutting: ``min(size, L)``; a null list counts as empty."""
-    return F.least(F.coalesce(F.size(c), F.lit(0)), F.lit(max_len))
+    return F.least(F.coalesce(F.array_size(c), F.lit(0)), F.lit(max_len))
 
 
 def domain_length(side_lists: list[Column], max_len: int) -> Column:
@@ -63,7 +63,7 @@ def recent_positions(c: Column, k: int, policy: str) -> Column:
     The recent end is the start of the list for ``head`` (newest first) and the
     end for ``tail`` (oldest first). A null list gives an empty list.
     """
-    n = F.coalesce(F.size(c), F.lit(0))
+    n = F.coalesce(F.array_size(c), F.lit(0))
     m = F.least(n, F.lit(k))
     start = F.lit(0) if policy == "head" else n - m
     return F.transform(F.array_repeat(F.lit(0), m), lambda _, i: (start + i).cast("int"))

@@ -67,7 +67,7 @@ def truncation_votes(rows: DataFrame, manifest: Manifest) -> DataFrame:
             entries.append((d.name, [F.lit(0).cast("long"), F.lit(0).cast("long")]))
             continue
         pos = _positive_times(F.col(d.time_column))
-        n = F.size(pos)
+        n = F.array_size(pos)
         first, last = F.get(pos, 0), F.get(pos, n - 1)
         asc = F.count_if((n >= 2) & (last >= first)).alias(f"{d.name}_asc")
         desc = F.count_if((n >= 2) & (last < first)).alias(f"{d.name}_desc")
@@ -92,8 +92,8 @@ def sequence_order_report(rows: DataFrame, manifest: Manifest) -> DataFrame:
         if d.time is None:
             continue
         t = F.col(d.time_column)
-        first, last = F.get(t, 0), F.get(t, F.size(t) - 1)
-        ok = (F.size(t) >= 2) & first.isNotNull() & last.isNotNull()
+        first, last = F.get(t, 0), F.get(t, F.array_size(t) - 1)
+        ok = (F.array_size(t) >= 2) & first.isNotNull() & last.isNotNull()
         aggs += [
             F.count_if(ok & (first > last)).alias(f"{d.name}_dec"),
             F.count_if(ok & (first < last)).alias(f"{d.name}_inc"),
@@ -141,7 +141,7 @@ def oob_stats(
         if is_list:
             bad = F.filter(c, lambda x: x >= v)
             aggs += [
-                F.sum(F.coalesce(F.size(bad), F.lit(0))).cast("long").alias(f"n{i}"),
+                F.sum(F.coalesce(F.array_size(bad), F.lit(0))).cast("long").alias(f"n{i}"),
                 F.min(F.array_min(bad)).alias(f"lo{i}"),
                 F.max(F.array_max(bad)).alias(f"hi{i}"),
             ]
@@ -202,8 +202,8 @@ def history_leak_probe(rows: DataFrame, manifest: Manifest) -> DataFrame:
         if d.time is None:
             continue
         t = F.col(d.time_column)
-        n_events = F.coalesce(F.size(F.filter(t, lambda x: x.isNotNull())), F.lit(0))
-        n_leaks = F.coalesce(F.size(F.filter(t, lambda x: x >= ts)), F.lit(0))
+        n_events = F.coalesce(F.array_size(F.filter(t, lambda x: x.isNotNull())), F.lit(0))
+        n_leaks = F.coalesce(F.array_size(F.filter(t, lambda x: x >= ts)), F.lit(0))
         aggs += [F.sum(n_events).cast("long").alias(f"{d.name}_ev"), F.sum(n_leaks).cast("long").alias(f"{d.name}_lk")]
         entries.append((d.name, [F.col("n_rows"), F.coalesce(F.col(f"{d.name}_ev"), F.lit(0).cast("long")),
                                  F.coalesce(F.col(f"{d.name}_lk"), F.lit(0).cast("long"))]))

@@ -99,7 +99,7 @@ def pool_ids(rows: DataFrame, lists: Sequence[tuple[str, str, str]], table: Data
     grouped = joined.groupBy(ROW_POS).agg(*aggs)
     return grouped.select(
         ROW_POS,
-        *[vectors.mean_vectors(F.col(f"_v{i}"), width, F.size(f"_v{i}")).alias(out) for i, (_, _, out) in enumerate(lists)],
+        *[vectors.mean_vectors(F.col(f"_v{i}"), width, F.array_size(f"_v{i}")).alias(out) for i, (_, _, out) in enumerate(lists)],
     )
 
 
@@ -137,7 +137,7 @@ def embed_events(
 
 def pool_events(events: Column, width: int = WIDTH) -> Column:
     """Mean of a row's event vectors; zeros when there are none."""
-    return vectors.mean_vectors(events, width, F.size(events))
+    return vectors.mean_vectors(events, width, F.array_size(events))
 
 
 def attention_pool(events: Column, target: Column, width: int = WIDTH) -> Column:
@@ -169,7 +169,7 @@ def attention_pool(events: Column, target: Column, width: int = WIDTH) -> Column
     # scored once per event, so the step below only combines numbers already computed
     scored = F.transform(events, lambda e: F.struct(vectors.dot(target, e).alias("s"), e.alias("e")))
     pooled = F.aggregate(scored, init, step, finish)
-    return F.when(F.size(events) > 0, pooled).otherwise(vectors.zeros(width))
+    return F.when(F.array_size(events) > 0, pooled).otherwise(vectors.zeros(width))
 
 
 def cross(u: Column, v: Column) -> Column:
@@ -186,14 +186,14 @@ def fingerprint(table: DataFrame) -> DataFrame:
     on order or partitioning. The digest is the ``sha2`` of the two sums.
     """
     row_text = F.concat_ws(
-        "\u0001", F.col("feature"), F.col("id").cast("string"), F.array_join(F.transform("vector", lambda x: x.cast("string")), ",")
+        "\u0001", F.col("feature"), F.col("id").cast("string"), F.array_join(F.transform("vector", lambda x: F.coalesce(x.cast("string"), F.lit("null"))), ",")
     )
     h = F.md5(row_text)
     hi = F.conv(F.substring(h, 1, 16), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(h, 17, 16), 16, 10).cast("decimal(38,0)")
     summary = table.agg(
         F.countDistinct("feature").cast("long").alias("n_tables"),
-        F.coalesce(F.sum(F.size("vector")), F.lit(0)).cast("long").alias("n_params"),
+        F.coalesce(F.sum(F.array_size("vector")), F.lit(0)).cast("long").alias("n_params"),
         F.coalesce(F.sum(hi), F.lit(0)).cast("decimal(38,0)").alias("_hi"),
         F.coalesce(F.sum(lo), F.lit(0)).cast("decimal(38,0)").alias("_lo"),
         F.count(F.lit(1)).alias("_n"),

@@ -54,10 +54,9 @@ def oob_count(df: DataFrame, feature: Feature) -> Column:
     return ids.count_at_or_above(cleaned(df, feature.column), feature.vocab, _is_list(df, feature.column))
 
 
-def strict_clip_check(df: DataFrame, features: list[Feature]) -> Column:
-    """An expression that fails the job on the first out-of-vocabulary value."""
-    total = sum((oob_count(df, f) for f in features), F.lit(0).cast("long"))
-    return F.when(total > 0, F.raise_error(F.lit("id at or above the declared vocabulary"))).otherwise(F.lit(None))
+def none_out_of_vocab(count: Column) -> Column:
+    """``count`` of out-of-vocabulary values, failing the job where it isn't 0."""
+    return F.when(count > 0, F.raise_error(F.lit("id at or above the declared vocabulary"))).otherwise(count)
 
 
 def feature_slots(df: DataFrame, feature: Feature, threshold: int | None = None) -> Column:

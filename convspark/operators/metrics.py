@@ -114,6 +114,13 @@ def evaluate(preds: DataFrame, group_cols: Sequence[str] = RUN_STEP, score_col:
     )
 
 
+def every_group(preds: DataFrame, found: DataFrame, group_cols: Sequence[str] = RUN_STEP, **missing: float) -> DataFrame:
+    """``found`` with a row for each group of ``preds``: one without usable rows gets ``missing``, else nulls."""
+    group_cols = list(group_cols)
+    out = preds.select(*group_cols).distinct().join(found, group_cols, "left")
+    return out.fillna(missing).select(*found.columns) if missing else out.select(*found.columns)
+
+
 def select_best_step(aucs: DataFrame, patience: int = 5, delta: float = 0.0, run_col: str = "run_id", step_col: str = "step") -> DataFrame:
     """Early stopping per run over its steps in ascending order.
 
@@ -164,8 +171,8 @@ def config_hash(config: str = "config") -> F.Column:
 def compare_runs(preds: DataFrame, configs: DataFrame, patience: int = 5, delta: float = 0.0) -> DataFrame:
     """One registry row per run with predictions: best step and AUC, its log loss, seed, config hash."""
     fin = finite_predictions(preds)
-    best = select_best_step(roc_auc(fin), patience, delta)
-    losses = log_loss(fin).select(F.col("run_id").alias("_l_run"), F.col("step").alias("_l_step"), "logloss")
+    best = select_best_step(every_group(preds, roc_auc(fin), auc=0.0), patience, delta)
+    losses = every_group(preds, log_loss(fin), logloss=INF).select(F.col("run_id").alias("_l_run"), F.col("step").alias("_l_step"), "logloss")
     cfg = configs.select("run_id", F.col("seed").cast("long").alias("seed"), config_hash().alias("config_hash"))
     on = (F.col("run_id") == F.col("_l_run")) & (F.col("best_step") == F.col("_l_step"))
     out = best.join(losses, on, "left").select("run_id", "best_step", "best_auc", "logloss")

@@ -3,7 +3,7 @@
 Model input is built from the featurized columns with column expressions:
 
 * a bag of tokens ``{slot}:{id}`` for every non-zero flat user / item id, the
-  ids of the latest events of each history domain, their time buckets, and
+  ids of all kept events of each history domain, their time buckets, and
   the hour and day of the sample, hashed by ``HashingTF`` into a sparse vector;
 * the flat dense features (NaN as 0) and ``log1p`` of each domain length.
 
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS, Manifest
 from convspark.operators import features as feat
-from convspark.session import checkpointed
 from convspark.sources import sinks
 
 
@@ -41,7 +40,6 @@ class ModelSettings:
     policies: dict[str, str]
     max_lens: dict[str, int] = field(default_factory=lambda: dict(DEFAULT_MAX_LENS))
     mask_threshold: int | None = DEFAULT_MASK_THRESHOLD
-    history_tokens: int = 64
     num_features: int = 1 << 16
     max_iter: int = 20
     reg_param: float = 1e-4
@@ -66,25 +64,14 @@ def _slot_tokens(prefix: str, ids: Column) -> Column:
     return F.filter(tagged, lambda t: t.isNotNull())
 
 
-def _recent(c: Column, length: Column, k: int, policy: str) -> Column:
-    """The latest ``min(length, k)`` positions of a cut, padded list (recent end by policy)."""
-    n = F.least(length, F.lit(k))
-    start = F.lit(1) if policy == "head" else F.greatest(length - n, F.lit(0)) + F.lit(1)
-    return F.slice(c, start, n)
-
-
 def model_input(featurized: DataFrame, manifest: Manifest, settings: ModelSettings) -> DataFrame:
     """Add ``tokens`` (array<string>) and ``dense`` (vector) to featurized rows."""
     parts = [_slot_tokens("u", F.col("user_int")), _slot_tokens("i", F.col("item_int"))]
     for d in manifest.domains():
         name = d.name
-        length = F.col(f"{name}_len")
-        policy = settings.policies[name]
         for j, side in enumerate(d.sides):
-            ids = _recent(F.get(F.col(name), j), length, settings.history_tokens, policy)
-            parts.append(_tokens(f"{name}.{side.fid}", ids))
-        buckets = _recent(F.col(f"{name}_time_bucket"), length, settings.history_tokens, policy)
-        parts.append(_tokens(f"{name}.t", buckets.cast("array<bigint>")))
+            parts.append(_tokens(f"{name}.{side.fid}", F.get(F.col(name), j)))
+        parts.append(_tokens(f"{name}.t", F.col(f"{name}_time_bucket").cast("array<bigint>")))
     parts.append(F.array(F.concat(F.lit("h:"), F.col("hour_of_day").cast("string"))))
     parts.append(F.array(F.concat(F.lit("w:"), F.col("day_of_week").cast("string"))))
     tokens = F.concat(*parts)
@@ -117,26 +104,38 @@ def _pipeline(settings: ModelSettings) -> Pipeline:
     )
 
 
-def fit(train: DataFrame, manifest: Manifest, settings: ModelSettings) -> PipelineModel:
-    """Fit the classifier on featurized training rows (``label`` 0/1).
+def vectors(featurized: DataFrame, manifest: Manifest, settings: ModelSettings, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the sparse ``features`` of featurized rows: what the solver reads in every pass."""
+    hashing, assembler, _ = _pipeline(settings).getStages()
+    hashed = hashing.transform(model_input(featurized, manifest, settings))
+    return assembler.transform(hashed).select(*keep, "features")
+
 
-    Hashing and assembly are row-wise transforms, so they run once: the
-    feature vectors are checkpointed into the shared folder and the solver's
-    passes (and any retry after a lost executor) start from them. The fitted
-    stages form the same ``PipelineModel`` that ``Pipeline.fit`` would return.
+def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:
+    """Fit the classifier on the ``vectors`` of training rows (``label`` 0/1).
+
+    Hashing and assembly are row-wise, so the fitted stages form the same
+    ``PipelineModel`` that ``Pipeline.fit`` on featurized rows would return.
     """
-    data = model_input(train, manifest, settings).select("tokens", "dense", F.col("label").cast("double").alias("label"))
+    data = train.select("features", F.col("label").cast("double").alias("label"))
     if settings.positive_weight is not None:
         data = data.withColumn("_weight", F.when(F.col("label") == 1.0, F.lit(settings.positive_weight)).otherwise(F.lit(1.0)))
     hashing, assembler, lr = _pipeline(settings).getStages()
-    vectors = checkpointed(assembler.transform(hashing.transform(data)).drop("tokens", "dense", "hashed"))
-    return PipelineModel(stages=[hashing, assembler, lr.fit(vectors)])
+    return PipelineModel(stages=[hashing, assembler, lr.fit(data)])
+
+
+def _with_logit(scored: DataFrame, keep: list[str]) -> DataFrame:
+    return scored.select(*keep, F.get(vector_to_array(F.col("rawPrediction")), 1).alias("logit"))
+
+
+def score_vectors(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``logit`` for rows that have their ``vectors``."""
+    return _with_logit(model.stages[-1].transform(rows), keep)
 
 
 def score(model: PipelineModel, featurized: DataFrame, manifest: Manifest, settings: ModelSettings, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``logit`` for featurized rows."""
-    scored = model.transform(model_input(featurized, manifest, settings))
-    return scored.select(*keep, F.get(vector_to_array(F.col("rawPrediction")), 1).alias("logit"))
+    return _with_logit(model.transform(model_input(featurized, manifest, settings)), keep)
 
 
 def save(model: PipelineModel, path: str, manifest: Manifest, settings: ModelSettings) -> None:

@@ -75,7 +75,7 @@ def infer_feature_schema(rows: DataFrame) -> DataFrame:
             largest = F.array_max(c) if is_list else c
             aggs.append(F.max(largest.cast("long")).alias(f"_max{i}"))
         if is_list and family != "seq":
-            aggs.append(F.max(F.size(c)).alias(f"_len{i}"))
+            aggs.append(F.max(F.array_size(c)).alias(f"_len{i}"))
     summary = rows.agg(*aggs)
 
     entries = []
@@ -135,18 +135,18 @@ def detect_time_feature(rows: DataFrame) -> DataFrame:
             )
         ).alias("s"),
     ).select(ROW_POS, "s.*")
-    with_values = unpivoted.filter(F.size("pos_values") > 0)
+    with_values = unpivoted.filter(F.array_size("pos_values") > 0)
     by_column = Window.partitionBy("column").orderBy(ROW_POS)
     leading = with_values.withColumn("_rn", F.row_number().over(by_column)).filter(F.col("_rn") <= TIME_SAMPLE)
     # positive values in earlier leading rows of the same column, then what this row may still add
     before = F.coalesce(
-        F.sum(F.size("pos_values")).over(by_column.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum(F.array_size("pos_values")).over(by_column.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     taken = leading.withColumn("_room", F.greatest(F.lit(TIME_SAMPLE) - before, F.lit(0))).withColumn(
         "_kept", F.slice("pos_values", 1, F.col("_room"))
     )
     per_row = taken.select(
-        "domain", "fid", F.size(F.filter("_kept", lambda v: v >= F.lit(TIMESTAMP_MIN))).cast("long").alias("_hits")
+        "domain", "fid", F.array_size(F.filter("_kept", lambda v: v >= F.lit(TIMESTAMP_MIN))).cast("long").alias("_hits")
     )
     per_column = per_row.groupBy("domain", "fid").agg(F.sum("_hits").alias("hits"))
     all_columns = rows.sparkSession.createDataFrame([(d, f) for _, f, d in seqs], "domain string, fid int")

@@ -171,8 +171,9 @@ b AS (SELECT bool_and(regexp_full_match(ltrim(user_id::VARCHAR, '-'), '[0-9]+'))
 SELECT a.n AS train_numeric, b.n AS score_numeric, a.n = b.n AS agree FROM a, b
 """
 
-def audit_training_data(spark: SparkSession, data_dir: str, min_rate: float = 0.001, max_rate: float = 0.10) -> DataFrame:
-    """The three pre-training audits as pass/fail rows: label rate, time split, history leak."""
+def audit_training_data(spark: SparkSession, data_dir: str, min_rate: float = 0.001, max_rate: float = 0.10,
+                        strict: bool = False) -> DataFrame:
+    """The three pre-training audits as pass/fail rows: label rate, time split, history leak; ``strict`` fails on a failed one."""
     m = common.manifest(spark, data_dir)
     tcols = common.time_columns(m)
     rows = common.samples(spark, data_dir, ["timestamp", "label_type", *tcols])
@@ -189,6 +190,9 @@ def audit_training_data(spark: SparkSession, data_dir: str, min_rate: float = 0.
         ("time_split", gap, bool(gap <= 0)),
         ("history_leak", float(leaks), bool(leaks == 0)),
     ]
+    failed = [f"{check} ({value:g})" for check, value, passed in out if not passed]
+    if strict and failed:
+        raise audits.AuditError("failed audits: " + ", ".join(failed))
     return spark.createDataFrame(out, "check string, value double, passed boolean")
 
 

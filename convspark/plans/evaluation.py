@@ -26,6 +26,11 @@ def _finite(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return metrics.finite_predictions(common.read_table(spark, data_dir, common.PREDICTIONS).select(*columns))
 
 
+def _every_step(spark: SparkSession, data_dir: str, found: DataFrame, **missing: float) -> DataFrame:
+    """``found`` for every (run, step) with predictions, finite or not."""
+    return metrics.every_group(common.read_table(spark, data_dir, common.PREDICTIONS), found, **missing)
+
+
 def filter_finite_scores(spark: SparkSession, data_dir: str, nan_only: bool = False) -> DataFrame:
     """Prediction rows with a finite logit (or, leniently, a non-NaN one), positions kept."""
     rows = _predictions(spark, data_dir, ["run_id", "step", "label", "logit"])
@@ -69,13 +74,15 @@ SELECT row_number() OVER () - 1 AS row_pos, 1 / (1 + exp(-logit)) AS prob FROM r
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC per (run, step) over finite logits."""
     fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])
-    return metrics.roc_auc(fin).select("run_id", "step", "auc")
+    return _every_step(spark, data_dir, metrics.roc_auc(fin).select("run_id", "step", "auc"), auc=0.0)
 
 
 # brute-force pair count, the definition itself
 ROC_AUC_SQL = """
 WITH f AS (SELECT run_id, step, label, logit FROM run_predictions WHERE NOT isnan(logit) AND NOT isinf(logit)),
-g AS (SELECT run_id, step, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM f GROUP BY 1, 2),
+g AS (SELECT run_id, step, count(*) FILTER (WHERE label = 1 AND NOT isnan(logit) AND NOT isinf(logit)) AS p,
+             count(*) FILTER (WHERE label = 0 AND NOT isnan(logit) AND NOT isinf(logit)) AS n
+      FROM run_predictions GROUP BY 1, 2),
 w AS (
   SELECT a.run_id, a.step,
          sum(CASE WHEN a.logit > b.logit THEN 1.0 WHEN a.logit = b.logit THEN 0.5 ELSE 0.0 END) AS wins
@@ -88,23 +95,25 @@ FROM g LEFT JOIN w USING (run_id, step)
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clamped log loss per (run, step)."""
-    return metrics.log_loss(_finite(spark, data_dir, ["run_id", "step", "label", "logit"]))
+    fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])
+    return _every_step(spark, data_dir, metrics.log_loss(fin), logloss=float("inf"))
 
 
 LOG_LOSS_SQL = """
 WITH f AS (SELECT run_id, step, label::DOUBLE AS y,
-                  least(greatest(1 / (1 + exp(-logit)), 1e-7), 1 - 1e-7) AS q
-           FROM run_predictions WHERE NOT isnan(logit) AND NOT isinf(logit))
+                  least(greatest(1 / (1 + exp(-logit)), 1e-7), 1 - 1e-7) AS q,
+                  NOT isnan(logit) AND NOT isinf(logit) AS ok
+           FROM run_predictions)
 SELECT run_id, step,
-       CASE WHEN count(*) FILTER (WHERE y = 1) = 0 OR count(*) FILTER (WHERE y <> 1) = 0 THEN 'Infinity'::DOUBLE
-            ELSE avg(-(y * ln(q) + (1 - y) * ln(1 - q))) END AS logloss
+       CASE WHEN count(*) FILTER (WHERE ok AND y = 1) = 0 OR count(*) FILTER (WHERE ok AND y <> 1) = 0 THEN 'Infinity'::DOUBLE
+            ELSE avg(-(y * ln(q) + (1 - y) * ln(1 - q))) FILTER (WHERE ok) END AS logloss
 FROM f GROUP BY run_id, step
 """
 
 
 def bce_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean unclamped cross-entropy from logits per (run, step)."""
-    return metrics.bce_loss(_finite(spark, data_dir, ["run_id", "step", "label", "logit"]))
+    return _every_step(spark, data_dir, metrics.bce_loss(_finite(spark, data_dir, ["run_id", "step", "label", "logit"])))
 
 
 BCE_LOSS_SQL = """
@@ -115,7 +124,8 @@ FROM run_predictions WHERE NOT isnan(logit) AND NOT isinf(logit) GROUP BY run_id
 
 def focal_loss(spark: SparkSession, data_dir: str, alpha: float = 0.25, gamma: float = 2.0) -> DataFrame:
     """Mean and summed sigmoid focal loss per (run, step)."""
-    return metrics.focal_loss(_finite(spark, data_dir, ["run_id", "step", "label", "logit"]), alpha=alpha, gamma=gamma)
+    fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])
+    return _every_step(spark, data_dir, metrics.focal_loss(fin, alpha=alpha, gamma=gamma), sum_loss=0.0)
 
 
 FOCAL_LOSS_SQL = """
@@ -160,8 +170,7 @@ FROM a LEFT JOIN auc USING (run_id, step) LEFT JOIN ll USING (run_id, step) LEFT
 
 def select_best_step(spark: SparkSession, data_dir: str, patience: int = 5, delta: float = 0.0) -> DataFrame:
     """Per run, the best step by AUC and the step where early stopping halts."""
-    fin = _finite(spark, data_dir, ["run_id", "step", "label", "logit"])
-    return metrics.select_best_step(metrics.roc_auc(fin), patience, delta)
+    return metrics.select_best_step(roc_auc(spark, data_dir), patience, delta)
 
 
 # With delta 0 the best AUC so far is the running maximum, so a step improves when it beats every
@@ -195,7 +204,7 @@ def compare_runs(spark: SparkSession, data_dir: str, patience: int = 5, delta: f
     preds = common.read_table(spark, data_dir, common.PREDICTIONS).select("run_id", "step", "label", "logit")
     configs = common.read_table(spark, data_dir, common.RUN_CONFIGS)
     rows = metrics.compare_runs(preds, configs, patience, delta)
-    target = registry or work_path(spark, "run_registry")
+    target = registry or work_path(spark, "run_comparisons")
     rows.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(target)
     return rows
 

@@ -58,16 +58,15 @@ FROM impressions
 
 
 def clip_vocab(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Ids clipped to their declared vocabulary, with the count of clipped values per row."""
+    """Ids clipped to their declared vocabulary, with the count of clipped values per row; ``strict`` fails on any such value."""
     m = common.manifest(spark, data_dir)
     cols = ["user_int_feats_1", "item_int_feats_7", "item_int_feats_11"]
     rows = common.samples(spark, data_dir, cols)
     fs = [m.by_column(c) for c in cols]
     n_oob = sum((feat.oob_count(rows, f) for f in fs), F.lit(0).cast("long"))
-    out = rows.select(ROW_POS, *[feat.clipped(rows, f).alias(f.column) for f in fs], n_oob.alias("n_oob"))
     if strict:
-        out = out.withColumn("_check", feat.strict_clip_check(rows, fs)).drop("_check")
-    return out
+        n_oob = feat.none_out_of_vocab(n_oob)
+    return rows.select(ROW_POS, *[feat.clipped(rows, f).alias(f.column) for f in fs], n_oob.alias("n_oob"))
 
 
 CLIP_VOCAB_SQL = """

@@ -26,6 +26,7 @@ from convspark.plans import common
 from convspark.plans.audits import VALID_BLOCKS_SQL
 from convspark.session import checkpointed, work_path
 from convspark.sources import sinks
+from convspark.sources.samples import MissingInputError
 
 ROW_POS = "row_pos"
 LOG = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ TRAIN_RUN = "train"
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """The model folder of a data folder below the shared work folder."""
-    key = hashlib.sha256(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return work_path(spark, "models", key)
 
 
@@ -75,13 +76,13 @@ def _fit(spark: SparkSession, data_dir: str, model_dir: str, positive_weight: fl
     policies = audits.infer_truncation_policy(train_rows.select(*common.time_columns(m)), m)
     settings = mdl.ModelSettings(policies=mdl.policies_dict(policies), positive_weight=positive_weight)
     _audit(spark, rows, split, m, os.path.join(model_dir, "audits"))
-    # featurized once: the fit, the validation scores and the row counts all read these rows
-    featurized = checkpointed(mdl.featurize_for(rows, m, settings, training=True, keep=[ROW_POS, "split"]))
-    model = mdl.fit(featurized.filter(F.col("split") == "train"), m, settings)
+    # the fit, the validation scores and the row counts all read these sparse vectors; padded rows are never stored
+    featurized = mdl.featurize_for(rows, m, settings, training=True, keep=[ROW_POS, "split"])
+    vectors = checkpointed(mdl.vectors(featurized, m, settings, keep=[ROW_POS, "split", "label"]))
+    model = mdl.fit(vectors.filter(F.col("split") == "train"), settings)
     mdl.save(model, model_dir, m, settings)
-    valid = featurized.filter(F.col("split") == "valid")
-    preds = checkpointed(mdl.score(model, valid, m, settings, keep=[ROW_POS, "label"]))
-    return featurized, preds, settings
+    preds = checkpointed(mdl.score_vectors(model, vectors.filter(F.col("split") == "valid"), keep=[ROW_POS, "label"]))
+    return vectors, preds, settings
 
 
 def fit_conversion_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -96,8 +97,8 @@ def train_conversion_model(spark: SparkSession, data_dir: str, model_dir: str |
                            registry: str | None = None, positive_weight: float | None = None) -> DataFrame:
     """End-to-end training: audited time split, fit, validation metrics, saved model, registry row."""
     target = model_dir or default_model_dir(spark, data_dir)
-    featurized, preds, settings = _fit(spark, data_dir, target, positive_weight)
-    counts = featurized.groupBy().agg(
+    vectors, preds, settings = _fit(spark, data_dir, target, positive_weight)
+    counts = vectors.groupBy().agg(
         F.count_if(F.col("split") == "train").cast("long").alias("n_train"),
         F.count_if(F.col("split") == "valid").cast("long").alias("n_valid"),
         F.avg(F.when(F.col("split") == "train", F.col("label").cast("double"))).alias("train_pos_rate"),
@@ -116,17 +117,19 @@ def train_conversion_model(spark: SparkSession, data_dir: str, model_dir: str |
         "n_train bigint, n_valid bigint, train_pos_rate double, valid_auc double, valid_logloss double",
     )
     out.select(
-        F.lit(uuid.uuid4().hex).alias("run_id"), F.lit(os.path.abspath(data_dir)).alias("data_dir"),
+        F.lit(uuid.uuid4().hex).alias("run_id"), F.lit(data_dir).alias("data_dir"),
         F.lit(target).alias("model_dir"), F.lit(config_hash).alias("config_hash"), "*",
         F.current_timestamp().alias("registered_at"),
-    ).write.mode("append").parquet(registry or work_path(spark, "run_registry"))
+    ).write.mode("append").parquet(registry or work_path(spark, "training_runs"))
     return out
 
 
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
-    """The model folder of ``data_dir``, trained first if it holds no saved model."""
+    """The model folder of ``data_dir``, trained first if it holds no saved model; a named folder must hold one."""
     target = model_dir or default_model_dir(spark, data_dir)
     if not sinks.path_exists(spark, os.path.join(target, "settings.json")):
+        if model_dir:
+            raise MissingInputError(f"no saved model in {model_dir}")
         train_conversion_model(spark, data_dir, target)
     return target
 
