@@ -27,6 +27,7 @@ from convspark.llm.common import written
 # the largest sources have a queue each; all others share the last one
 MAX_QUEUES = 64
 _CACHED_WORDS = 700_000
+_MARK = b"\x01"  # a word of one byte has one id, which only words with that byte can have
 
 _TOKENS = "part int, doc_id long, source string, n long, source_start long, ids binary"
 _PIECES = (
@@ -40,28 +41,29 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        # new words are encoded together, with a special token between them
-        self.mark, self.mark_id = max(
-            ((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), key=lambda x: x[1]
-        )
+        self.tokenizer.encode_special_tokens = True  # in a text, a special token's name is ordinary text
+        self.mark_id = self._ids(_MARK)[0]
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)  # without places in the text
+        return np.array(found[0].ids, dtype="<u4")
+
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
         split = [text.lower().split() for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        plain = [w for w in new if b"<|" not in w]
-        self.tokenizer.encode_special_tokens = False
-        ids = self.tokenizer.encode(self.mark.join(w.decode() for w in plain), add_special_tokens=False).ids
-        packed, marks = np.array(ids, dtype="<u4"), np.array([*ids, self.mark_id]) == self.mark_id
-        ends = 4 * np.flatnonzero(marks)
-        raw = packed.tobytes()
-        self.known.update(zip(plain, (raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
-        self.tokenizer.encode_special_tokens = True  # in a text, a special token's name is ordinary text
-        for word in set(new).difference(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        new = set().union(*split).difference(self.known)
+        marked = [w for w in new if _MARK in w]
+        plain = list(new.difference(marked))
+        # new words are encoded together, each with the mark after it
+        ids = self._ids(b" ".join(w + b" " + _MARK for w in plain))
+        ends, raw, start = (4 * np.flatnonzero(ids == self.mark_id)).tolist(), ids.tobytes(), 0
+        for word, end in zip(plain, ends):
+            self.known[word] = raw[start:end]
+            start = end + 4
+        self.known.update((word, self._ids(word).tobytes()) for word in marked)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
