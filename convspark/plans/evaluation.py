@@ -117,8 +117,9 @@ def bce_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BCE_LOSS_SQL = """
-SELECT run_id, step, avg(greatest(logit, 0) - logit * label + ln(1 + exp(-abs(logit)))) AS bce
-FROM run_predictions WHERE NOT isnan(logit) AND NOT isinf(logit) GROUP BY run_id, step
+SELECT run_id, step,
+       avg(greatest(logit, 0) - logit * label + ln(1 + exp(-abs(logit)))) FILTER (WHERE NOT isnan(logit) AND NOT isinf(logit)) AS bce
+FROM run_predictions GROUP BY run_id, step
 """
 
 
@@ -129,13 +130,14 @@ def focal_loss(spark: SparkSession, data_dir: str, alpha: float = 0.25, gamma: f
 
 
 FOCAL_LOSS_SQL = """
-WITH f AS (SELECT run_id, step, label AS y, logit AS z, 1 / (1 + exp(-logit)) AS p
-           FROM run_predictions WHERE NOT isnan(logit) AND NOT isinf(logit)),
-t AS (SELECT run_id, step,
+WITH f AS (SELECT run_id, step, label AS y, logit AS z, 1 / (1 + exp(-logit)) AS p,
+                  NOT isnan(logit) AND NOT isinf(logit) AS ok FROM run_predictions),
+t AS (SELECT run_id, step, ok,
              (CASE WHEN y = 1 THEN 0.25 ELSE 0.75 END)
              * pow(1 - CASE WHEN y = 1 THEN p ELSE 1 - p END, 2)
              * (greatest(z, 0) - z * y + ln(1 + exp(-abs(z)))) AS loss FROM f)
-SELECT run_id, step, avg(loss) AS mean_loss, sum(loss) AS sum_loss FROM t GROUP BY run_id, step
+SELECT run_id, step, avg(loss) FILTER (WHERE ok) AS mean_loss, coalesce(sum(loss) FILTER (WHERE ok), 0) AS sum_loss
+FROM t GROUP BY run_id, step
 """
 
 
