@@ -11,12 +11,15 @@ in order.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,41 +32,90 @@ MAX_QUEUES = 64
 _CACHED_WORDS = 700_000
 _MARK = b"\x01"  # a word of one byte has one id, which only words with that byte can have
 
+# western European letters, then maybe ASCII punctuation: the split pattern makes one or two pieces of such a word
+_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+_PIECE_END = "\0"
+
 _TOKENS = "part int, doc_id long, source string, n long, source_start long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
 )
 
 
+def _byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def ranked_merges(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The merges of a byte-level tokenizer with word ends as ranks of byte strings, and the id of each rank.
+
+    The end of a piece is a byte of its own here, which joins the letter before it first of all.
+    """
+    model, letters = json.loads(definition)["model"], _byte_letters()
+    suffix, vocab = model["end_of_word_suffix"], model["vocab"]
+    merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    tokens = [*letters, *(c + suffix for c in letters), *map("".join, merges)]
+    ranks = {
+        bytes(letters[c] for c in t.removesuffix(suffix)) + (_PIECE_END.encode() if t.endswith(suffix) else b""): rank
+        for rank, t in enumerate(tokens)
+    }
+    pieces = tiktoken.Encoding("pieces", pat_str=r"[^\x00\x01]+\x00|\x01", mergeable_ranks=ranks, special_tokens={})
+    return pieces, np.array([vocab[t] for t in tokens], dtype="<u4")
+
+
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space and case, remembering the ids of words."""
+    """Ids of texts under a byte-level tokenizer with word ends that drops white space and case.
+
+    It remembers the ids of words. Plain new words are encoded by ranks, which is
+    several times faster; all others by the tokenizer itself.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text, a special token's name is ordinary text
         self.mark_id = self._ids(_MARK)[0]
+        self.pieces, self.id_of_rank = ranked_merges(definition)
+        self.mark_rank = self.pieces.encode_ordinary(_MARK.decode())[0]
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: bytes) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)  # without places in the text
         return np.array(found[0].ids, dtype="<u4")
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, marks: np.ndarray) -> None:
+        """Keep the ids of ``words``, which lie in ``ids`` with a mark after each."""
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * marks).tolist(), strict=True):
+            self.known[word] = raw[start:end]
+            start = end + 4
+
+    def _learn(self, new: set[bytes]) -> None:
+        plain, pieces, others = [], [], []
+        for word, text in zip(new, b" ".join(new).decode().split(" ")):
+            if found := _PLAIN_WORD.fullmatch(text):
+                letters, rest = found.groups()
+                plain.append(word)
+                pieces.append(f"{letters}\0{rest}\0\1" if rest else f"{letters}\0\1")
+            elif _MARK in word:
+                self.known[word] = self._ids(word).tobytes()
+            else:
+                others.append(word)
+        ranks = np.array(self.pieces.encode_ordinary("".join(pieces).lower()), dtype=np.int64)
+        self._remember(plain, self.id_of_rank[ranks], np.flatnonzero(ranks == self.mark_rank))
+        ids = self._ids(b" ".join(w + b" " + _MARK for w in others))
+        self._remember(others, ids, np.flatnonzero(ids == self.mark_id))
+
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
         split = [text.lower().split() for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        marked = [w for w in new if _MARK in w]
-        plain = list(new.difference(marked))
-        # new words are encoded together, each with the mark after it
-        ids = self._ids(b" ".join(w + b" " + _MARK for w in plain))
-        ends, raw, start = (4 * np.flatnonzero(ids == self.mark_id)).tolist(), ids.tobytes(), 0
-        for word, end in zip(plain, ends):
-            self.known[word] = raw[start:end]
-            start = end + 4
-        self.known.update((word, self._ids(word).tobytes()) for word in marked)
+        if new := set().union(*split).difference(self.known):
+            self._learn(new)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
