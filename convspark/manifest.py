@@ -111,7 +111,22 @@ class Manifest:
 
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
-        return cls(Feature(**f) for f in json.loads(text)["features"])
+        """Read ``to_json`` output, or the compact layout of dataset folders.
+
+        The compact layout lists ``user_int`` and ``item_int`` as [fid, vocab, dim], ``user_dense`` as [fid, dim], and
+        under ``seq`` each domain's ``prefix``, ``ts_fid`` (null without a time list) and ``features`` as [fid, vocab].
+        """
+        raw = json.loads(text)
+        if "features" in raw:
+            return cls(Feature(**f) for f in raw["features"])
+        ints = [Feature(family, *entry) for family in ("user_int", "item_int") for entry in raw.get(family, [])]
+        dense = [Feature("user_dense", fid, None, dim) for fid, dim in raw.get("user_dense", [])]
+        lists = [
+            Feature("seq", fid, vocab, None, domain, d["prefix"], is_time=fid == d["ts_fid"])
+            for domain, d in raw.get("seq", {}).items()
+            for fid, vocab in d["features"]
+        ]
+        return cls(ints + dense + lists)
 
     def to_json(self) -> str:
         return json.dumps({"features": [asdict(f) for f in self.features]}, sort_keys=True)

@@ -19,7 +19,8 @@ up with equi-joins on ``id`` against one feature's rows:
 
 from __future__ import annotations
 
-from typing import Sequence
+from functools import reduce
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,30 +106,37 @@ def pool_ids(rows: DataFrame, lists: Sequence[tuple[str, str, str]], table: Data
 
 def embed_events(
     rows: DataFrame,
-    ids_col: str,
+    sides: Sequence[tuple[str, str]],
     buckets_col: str,
     length_col: str,
     table: DataFrame,
-    side_feature: str,
     bucket_feature: str,
     carry: Sequence[str] = (),
     width: int = WIDTH,
 ) -> DataFrame:
-    """Per row, ``events``: for positions below the length, side vector plus time-bucket vector.
+    """Per row, ``events``: for positions below the length, the sum of all side vectors and the time-bucket vector.
 
-    ``ids_col`` and ``buckets_col`` are cut, cleaned and padded lists; id 0,
+    ``sides`` pairs each id list column with its feature in ``table``. These lists
+    and ``buckets_col`` are cut, cleaned and padded; id 0,
     bucket 0 or a missing table row contribute zeros. ``carry`` columns are
     constant per row and kept. Returns ``row_pos``, ``carry`` and ``events``.
     """
     carry = list(carry)
     n = F.col(length_col)
-    zipped = F.arrays_zip(F.slice(F.col(ids_col), 1, n).alias("id"), F.slice(F.col(buckets_col), 1, n).alias("bucket"))
+    ids = [f"_id_{i}" for i in range(len(sides))]
+    zipped = F.arrays_zip(
+        *(F.slice(F.col(column), 1, n).alias(i) for i, (column, _) in zip(ids, sides)),
+        F.slice(F.col(buckets_col), 1, n).alias("bucket"),
+    )
     exploded = rows.select(ROW_POS, *carry, F.posexplode_outer(zipped).alias("i", "e")).select(
-        ROW_POS, *carry, "i", F.col("e.id").alias("id"), F.col("e.bucket").cast("long").alias("bucket")
+        ROW_POS, *carry, "i", *(F.col(f"e.{i}").alias(i) for i in ids), F.col("e.bucket").cast("long").alias("bucket")
     )
-    with_side = lookup(exploded, "id", table, side_feature, "_side", padding_id=0, width=width)
-    with_time = lookup(with_side, "bucket", table, bucket_feature, "_time", padding_id=0, width=width)
-    event = F.when(F.col("i").isNotNull(), F.struct(F.col("i"), vectors.add(F.col("_side"), F.col("_time")).alias("v")))
+    found = exploded
+    for i, (_, feature) in zip(ids, sides):
+        found = lookup(found, i, table, feature, f"{i}_vector", padding_id=0, width=width)
+    with_time = lookup(found, "bucket", table, bucket_feature, "_time", padding_id=0, width=width)
+    total = reduce(vectors.add, [*(F.col(f"{i}_vector") for i in ids), F.col("_time")])
+    event = F.when(F.col("i").isNotNull(), F.struct(F.col("i"), total.alias("v")))
     grouped = with_time.groupBy(ROW_POS).agg(
         *[F.first(c).alias(c) for c in carry], F.sort_array(F.collect_list(event)).alias("_ev")
     )
@@ -140,8 +148,10 @@ def pool_events(events: Column, width: int = WIDTH) -> Column:
     return vectors.mean_vectors(events, width, F.array_size(events))
 
 
-def attention_pool(events: Column, target: Column, width: int = WIDTH) -> Column:
-    """Softmax-weighted sum of event vectors, weights from ``dot(target, event)``; zeros when empty.
+def attention_pool(
+    events: Column, target: Column, width: int = WIDTH, scorer: Callable[[Column, Column], Column] = vectors.dot
+) -> Column:
+    """Softmax-weighted sum of event vectors, weights from ``scorer(target, event)``; zeros when empty.
 
     One pass over the events with an online softmax: the accumulator keeps
     the running maximum score, the normaliser and the weighted sum, both
@@ -167,7 +177,7 @@ def attention_pool(events: Column, target: Column, width: int = WIDTH) -> Column
         return F.transform(state["acc"], lambda a: (a / state["z"]).cast("float"))
 
     # scored once per event, so the step below only combines numbers already computed
-    scored = F.transform(events, lambda e: F.struct(vectors.dot(target, e).alias("s"), e.alias("e")))
+    scored = F.transform(events, lambda e: F.struct(scorer(target, e).alias("s"), e.alias("e")))
     pooled = F.aggregate(scored, init, step, finish)
     return F.when(F.array_size(events) > 0, pooled).otherwise(vectors.zeros(width))
 

@@ -119,6 +119,13 @@ def group_features(df: DataFrame, manifest: Manifest, groups: Mapping[str, list[
     return {name: flat_ints(df, feats) for name, feats in resolved.items()}
 
 
+def equal_chunks(values: Column, chunks: int) -> list[Column]:
+    """A flat vector cut into ``chunks`` parts of equal width, zeros filling up the end."""
+    width = F.ceil(F.array_size(values) / F.lit(chunks)).cast("int")
+    padded = F.concat(values, F.array_repeat(F.lit(0).cast("long"), width * chunks - F.array_size(values)))
+    return [F.slice(padded, width * i + 1, width) for i in range(chunks)]
+
+
 def mask_table(manifest: Manifest, threshold: int | None = DEFAULT_MASK_THRESHOLD) -> list[tuple[str, int, bool]]:
     """(column, vocab, masked) for every id feature and non-time history list."""
     feats = [f for f in manifest.features if f.family in ("user_int", "item_int") or (f.family == "seq" and not f.is_time)]

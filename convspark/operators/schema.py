@@ -103,6 +103,14 @@ def infer_feature_schema(rows: DataFrame) -> DataFrame:
     return summary.select(F.explode(F.array(*entries)).alias("f")).select("f.*")
 
 
+def positive_values(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of positive values in each history list column."""
+    names = [name for name, family, _, _ in feature_columns(rows) if family == "seq"]
+    counts = [F.sum(F.array_size(F.filter(F.col(c).cast("array<long>"), lambda v: v > 0))).alias(c) for c in names]
+    found = rows.agg(F.count("*").alias("_rows"), *counts).first()
+    return found["_rows"], {c: found[c] or 0 for c in names}
+
+
 def detect_time_feature(rows: DataFrame) -> DataFrame:
     """Per history domain, the list column holding Unix timestamps: ``domain, ts_fid, hits``.
 

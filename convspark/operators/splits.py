@@ -131,11 +131,6 @@ def carve_holdout(split: BlockSplit, lo: float = 0.4, hi: float = 0.5) -> BlockS
     return BlockSplit(blocks, split.n_blocks)
 
 
-def head_sample(rows: DataFrame, n: int = 100) -> DataFrame:
-    """The rows with ``row_pos < n`` (all rows if fewer)."""
-    return rows.filter(F.col(ROW_POS) < F.lit(n))
-
-
 def shuffle_batches(rows: DataFrame, seed: int = 42, batch_size: int = 256) -> DataFrame:
     """Seeded permutation of rows cut into batches: ``batch`` and ``pos`` within it.
 

@@ -23,9 +23,11 @@ def manifest(spark: SparkSession, data_dir: str) -> Manifest:
     return read_manifest(spark, data_dir, MANIFEST)
 
 
-def samples(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, table: str = SAMPLES) -> DataFrame:
-    """Sample rows with ``row_pos``; ``columns`` prunes the scan."""
-    return read_positioned(spark, data_dir, table, columns)
+def samples(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, table: str = SAMPLES, first: int | None = None
+) -> DataFrame:
+    """Sample rows with ``row_pos``; ``columns`` prunes the scan, and ``first`` keeps it to the files of so many leading rows."""
+    return read_positioned(spark, data_dir, table, columns, first)
 
 
 def checked_samples(

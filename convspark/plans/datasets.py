@@ -97,11 +97,25 @@ FROM d LEFT JOIN h USING (domain) GROUP BY d.domain
 )
 
 
-def detect_time_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per history domain, the list column that holds Unix timestamps."""
+def detect_time_feature(spark: SparkSession, data_dir: str, first_rows: int = 4096) -> DataFrame:
+    """Per history domain, the list column that holds Unix timestamps.
+
+    The first values of each column decide, so leading rows are read: ``first_rows``, then 16 times as many for
+    the columns that have too few values there, and so on to the end of the table.
+    """
     raw = common.read_table(spark, data_dir, common.SAMPLES)
     seq_cols = [c for c, fam, _, _ in schema.feature_columns(raw) if fam == "seq"]
-    return schema.detect_time_feature(common.samples(spark, data_dir, seq_cols))
+    needed: dict[str, int] = {}
+    first = first_rows
+    while len(needed) < len(seq_cols):
+        missing = [c for c in seq_cols if c not in needed]
+        n, values = schema.positive_values(common.samples(spark, data_dir, missing, first=first))
+        needed |= {c: first for c in missing if n < first or values[c] >= schema.TIME_SAMPLE}
+        first *= 16
+    rows = common.samples(spark, data_dir, seq_cols, first=max(needed.values(), default=first_rows))
+    return schema.detect_time_feature(
+        rows.select(ROW_POS, *(F.when(F.col(ROW_POS) < needed[c], F.col(c)).alias(c) for c in seq_cols))
+    )
 
 
 def block_time_stats(spark: SparkSession, data_dir: str, block_rows: int = splits.BLOCK_ROWS) -> DataFrame:
@@ -144,8 +158,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, block_rows: int = 200, p
     ``label_counts/`` (rows per label_type and the total). Returns the manifest.
     """
     raw = common.read_table(spark, data_dir, common.SAMPLES)
-    seq_cols = [c for c, fam, _, _ in schema.feature_columns(raw) if fam == "seq"]
-    times = schema.detect_time_feature(common.samples(spark, data_dir, seq_cols))
+    times = detect_time_feature(spark, data_dir)
     inferred = schema.manifest_with_time(schema.infer_feature_schema(raw), times)
     # the manifest has one row per feature column
     manifest_rows = inferred.collect()
@@ -176,7 +189,7 @@ FROM sch LEFT JOIN t ON t.domain = sch.domain
 
 def head_sample(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` sample rows in source order."""
-    return splits.head_sample(common.samples(spark, data_dir, ["user_id", "timestamp"]), n)
+    return common.samples(spark, data_dir, ["user_id", "timestamp"], first=n)
 
 
 HEAD_SAMPLE_SQL = """

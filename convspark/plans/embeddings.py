@@ -5,10 +5,12 @@ transforms fitted on the training split."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.functions import ids, time
+from convspark.functions import ids, time, vectors
 from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS, is_masked
 from convspark.operators import embeddings as emb
 from convspark.operators import features as feat
@@ -97,12 +99,11 @@ def cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_item: bool = False) -> DataFrame:
-    """Event vectors of one domain's first side feature plus its time-bucket vectors."""
+    """Event vectors of one domain: those of all its side features plus its time-bucket vectors."""
     m = common.manifest(spark, data_dir)
     d = m.domain(domain)
     max_len = DEFAULT_MAX_LENS[domain]
     policy = common.policies(spark, data_dir, m)[domain]
-    side = d.sides[0]
     cols = d.side_columns + ([d.time_column] if d.time else []) + ["timestamp"]
     extra = ["item_int_feats_7"] if carry_item else []
     rows = common.samples(spark, data_dir, cols + extra)
@@ -110,21 +111,24 @@ def _events(spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_ite
     prepared = rows.select(
         ROW_POS,
         *extra,
-        F.get(feat.side_matrix(d, max_len, policy, threshold=None), 0).alias("_ids"),
+        feat.side_matrix(d, max_len, policy, threshold=None).alias("_sides"),
         F.transform(feat.cut_times(d, max_len, policy), lambda t: time.time_bucket(ts, t)).alias("_buckets"),
         feat.side_length(d, max_len).alias("_len"),
     )
     if carry_item:
         item = m.by_column("item_int_feats_7")
         prepared = prepared.withColumn("_item", feat.clipped(rows, item)).drop(*extra)
+    for i, side in enumerate(d.sides):
+        prepared = prepared.withColumn(f"_side_{side.fid}", F.get("_sides", F.lit(i)))
     return emb.embed_events(
-        prepared, "_ids", "_buckets", "_len", _table(spark, data_dir), side.column, f"{domain}_time_bucket",
+        prepared, [(f"_side_{s.fid}", s.column) for s in d.sides], "_buckets", "_len", _table(spark, data_dir),
+        f"{domain}_time_bucket",
         carry=["_item"] if carry_item else [],
     )
 
 
 def embed_sequence(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
-    """Per kept history event of a domain: side-feature vector plus time-bucket vector."""
+    """Per kept history event of a domain: the sum of its side-feature vectors and its time-bucket vector."""
     return _events(spark, data_dir, domain).select(ROW_POS, "events")
 
 
@@ -227,11 +231,13 @@ SELECT r.row_pos, coalesce(pooled.pooled, [0, 0, 0, 0, 0, 0, 0, 0]::FLOAT[]) AS
 )
 
 
-def target_attention_pool(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
-    """History pooled with softmax weights from the dot product of each event with the target item vector."""
+def target_attention_pool(
+    spark: SparkSession, data_dir: str, domain: str = "seq_d", scorer: Callable[[Column, Column], Column] = vectors.dot
+) -> DataFrame:
+    """History pooled with softmax weights from ``scorer`` of the target item vector and each event, a dot product by default."""
     events = _events(spark, data_dir, domain, carry_item=True)
     with_target = emb.lookup(events, "_item", _table(spark, data_dir), "item_int_feats_7", "_target", padding_id=0)
-    return with_target.select(ROW_POS, emb.attention_pool(F.col("events"), F.col("_target")).alias("pooled"))
+    return with_target.select(ROW_POS, emb.attention_pool(F.col("events"), F.col("_target"), scorer=scorer).alias("pooled"))
 
 
 def fingerprint_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,11 +155,16 @@ FROM g GROUP BY row_pos
 )
 
 
-def group_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Int features arranged into the manifest's named feature groups."""
+def group_features(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
+    """Int features arranged into the manifest's named feature groups.
+
+    With ``chunks``, all groups are joined and cut into that many columns of equal width instead: chunk_0, chunk_1, ...
+    """
     m = common.manifest(spark, data_dir)
     rows = common.samples(spark, data_dir, [f.column for f in m.int_features()])
     groups = feat.group_features(rows, m)
+    if chunks is not None:
+        groups = {f"chunk_{i}": c for i, c in enumerate(feat.equal_chunks(F.concat(*groups.values()), chunks))}
     return rows.select(ROW_POS, *[c.alias(n) for n, c in groups.items()])
 
 

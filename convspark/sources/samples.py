@@ -9,6 +9,7 @@ file that is small enough to broadcast.
 from __future__ import annotations
 
 import os
+from itertools import accumulate
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,19 +45,27 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def with_row_pos(df: DataFrame, columns: Sequence[str] | None = None, name: str = ROW_POS) -> DataFrame:
+def with_row_pos(
+    df: DataFrame, columns: Sequence[str] | None = None, name: str = ROW_POS, first: int | None = None
+) -> DataFrame:
     """Keep ``columns`` (all by default) and add each row's 0-based source position.
 
-    ``df`` must come straight from a Parquet read (it needs ``_metadata``).
+    ``df`` must come straight from a Parquet read (it needs ``_metadata``). With
+    ``first``, only that many leading rows are kept and only the files that hold them are read.
     """
     keep = list(df.columns) if columns is None else list(columns)
-    located = df.select(*keep, F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_INDEX))
     counts = df.select(F.col("_metadata.file_path").alias(_FILE)).groupBy(_FILE).count().collect()
+    counts.sort(key=lambda r: r[_FILE])
+    if first is not None:
+        starts = accumulate((int(r["count"]) for r in counts), initial=0)
+        counts = [r for r, start in zip(counts, starts) if start < first]
+        df = df.where(F.col("_metadata.file_path").isin([r[_FILE] for r in counts]))
+    located = df.select(*keep, F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_INDEX))
     if not counts:
         return located.withColumn(name, F.lit(None).cast("long")).drop(_FILE, _INDEX).limit(0)
     # one row per file: file-listing sized, like the list the driver already holds
     offsets, acc = [], 0
-    for r in sorted(counts, key=lambda r: r[_FILE]):
+    for r in counts:
         offsets.append((r[_FILE], acc))
         acc += int(r["count"])
     if len(offsets) == 1:
@@ -67,6 +76,8 @@ def with_row_pos(df: DataFrame, columns: Sequence[str] | None = None, name: str
         off_df = spark.createDataFrame(offsets, f"{_FILE} string, _src_offset bigint")
         out = located.join(F.broadcast(off_df), _FILE).withColumn(name, (F.col("_src_offset") + F.col(_INDEX)).cast("long"))
         out = out.drop("_src_offset")
+    if first is not None:
+        out = out.where(F.col(name) < first)
     return out.drop(_FILE, _INDEX)
 
 
@@ -107,7 +118,9 @@ def read_manifest(spark: SparkSession, data_dir: str, name: str = "feature_manif
     return Manifest.from_dataframe(read_table(spark, data_dir, name))
 
 
-def read_positioned(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A table of a data folder with ``row_pos``, keeping ``columns`` (all by default)."""
-    df = with_row_pos(read_table(spark, data_dir, name), columns)
+def read_positioned(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None, first: int | None = None
+) -> DataFrame:
+    """A table of a data folder with ``row_pos``, keeping ``columns`` (all by default) of all or the ``first`` rows."""
+    df = with_row_pos(read_table(spark, data_dir, name), columns, first=first)
     return df.select(ROW_POS, *[c for c in df.columns if c != ROW_POS])

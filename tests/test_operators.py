@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from convspark.functions import sequences, time
 from convspark.functions.ids import pad_multi_hot
+from convspark.manifest import Manifest
 from convspark.operators import embeddings as emb
 from convspark.operators import histories, metrics, schema, splits
 from convspark.operators.ordered import global_rank, running_totals
@@ -240,13 +241,96 @@ def test_rechunk_writes_ordered_blocks(spark, tmp_path):
     files = sorted(p for p in (tmp_path / "blocks").iterdir() if p.suffix == ".parquet")
     import pyarrow.parquet as pq
 
-    sizes = [pq.ParquetFile(str(p)).metadata.num_rows for p in files]
-    assert sizes == [200, 200, 200, 200, 200, 50]
+    footers = [pq.ParquetFile(str(p)).metadata for p in files]
+    sizes = [[f.row_group(i).num_rows for i in range(f.num_row_groups)] for f in footers]
+    assert sizes == [[200, 200, 200, 200, 200, 50]]
     back = samples.with_row_pos(samples.read_parquet(spark, target)).orderBy("row_pos").collect()
     assert [r["v"] for r in back] == [i * 10 for i in range(1050)]
     assert (tmp_path / "blocks" / "manifest.json").exists()
 
 
+def test_rechunked_files_start_at_block_boundaries(spark, tmp_path, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from convspark.sources import samples, sinks
+
+    monkeypatch.setattr(sinks, "FILE_ROWS", 1000)
+    df = spark.range(5_150).select(F.col("id").alias("row_pos"), F.col("id").alias("v"))
+    target = str(tmp_path / "blocks")
+    sinks.rechunk_parquet(df, target, block_rows=200)
+    footers = [pq.ParquetFile(str(p)).metadata for p in sorted((tmp_path / "blocks").glob("*.parquet"))]
+    sizes = [f.row_group(i).num_rows for f in footers for i in range(f.num_row_groups)]
+    assert len(footers) > 1 and sizes == [200] * 25 + [150]
+    back = samples.with_row_pos(samples.read_parquet(spark, target))
+    assert back.where("row_pos != v").count() == 0 and back.count() == 5_150
+
+
+def test_leading_rows_come_from_the_files_that_hold_them(spark, tmp_path):
+    from convspark.sources import samples
+
+    for i in range(4):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.parquet(str(tmp_path / "t" / f"{i}"))
+    df = samples.read_parquet(spark, str(tmp_path / "t"))
+    for first, files in ((0, 0), (10, 1), (15, 2), (100, 4)):
+        head = samples.with_row_pos(df, first=first)
+        assert sorted(r["row_pos"] for r in head.collect()) == list(range(min(first, 40)))
+        plan = head._jdf.queryExecution().executedPlan()
+        assert head.rdd.getNumPartitions() <= max(files, 1), plan.toString()
+
+
+def test_time_lists_are_found_beyond_the_leading_rows(spark, tmp_path):
+    from convspark.plans import datasets
+
+    # made up for the test: the first list of times is empty for 900 rows
+    late = F.when(F.col("id") >= 900, F.array(F.col("id") + 1_600_000_000, F.lit(1_700_000_000)))
+    spark.range(3000).select(F.array("id").alias("domain_a_seq_1"), late.alias("domain_a_seq_2")).coalesce(1).write.parquet(
+        str(tmp_path / "impressions.parquet")
+    )
+    for first_rows in (4, 600, 4096):
+        found = datasets.detect_time_feature(spark, str(tmp_path), first_rows=first_rows).collect()
+        assert [tuple(r) for r in found] == [("seq_a", 2, 512)]
+
+
+def test_event_vectors_add_up_all_side_lists(spark):
+    table = spark.createDataFrame(
+        [("a", 1, [1.0, 0.0]), ("b", 1, [0.0, 10.0]), ("b", 2, [0.0, 20.0]), ("t", 3, [100.0, 100.0])],
+        "feature string, id long, vector array<float>",
+    )
+    rows = spark.createDataFrame(
+        [(0, [1, 0, 0], [2, 1, 0], [3, 0, 0], 2), (1, [0], [0], [0], 0)],
+        "row_pos long, x array<long>, y array<long>, buckets array<int>, n int",
+    )
+    found = emb.embed_events(rows, [("x", "a"), ("y", "b")], "buckets", "n", table, "t", width=2)
+    assert {r["row_pos"]: r["events"] for r in found.collect()} == {0: [[101.0, 120.0], [0.0, 10.0]], 1: []}
+
+
+def test_attention_takes_another_scorer(spark):
+    row = spark.range(1).select(F.expr("array(array(1f, 2f), array(3f, 6f))").alias("e"), F.expr("array(5f, 5f)").alias("t"))
+    even = emb.attention_pool(F.col("e"), F.col("t"), width=2, scorer=lambda target, event: F.lit(0.5))
+    assert row.select(even).first()[0] == [2.0, 4.0]
+
+
+def test_equal_chunks_fill_up_with_zeros(spark):
+    from convspark.operators.features import equal_chunks
+
+    row = spark.range(1).select(F.array(*(F.lit(i).cast("long") for i in range(1, 6))).alias("v"))
+    assert list(row.select(*equal_chunks(F.col("v"), 3)).first()) == [[1, 2], [3, 4], [5, 0]]
+
+
+def test_manifest_reads_the_compact_layout():
+    text = json.dumps({
+        "user_int": [[1, 100, 1], [15, 50, 4]], "item_int": [[5, 30, 1]], "user_dense": [[61, 16]],
+        "seq": {"seq_a": {"prefix": "domain_a_seq", "ts_fid": 39, "features": [[38, 1000], [39, 0]]}},
+    })
+    m = Manifest.from_json(text)
+    assert m.columns() == [
+        "user_int_feats_1", "user_int_feats_15", "item_int_feats_5", "user_dense_feats_61", "domain_a_seq_38", "domain_a_seq_39",
+    ]
+    assert m.by_column("user_int_feats_15").dim == 4 and m.by_column("user_dense_feats_61").vocab is None
+    assert m.domain("seq_a").time_column == "domain_a_seq_39" and m.domain("seq_a").side_columns == ["domain_a_seq_38"]
+    assert Manifest.from_json(m.to_json()).features == m.features
+
+
 def test_user_history_features_match_brute_force_with_a_heavy_user(spark):
     rng = random.Random(5)
     actions, samples = [], []
