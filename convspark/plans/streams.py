@@ -47,18 +47,16 @@ def stream_score_requests(spark: SparkSession, data_dir: str, run_dir: str | Non
     return requests.current_user_scores(spark, sink)
 
 
-def stream_entity_rates(spark: SparkSession, data_dir: str, run_dir: str | None = None, window: str = "1 day",
-                        late_after: str = "1 day") -> DataFrame:
+def stream_entity_rates(spark: SparkSession, data_dir: str, run_dir: str | None = None, window: str = "1 day") -> DataFrame:
     """Per user and event-time window, sample, click and conversion counts and rates over
-    impressions arriving as a stream; samples later than the watermark are not counted."""
+    impressions arriving as a stream; late samples are counted too."""
     root = _run_dir(spark, "entity_rates", run_dir)
     stream = requests.request_stream(spark, table_path(data_dir, common.SAMPLES))
     sink = os.path.join(root, "sink")
-    rates.rates_stream(stream, sink, os.path.join(root, "checkpoint"), window, late_after)
+    rates.rates_stream(stream, sink, os.path.join(root, "checkpoint"), window)
     return rates.current_window_rates(spark, sink)
 
 
-# The result when no sample arrives behind the watermark, as for a table read in one batch.
 STREAM_ENTITY_RATES_SQL = """
 SELECT user_id, (floor("timestamp" / 86400) * 86400)::BIGINT AS window_start,
        count(*)::BIGINT AS n_samples,

@@ -1,18 +1,15 @@
-"""Per-user label rates over arriving samples, as an event-time windowed stream.
-
-Samples arrive as a file stream. Each is placed in a tumbling event-time
-window of its ``timestamp`` (one day by default), and the stream keeps, per
-(user, window), the count of samples, clicks (label type 1 or 2) and
-conversions (label type 2) in the state store. A watermark trails the newest
-sample time by ``late_after``: a sample whose window ended before the
-watermark arrives too late and is not counted, and such windows leave the
-state, so the state holds only recent windows however long the stream runs.
-
-Each micro-batch writes its updated (user, window) rows under
-``batch_id=N`` (overwritten when a batch is replayed after a failure), and
-the current table is the row of the latest batch per (user, window).
-Aggregation is combined map-side before the state store, so a user holding a
-tenth of the samples adds one state row per window, not its rows.
+"""Per-user label rates over arriving samples, by event-time window.
+
+Samples arrive as a file stream. Each is placed in a tumbling window of its
+``timestamp`` (one day by default). Every micro-batch counts its own samples,
+clicks (label type 1 or 2) and conversions (label type 2) per (user, window)
+and writes them under ``batch_id=N``, overwritten when a batch is replayed
+after a failure. The current table is the sum over all batches.
+
+Counts add up, so the stream keeps no state: a sample is counted however late
+it arrives, and the result doesn't depend on how files fall into batches.
+Counting is combined map-side, so a user holding a tenth of the samples adds
+one row per window and batch.
 """
 
 from __future__ import annotations
@@ -22,41 +19,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENT_TIME = "_event_time"
-
-
-def windowed_label_counts(stream: DataFrame, window: str = "1 day", late_after: str = "1 day") -> DataFrame:
-    """Running (user, window) counts of samples, clicks and conversions under a watermark."""
+def windowed_label_counts(samples: DataFrame, window: str = "1 day") -> DataFrame:
+    """Counts of samples, clicks and conversions per (user, window)."""
     lt = F.col("label_type")
-    events = stream.select("user_id", F.timestamp_seconds(F.col("timestamp")).alias(EVENT_TIME), "label_type")
     return (
-        events.withWatermark(EVENT_TIME, late_after)
-        .groupBy("user_id", F.window(EVENT_TIME, window).alias("_window"))
+        samples.groupBy("user_id", F.window(F.timestamp_seconds(F.col("timestamp")), window).alias("_window"))
         .agg(
             F.count(F.lit(1)).alias("n_samples"),
             F.count_if(lt.isin(1, 2)).alias("n_clicks"),
             F.count_if(lt == 2).alias("n_convs"),
         )
-        .select(
-            "user_id",
-            F.unix_seconds(F.col("_window.start")).alias("window_start"),
-            "n_samples",
-            "n_clicks",
-            "n_convs",
-        )
+        .select("user_id", F.unix_seconds(F.col("_window.start")).alias("window_start"), "n_samples", "n_clicks", "n_convs")
     )
 
 
-def rates_stream(stream: DataFrame, sink: str, checkpoint: str, window: str = "1 day", late_after: str = "1 day") -> None:
-    """Run the windowed counts until the available input is consumed, writing each batch's updates."""
+def rates_stream(stream: DataFrame, sink: str, checkpoint: str, window: str = "1 day") -> None:
+    """Count the available input in micro-batches, each written to a folder of its own."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        counts = windowed_label_counts(batch, window)
+        counts.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
     query = (
-        windowed_label_counts(stream, window, late_after)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.select("user_id", "timestamp", "label_type")
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
@@ -65,18 +51,13 @@ def rates_stream(stream: DataFrame, sink: str, checkpoint: str, window: str = "1
 
 
 def current_window_rates(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest counts per (user, window) with click and conversion rates."""
-    states = spark.read.parquet(sink)
-    latest = states.groupBy("user_id", "window_start").agg(
-        F.max_by(F.struct("n_samples", "n_clicks", "n_convs"), F.col("batch_id")).alias("s")
-    )
-    n = F.col("s.n_samples")
-    return latest.select(
+    """The counts per (user, window) over all batches, with click and conversion rates."""
+    counts = ("n_samples", "n_clicks", "n_convs")
+    total = spark.read.parquet(sink).groupBy("user_id", "window_start").agg(*(F.sum(c).alias(c) for c in counts))
+    return total.select(
         "user_id",
         "window_start",
-        n.cast("long").alias("n_samples"),
-        F.col("s.n_clicks").cast("long").alias("n_clicks"),
-        F.col("s.n_convs").cast("long").alias("n_convs"),
-        (F.col("s.n_clicks") / n).alias("click_rate"),
-        (F.col("s.n_convs") / n).alias("conv_rate"),
+        *counts,
+        (F.col("n_clicks") / F.col("n_samples")).alias("click_rate"),
+        (F.col("n_convs") / F.col("n_samples")).alias("conv_rate"),
     )

@@ -30,16 +30,20 @@ from convspark.operators import model as mdl
 from convspark.sources.samples import read_parquet
 
 
+# input of a micro-batch: many small files go together, so that a backlog takes few batches
+BATCH_BYTES = 64 << 30
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of a table as a stream, ``files_per_batch`` files per micro-batch.
+def request_stream(spark: SparkSession, path: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files of a table as a stream, files of about ``bytes_per_batch`` (one at least) per micro-batch.
 
-    A table folder is watched for new ``*.parquet`` files; a table stored as
+    A table folder is watched for new ``*.parquet`` files at any depth, as batch reads find them; a table stored as
     one file is read by watching its folder for that file name.
     """
     schema = read_parquet(spark, path).schema
@@ -49,8 +53,9 @@ def request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
         folder, pattern = os.path.dirname(path), os.path.basename(path)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", folder == path)
         .parquet(folder)
     )
 

@@ -1,5 +1,5 @@
 """End-to-end jobs: training and scoring with a saved model, splits written by
-partition, request streams that survive a restart, and the watermarked
+partition, request streams that survive a restart, and the
 label-rate stream."""
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def test_featurized_split_is_written_by_partition(spark, sf01, tmp_path):
     assert out.count() == n and out.select("row_pos").distinct().count() == n
 
 
-def test_entity_rate_stream_drops_samples_behind_the_watermark_and_resumes(spark, tmp_path):
+def test_entity_rate_stream_counts_late_samples_and_resumes(spark, tmp_path):
     day = 86400
     schema = "user_id long, timestamp long, label_type int"
     folder = tmp_path / "impressions.parquet"
@@ -108,7 +108,7 @@ def test_entity_rate_stream_drops_samples_behind_the_watermark_and_resumes(spark
         os.utime(path, (mtime, mtime))
 
     def run_stream():
-        stream = request_stream(spark, str(folder))
+        stream = request_stream(spark, str(folder), bytes_per_batch=1)
         rates.rates_stream(stream, str(run / "sink"), str(run / "checkpoint"))
         return {(r["user_id"], r["window_start"]): (r["n_samples"], r["n_clicks"], r["n_convs"])
                 for r in rates.current_window_rates(spark, str(run / "sink")).collect()}
@@ -117,6 +117,13 @@ def test_entity_rate_stream_drops_samples_behind_the_watermark_and_resumes(spark
     first = run_stream()
     assert first == {(1, 10 * day): (2, 1, 1), (2, 10 * day): (1, 0, 0), (1, 9 * day): (1, 1, 0)}
     assert run_stream() == first  # a restart with no new files changes nothing
-    # the watermark is now day 10 + 9 s - 1 day: a sample of day 3 is too late, one of day 9 is not
+    # a sample that comes a week late counts like any other, and so do files in nested folders
     add_file("b.parquet", [(1, 3 * day, 2), (1, 9 * day + 7, 2), (2, 10 * day + 1, 1)], 1_000_100)
-    assert run_stream() == {(1, 10 * day): (2, 1, 1), (2, 10 * day): (2, 1, 0), (1, 9 * day): (2, 2, 1)}
+    late = {(1, 3 * day): (1, 1, 1), (1, 10 * day): (2, 1, 1), (2, 10 * day): (2, 1, 0), (1, 9 * day): (2, 2, 1)}
+    assert run_stream() == late
+    (folder / "more").mkdir()
+    add_file("c.parquet", [(3, 10 * day, 1)], 1_000_200)
+    add_file("d.parquet", [(3, 10 * day, 0)], 1_000_300)
+    os.rename(folder / "d.parquet", folder / "more" / "d.parquet")
+    assert run_stream() == {**late, (3, 10 * day): (2, 1, 0)}
+    assert len([p for p in (run / "sink").iterdir() if p.name.startswith("batch_id=")]) == 4
