@@ -6,9 +6,9 @@ up with equi-joins on ``id`` against one feature's rows:
 * Only non-zero ids are joined. Id 0 (padding, cleaned or clipped ids) is by
   far the most common key, so it skips the join and yields zeros directly;
   it never becomes a hot join key.
-* A feature's table is broadcast only when its row count is checked to be
-  below ``BROADCAST_ROWS``; larger tables (vocabularies of hundreds of
-  millions) are joined by a shuffle, where adaptive execution splits hot ids.
+* Spark broadcasts a feature's table if its statistics say that it is small;
+  larger tables (vocabularies of hundreds of millions) are joined by a
+  shuffle, where adaptive execution splits hot ids.
 * Lists (multi-hot ids, history events) are exploded to one row per
   position, joined, and regrouped by ``row_pos``. A group holds at most the
   list's declared width or maximum length, so regrouping never gathers an
@@ -30,17 +30,12 @@ from convspark.manifest import Feature
 from convspark.operators.features import feature_slots
 from convspark.sources.samples import ROW_POS
 
-# Largest embedding table (rows of one feature) joined by broadcast: about 50 MB at width 8.
-BROADCAST_ROWS = 1_000_000
 WIDTH = 8
 
 
 def feature_table(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``(feature, id, vector)`` rows of some features, broadcast when their count is below the limit."""
-    rows = table.filter(F.col("feature").isin(*features)).select("feature", "id", "vector")
-    if rows.count() <= BROADCAST_ROWS:
-        return F.broadcast(rows)
-    return rows
+    """``(feature, id, vector)`` rows of some features."""
+    return table.filter(F.col("feature").isin(*features)).select("feature", "id", "vector")
 
 
 def _join_key(id_col: Column, real: Column, spread: Column) -> Column:
