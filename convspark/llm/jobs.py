@@ -76,7 +76,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of at most 4096 tokens that hold every source in proportion."""
+    """All documents in sequences of at most 4096 tokens that hold every source in proportion, with digests for the ids."""
     return packing.pack_sequences(
         read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir)
-    )
+    ).drop("ids")

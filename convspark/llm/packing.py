@@ -38,7 +38,8 @@ _PIECE_END = "\0"
 
 _TOKENS = "part int, doc_id long, source string, n long, source_start long, ids binary"
 _PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, "
+    "ids array<int>"
 )
 
 
@@ -174,7 +175,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length
     """Pack all rows of ``docs`` (``doc_id``, ``text``, ``source``) into sequences of at most ``length`` tokens.
 
     Returns the pieces: doc_id, start (the document's ids before the piece),
-    length, ids_crc32, doc_tokens, sequence_id, offset and source. Every id lies
+    length, ids_crc32, doc_tokens, sequence_id, offset, source and ids. Every id lies
     in one piece, and each sequence holds every queue's share to within one token,
     which leaves less than one token of padding for each queue. A null text is an
     empty one and gives the end id alone; a null source is a source; repeated
@@ -203,16 +204,20 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, source, queue, n, first, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, size, window, offset in place(first, n, queue, sizes, windows):
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + size)])
-                    out.append((doc_id, start, size, crc, n, window, offset, source))
-            if out:
-                *numbers, sources = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in numbers), pa.array(sources, pa.string())],
-                    names=[c.split()[0] for c in _PIECES.split(", ")],
-                )
+            for some in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                out, columns = [], [c.to_pylist() for c in some.columns]
+                for doc_id, source, queue, n, first, ids in zip(*columns):
+                    for start, size, window, offset in place(first, n, queue, sizes, windows):
+                        crc = zlib.crc32(ids[4 * start : 4 * (start + size)])
+                        out.append((doc_id, start, size, crc, n, window, offset, source))
+                if out:
+                    *numbers, sources = zip(*out)
+                    # the pieces follow each other as the ids do
+                    ends = np.cumsum([0, *numbers[2]], dtype=np.int32)
+                    ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(columns[-1]), dtype="<i4"))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(c, pa.int64()) for c in numbers), pa.array(sources, pa.string()), ids],
+                        names=[c.split()[0] for c in _PIECES.split(", ")],
+                    )
 
     return rows.mapInArrow(cut, _PIECES)
