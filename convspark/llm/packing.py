@@ -7,6 +7,11 @@ it can get; that deficit is carried to the next window. Carried along, the token
 source s has had after k of K windows are floor(k * T_s / K), so any task can place
 any document from the queue totals alone, and no task needs to run through the windows
 in order.
+
+The smaller sources share a queue, which is halved again and again down to single
+sources. Each half has had its part of what both have had, so every stretch of the
+queue holds all of its sources in proportion. With target proportions other than the
+natural ones, queues do run dry; from then on the others keep their proportions.
 """
 
 from __future__ import annotations
@@ -15,7 +20,9 @@ import json
 import os
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +34,7 @@ from tokenizers import Tokenizer
 
 from convspark.llm.common import written
 
-# the largest sources have a queue each; all others share the last one
+# the largest sources, and those with a target, have a queue each; all others share the last one
 MAX_QUEUES = 64
 _CACHED_WORDS = 700_000
 _MARK = b"\x01"  # a word of one byte has one id, which only words with that byte can have
@@ -157,57 +164,139 @@ def served(k, total: int, windows: int):
     return k * (total // windows) + k * (total % windows) // windows
 
 
-def place(first: int, n: int, queue: int, totals: list[int], windows: int) -> Iterator[tuple[int, int, int, int]]:
-    """The pieces (start, length, window, offset) of ``n`` tokens from position ``first`` of a queue."""
-    total, at = totals[queue], first
-    window = ((first + 1) * windows - 1) // total
-    while at < first + n:
-        opens, closes = served(window, total, windows), served(window + 1, total, windows)
-        end = min(first + n, closes)
-        if end > at:
-            ahead = sum(served(window + 1, t, windows) - served(window, t, windows) for t in totals[:queue])
-            yield at - first, end - at, window, ahead + at - opens
-            at = end
-        window += 1
+def stretches(sizes: list[int], weights: list[float], length: int) -> list[tuple[int, list[int]]]:
+    """Windows, and tokens of each queue in them, from the start until a queue runs dry, then until the next one does.
 
+    Queues of weight 0 come last, in their natural proportion.
+    """
+    left, found = list(sizes), []
+    while any(left):
+        active = [w if n else 0 for w, n in zip(weights, left)]
+        if not any(active):
+            active = list(left)
+        lasts = min(n / w for n, w in zip(left, active) if w)
+        spare = lasts * sum(active) / length  # a rest of a token per window or less is served as well
+        taken = [0 if not w else n if n <= w * lasts + spare else round(w * lasts) for n, w in zip(left, active)]
+        found.append((max(1, -(-sum(taken) // (length + 1 - sum(n > 0 for n in taken)))), taken))
+        left = [n - t for n, t in zip(left, taken)]
+    return found
+
+
+class Mixture:
+    """Which tokens of each source lie in which window, from the sources' ``sizes``.
+
+    The first ``own`` sources have a queue each, the others share one. ``targets`` has
+    the target share of the first sources; the others share what is left of 1 in their natural proportion.
+    """
 
-def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = 4096) -> DataFrame:
+    def __init__(self, sizes: np.ndarray, targets: list[float], own: int, length: int):
+        self.own = own
+        queues = [*sizes[:own].tolist(), int(sizes[own:].sum())]
+        others = sum(queues[len(targets) :])
+        rest = max(0.0, 1 - sum(targets)) / max(1, others)
+        weights = [*targets, *(n * rest for n in queues[len(targets) :])] if targets else queues
+        self.opens, self.starts, self.stretches = [0], [[0] * len(queues)], stretches(queues, weights, length)
+        for windows, taken in self.stretches:
+            self.opens.append(self.opens[-1] + windows)
+            self.starts.append([a + b for a, b in zip(self.starts[-1], taken)])
+        # level l has at i the tokens of all sources of the shared queue whose number is i modulo 2**l
+        shared = sizes[own:]
+        levels = [np.pad(shared, (0, (1 << max(0, len(shared) - 1).bit_length()) - len(shared)))]
+        while len(levels[-1]) > 1:
+            levels.append(levels[-1].reshape(2, -1).sum(axis=0))
+        self.levels = levels[::-1]
+        self.queues_before = lru_cache(4096)(self._queues_before)
+
+    def _queues_before(self, window: int) -> tuple[list[int], list[int]]:
+        """Tokens that each queue has had before ``window``, and those that all queues ahead of it have had."""
+        i = bisect_right(self.opens, window) - 1
+        had = self.starts[i]
+        if window > self.opens[i]:
+            windows, taken = self.stretches[i]
+            had = [a + served(window - self.opens[i], n, windows) for a, n in zip(had, taken)]
+        return had, [0, *np.cumsum(had, dtype=np.int64).tolist()]
+
+    def before(self, source: int, window: int) -> tuple[int, int]:
+        """Tokens that ``source`` has had before ``window``, and those that all sources ahead of it have had."""
+        queues, sums = self.queues_before(window)
+        if source < self.own:
+            return queues[source], sums[source]
+        had, ahead, number = queues[self.own], sums[self.own], source - self.own
+        for level, (both, halves) in enumerate(zip(self.levels, self.levels[1:])):
+            node = number % (1 << level)
+            first = had * int(halves[node]) // int(both[node])
+            if number >> level & 1:
+                had, ahead = had - first, ahead + first
+            else:
+                had = first
+        return had, ahead
+
+    def window_of(self, source: int, at: int, least: int = 0) -> int:
+        """The window, from ``least`` on, with token ``at`` of ``source``."""
+        return least - 1 + bisect_right(range(least, self.opens[-1] + 1), at, key=lambda w: self.before(source, w)[0])
+
+    def place(self, source: int, first: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """The pieces (start, length, window, offset) of ``n`` tokens from position ``first`` of a source."""
+        at, window = first, self.window_of(source, first)
+        opens, ahead = self.before(source, window)
+        while at < first + n:
+            closes, ahead_then = self.before(source, window + 1)
+            if closes > at:
+                end = min(first + n, closes)
+                yield at - first, end - at, window, ahead_then - ahead + at - opens
+                at, window, opens, ahead = end, window + 1, closes, ahead_then
+            else:  # over the windows without a token of a small source
+                window = self.window_of(source, at, window + 1)
+                opens, ahead = self.before(source, window)
+
+
+def pack_sequences(
+    docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = 4096,
+    proportions: dict[str | None, float] | None = None,
+) -> DataFrame:
     """Pack all rows of ``docs`` (``doc_id``, ``text``, ``source``) into sequences of at most ``length`` tokens.
 
     Returns the pieces: doc_id, start (the document's ids before the piece),
     length, ids_crc32, doc_tokens, sequence_id, offset, source and ids. Every id lies
     in one piece, and each sequence holds every queue's share to within one token,
-    which leaves less than one token of padding for each queue. A null text is an
+    which leaves less than one token of padding for each queue; sources that share a
+    queue have theirs to within a few tokens. Shares are the natural ones, or ``proportions``
+    by source, as long as each source lasts; sources not named there have what is left of 1
+    in their natural proportion, or come last if nothing is. A null text is an
     empty one and gives the end id alone; a null source is a source; repeated
     rows are packed as often as they occur; an empty table gives no pieces.
     """
+    named = proportions or {}
+    if any(p <= 0 for p in named.values()) or sum(named.values()) > 1 + 1e-9 or len(named) >= length:
+        raise ValueError("target proportions must be above 0, sum to 1 at most and be fewer than a sequence's tokens")
     tokens = written(tokenised(docs, tokenizer_path, end_id), "tokens")
     totals = tokens.groupBy("part", "source").agg(F.sum("n").alias("n"))
-    ranked = totals.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source")
-    largest = [r["source"] for r in ranked.limit(MAX_QUEUES - 1).collect()]
-    queue = F.lit(len(largest))
-    for i, source in enumerate(largest):
-        queue = F.when(F.col("source").eqNullSafe(F.lit(source)), i).otherwise(queue)
-    totals = totals.withColumn("queue", queue)
-    by_queue = {r["queue"]: r["n"] for r in totals.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    sizes = [by_queue[q] for q in sorted(by_queue)]
-    windows = max(1, -(-sum(sizes) // (length + 1 - len(sizes))))
-    # one row for each part and source, far fewer than documents
-    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
+    target = F.coalesce(F.lit(None).cast("double"), *(F.when(F.col("source").eqNullSafe(F.lit(s)), float(p)) for s, p in named.items()))
+    # one row for each source
+    order = Window.orderBy(F.col("target").isNull(), F.desc("n"), "source")
+    ranked = totals.groupBy("source").agg(F.sum("n").alias("n")).withColumn("target", target).select(
+        F.col("source").alias("ranked_source"), "n", "target", (F.row_number().over(order) - 1).alias("rank")
+    )
+    sizes = ranked.orderBy("rank").select("n", "target").toArrow()
+    targets = sizes["target"].drop_null().to_pylist()
+    own = min(len(sizes), max(MAX_QUEUES - 1, len(targets)))
+    shared = docs.sparkSession.sparkContext.broadcast((sizes["n"].to_numpy(), targets, own, length))
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = totals.select(
-        F.col("part").alias("of_part"), F.col("source").alias("of_source"), "queue",
+        F.col("part").alias("of_part"), F.col("source").alias("of_source"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"),
-    )
+    ).join(ranked.select("ranked_source", "rank"), F.col("of_source").eqNullSafe(F.col("ranked_source")))
     rows = tokens.join(
         firsts, (F.col("part") == F.col("of_part")) & F.col("source").eqNullSafe(F.col("of_source"))
-    ).select("doc_id", "source", "queue", "n", (F.col("part_start") + F.col("source_start")).alias("first"), "ids")
+    ).select("doc_id", "source", "rank", "n", (F.col("part_start") + F.col("source_start")).alias("first"), "ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixture = Mixture(*shared.value)
         for batch in batches:
             for some in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 out, columns = [], [c.to_pylist() for c in some.columns]
-                for doc_id, source, queue, n, first, ids in zip(*columns):
-                    for start, size, window, offset in place(first, n, queue, sizes, windows):
+                for doc_id, source, rank, n, first, ids in zip(*columns):
+                    for start, size, window, offset in mixture.place(rank, first, n):
                         crc = zlib.crc32(ids[4 * start : 4 * (start + size)])
                         out.append((doc_id, start, size, crc, n, window, offset, source))
                 if out:
