@@ -8,6 +8,8 @@ keeps, with the same columns; the last returns the pieces of the packed sequence
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,21 +45,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return found.where("predicted = 1").select("_row.*")
 
 
-def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``groups`` doesn't keep; rows with a null id stay."""
-    dropped = written(groups.where("not kept").select("doc_id"), "dropped")
-    suspected = may_be_among(dropped)(F.col("doc_id"))
-    return docs.where(~suspected).union(docs.where(suspected).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """The row with the smallest id of each group that ``find`` makes of ``docs`` and names in its column ``group``.
+
+    Ids may repeat, so each row is known by a number of its own, which is written with it to stay the same.
+    """
+    rows = written(docs.withColumn("_number", F.monotonically_increasing_id()), "rows")
+    found = find(rows.select(F.col("_number").alias("doc_id"), "text"))
+    found = written(found.select(F.col("doc_id").alias("_number"), F.col(group).alias("_group")), "groups")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_number"))
+    kept = found.join(rows.select("_number", "doc_id"), "_number").groupBy("_group").agg(smallest.alias("row"))
+    dropped = written(found.select("_number").join(kept.select("row._number"), "_number", "left_anti"), "dropped")
+    suspected = may_be_among(dropped)(F.col("_number"))
+    return rows.where(~suspected).select(*docs.columns).union(
+        rows.where(suspected).join(dropped, "_number", "left_anti").select(*docs.columns)
+    )
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with the same text, white space aside."""
-    return _without(docs, find_exact_copies(docs))
+    return _one_of_each(docs, find_exact_copies, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is linked by a similarity of 0.8 or more of five-word shingles."""
-    return _without(docs, find_near_copies(docs, words=5, percent=80))
+    return _one_of_each(docs, partial(find_near_copies, words=5, percent=80), "component_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -17,3 +19,10 @@ def test_stages_keep_the_columns_and_drop_copies(spark, odd):
     pieces = corpus_pipeline.pack(spark, docs, odd)
     assert pieces.select("doc_id").distinct().count() == before
     assert docs.where("text is null").count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_text_stays_though_ids_repeat(spark, stage):
+    rows = [(2, "stone"), (1, "stone"), (2, "river"), (3, "garden"), (3, "garden"), (None, "paper"), (None, "paper"), (None, "river")]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "stone"), (2, "river"), (3, "garden"), (None, "paper")]
