@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convspark.llm import (
-    byte_bpe, exact_copies, language, language_model, near_copies, near_vectors, packing, page_text, quality, sharding,
+    archives, byte_bpe, exact_copies, language, language_model, near_copies, near_vectors, packing, page_text, periodic_runs,
+    quality, sharding, token_alignment,
 )
 from convspark.llm.common import fold
+from convspark.session import work_path
 from convspark.sources.samples import read_table
 
 SHARDS = 8
@@ -80,3 +83,52 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.pack_sequences(
         read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir)
     ).drop("ids")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words of every document: their number, the longest one, and digests of all and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    # the longest, then the first, then that of the smallest period
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"]))), 0)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("top")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start"),
+        F.col("top.length"),
+        F.col("top.period"),
+        F.floor(F.col("top.length") * 1000 / F.col("top.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens by two tokenizers, grouped where both cut the text, and how usual the tokens' links are."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    aligned = token_alignment.align_tokens(
+        docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    )
+
+    def tokens(side: str) -> F.Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
+
+    as_text = F.array_join(
+        F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";"
+    )
+    n_groups = F.size("groups").cast("long")
+    described = aligned.select(
+        "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), n_groups.alias("n_groups"), "groups",
+        F.when(n_groups > 0, F.sha2(as_text, 256)).otherwise("").alias("groups_sha256"),
+    )
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return token_alignment.score_links(described).select(*columns)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all web pages into compressed archives, in ``path`` or a new folder, and list the records read back from there."""
+    target = path or work_path(spark, "archives", uuid.uuid4().hex)
+    archives.write_archives(read_table(spark, data_dir, "pages"), target)
+    return archives.read_archives(spark, target).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
