@@ -145,7 +145,8 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None) ->
     records = stored.withColumn("refers_to", F.lit(None).cast("long")).unionByName(
         revisits.withColumn("html", F.lit(None).cast("string"))
     )
-    sample = pages.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).withColumn("html", F.substring("html", 1, SAMPLE_CHARS))
+    chosen = [r["page_id"] for r in pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect()]
+    sample = pages.where(F.col("page_id").isin(chosen)).withColumn("html", F.substring("html", 1, SAMPLE_CHARS)).limit(SAMPLE_RECORDS)
     dictionary = build_dictionary(
         [warc_record(when, r["page_id"], r["url"], r["html"], r["digest"], r["size"], None) for r in sample.collect()]
     )

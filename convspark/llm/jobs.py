@@ -109,17 +109,10 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     aligned = token_alignment.align_tokens(
         docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir)
     )
-
-    def tokens(side: str) -> F.Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-
-    as_text = F.array_join(
-        F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";"
-    )
-    n_groups = F.size("groups").cast("long")
+    n_groups = F.size("links").cast("long")
     described = aligned.select(
-        "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), n_groups.alias("n_groups"), "groups",
-        F.when(n_groups > 0, F.sha2(as_text, 256)).otherwise("").alias("groups_sha256"),
+        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), "links",
+        F.when(n_groups > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     return token_alignment.score_links(described).select(*columns)

@@ -7,12 +7,13 @@ both orders, gives the unit of every run. The first phase of Baier's suffix sort
 yields these words directly. It groups suffixes by their longest Lyndon prefix: the
 greatest group is settled first, and lengthens the prefixes that end where its own
 suffixes begin. The units are then extended to both sides as far as the words repeat.
+Texts are first cut at words too rare to be in a run, so most prose costs little.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,20 +106,42 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return len(a)
 
 
+def _stretches(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Starts and words of the stretches that can hold runs, their words numbered from 0.
+
+    Every word of a run occurs in it as often as its unit, so no run holds a word that a stretch has less often.
+    """
+    waiting = [(0, words)]
+    while waiting:
+        start, part = waiting.pop()
+        if len(part) < LEAST_LENGTH:
+            continue
+        _, numbers, times = np.unique(part, return_inverse=True, return_counts=True)
+        rare = np.flatnonzero(times[numbers] < LEAST_REPEATS)
+        if len(rare):
+            edges = np.concatenate(([-1], rare, [len(part)]))
+            long = np.flatnonzero(np.diff(edges) > LEAST_LENGTH)
+            waiting += [(start + a + 1, part[a + 1 : b]) for a, b in zip(edges[long].tolist(), edges[long + 1].tolist())]
+        else:
+            yield start, numbers
+
+
 def find_runs(words: Sequence) -> list[tuple[int, int, int]]:
     """(start, length, period) of all runs of ``words``, by start, then period.
 
     A run is a longest stretch that repeats with its smallest period, at least four
     times, over at least six words.
     """
-    places: dict[object, list[int]] = {}
-    for i, word in enumerate(words):
-        places.setdefault(word, []).append(i)
-    n, alphabet = len(words), list(places.values())
-    letters = np.empty(n, dtype=np.int64)
-    for letter, at in enumerate(alphabet):
-        letters[at] = letter
-    found = set()
+    seen: dict[object, int] = {}
+    numbers = np.array([seen.setdefault(word, len(seen)) for word in words], dtype=np.int64)
+    found = [(at + start, length, period) for at, letters in _stretches(numbers) for start, length, period in _runs(letters)]
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def _runs(letters: np.ndarray) -> set[tuple[int, int, int]]:
+    n, found = len(letters), set()
+    ordered = np.argsort(letters, kind="stable")
+    alphabet = [places.tolist() for places in np.split(ordered, np.flatnonzero(np.diff(letters[ordered])) + 1)]
     for order in (alphabet, alphabet[::-1]):
         units = np.append(lyndon_lengths(order, n), 0)
         # where a run repeats often enough, its unit is found at all places but one
@@ -136,7 +159,7 @@ def find_runs(words: Sequence) -> list[tuple[int, int, int]]:
             known[period] = end
             if end - start >= max(LEAST_LENGTH, LEAST_REPEATS * period):
                 found.add((start, end - start, period))
-    return sorted(found, key=lambda run: (run[0], run[2]))
+    return found
 
 
 def collapse_runs(docs: DataFrame) -> DataFrame:

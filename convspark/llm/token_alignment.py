@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
 from functools import reduce
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from convspark.llm.common import with_text_columns, written
 
@@ -32,9 +32,6 @@ _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
 FREQUENT_LINKS = 1 << 20
 
-_GROUPS = pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]))
-
-
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself where it can be seen, else one from 256 on."""
     seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -43,7 +40,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Aligner(dict):
-    """For stretches of text, the ids of both tokenizers and how many of each form a group; None if their bytes differ."""
+    """For stretches of text, their groups in writing, their links and the number of tokens; None if the bytes of the tokens differ."""
 
     def __init__(self, byte_tokenizer: str, pieces: str):
         self.a = Tokenizer.from_file(byte_tokenizer)
@@ -62,83 +59,85 @@ class Aligner(dict):
         a = self.a.encode_batch(stretches, add_special_tokens=False)
         b = self.b.encode([s[1:] for s in stretches], return_type="offset_mapping", num_threads=1)
         for stretch, x, pieces in zip(stretches, a, b):
-            self[stretch] = self._align(stretch.encode(), x.ids, x.offsets, pieces["ids"], pieces["offsets"])
+            self[stretch] = self._align(stretch.encode(), x, pieces["ids"], pieces["offsets"])
 
-    def _align(self, raw: bytes, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple[bytes, ...] | None:
+    def _align(self, raw: bytes, encoding: Encoding, b: list[int], b_spans: list) -> tuple[str, bytes, int, int] | None:
+        a = encoding.ids
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
             return None
-        a_sizes, b_sizes = [len(a)], [len(b)]
-        if len(a) > 1 and len(b) > 1:
-            # all tokens inside one character end with it by the first tokenizer's spans, only the last one by the second's
-            a_cuts = {end - 1: i for i, (_, end) in enumerate(a_spans, 1)}
-            b_cuts = {end: i for i, (_, end) in zip(range(len(b), 0, -1), reversed(b_spans))}
-            cuts, i, j = [], 0, 0
-            for end, below in a_cuts.items():
-                if end in b_cuts:
-                    right = b_cuts[end]
-                    if below - i > 1 and right - j > 1:
-                        inner = dict(zip(accumulate(map(len, b_bytes[j:right])), range(j + 1, right + 1)))
-                        ends = zip(accumulate(map(len, a_bytes[i:below])), range(i + 1, below + 1))
-                        cuts += [(k, inner[at]) for at, k in ends if at in inner]
-                    else:
-                        cuts.append((below, right))
-                    i, j = below, right
-            a_sizes, b_sizes = ([y - x for x, y in pairwise((0, *side))] for side in zip(*cuts))
-        return tuple(array("i", v).tobytes() for v in (a, b, a_sizes, b_sizes))
-
-    def align(self, texts: list[str | None]) -> pa.Array:
-        """The groups of tokens of each text, with a space put before it."""
+        cuts = [(len(a), len(b))] if len(a) == 1 or len(b) == 1 else self._cuts(encoding.offsets, a_bytes, b_spans, b_bytes)
+        groups, links, i, j = [], array("i"), 0, 0
+        for below, right in cuts:
+            groups.append(f"{','.join(map(str, a[i:below]))}|{','.join(map(str, b[j:right]))}")
+            links.append(a[below - 1])
+            links.append(b[right - 1])
+            i, j = below, right
+        return ";".join(groups), links.tobytes(), len(a), len(b)
+
+    def _cuts(self, a_spans: list, a_bytes: list[bytes], b_spans: list, b_bytes: list[bytes]) -> list[tuple[int, int]]:
+        """How many tokens of each precede every common end."""
+        # all tokens inside one character end with it by the first tokenizer's spans, only the last one by the second's
+        a_cuts = {end - 1: i for i, (_, end) in enumerate(a_spans, 1)}
+        b_cuts = {end: i for i, (_, end) in zip(range(len(b_spans), 0, -1), reversed(b_spans))}
+        cuts, i, j = [], 0, 0
+        for end, below in a_cuts.items():
+            if end in b_cuts:
+                right = b_cuts[end]
+                if below - i > 1 and right - j > 1:
+                    inner = dict(zip(accumulate(map(len, b_bytes[j:right])), range(j + 1, right + 1)))
+                    ends = zip(accumulate(map(len, a_bytes[i:below])), range(i + 1, below + 1))
+                    cuts += [(k, inner[at]) for at, k in ends if at in inner]
+                else:
+                    cuts.append((below, right))
+                i, j = below, right
+        return cuts
+
+    def align(self, texts: list[str | None]) -> tuple[list[str], pa.Array, list[int], list[int]]:
+        """The groups, links and numbers of tokens of each text, with a space put before it."""
         cut = [_STRETCH.findall(" " + text) if text else [] for text in texts]
-        new = {s for stretches in cut for s in stretches if s not in self}
+        new = {s for s in chain.from_iterable(cut) if s not in self}
         self.learn(list(new))
-        found = [[self[s] for s in stretches] for stretches in cut]
+        found = [list(map(self.__getitem__, stretches)) for stretches in cut]
         found = [[] if None in parts else parts for parts in found]
         if len(self) > _REMEMBERED:
             self.clear()
         for s in new:
             if len(s) > _LONGEST_REMEMBERED:
                 self.pop(s, None)
-        a, b, a_sizes, b_sizes = (
-            np.frombuffer(b"".join([part[k] for part in chain.from_iterable(found)]), dtype=np.int32) for k in range(4)
-        )
-        per_text = [sum(len(part[2]) for part in parts) // 4 for parts in found]
-
-        def lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-            return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
-
-        groups = pa.StructArray.from_arrays([lists(a, a_sizes), lists(b, b_sizes)], ["a", "b"])
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(per_text)).astype(np.int32), groups)
+        groups, links, a, b = ([list(map(itemgetter(k), parts)) for parts in found] for k in range(4))
+        links = [b"".join(parts) for parts in links]
+        ids = np.frombuffer(b"".join(links), dtype=np.int32)
+        pairs = pa.StructArray.from_arrays([pa.array(ids[::2]), pa.array(ids[1::2])], ["a", "b"])
+        ends = np.cumsum([0, *(len(parts) // 8 for parts in links)]).astype(np.int32)
+        return [";".join(parts) for parts in groups], pa.ListArray.from_arrays(ends, pairs), list(map(sum, a)), list(map(sum, b))
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, pieces: str) -> DataFrame:
     """``docs`` with the tokens that two tokenizers make of each whole ``text``, grouped where both cut it.
 
-    ``byte_tokenizer`` is the file of a byte-level BPE, ``pieces`` that of a piece model with byte fallback. Adds ``groups``, an array of
-    the ids ``a`` and ``b`` between one common end and the next; special tokens in a text are plain text. A
-    null or empty text has no groups, nor has one that the ids of a tokenizer don't give back byte by byte. Another
-    column named groups is replaced; repeated rows stay, and an empty table gives no rows.
-    """
-    kind = "groups array<struct<a: array<int>, b: array<int>>>"
-    return with_text_columns(docs, kind, lambda: _returned(Aligner(byte_tokenizer, pieces)))
+    ``byte_tokenizer`` is the file of a byte-level BPE, ``pieces`` that of a piece model with byte fallback. Adds
 
+    * ``groups``: for each stretch from one common end to the next, the ids by both, written as ``a1,a2|b1;a3|b2,b3``;
+    * ``links``: the ids ``a`` and ``b`` that end each group together;
+    * ``n_a`` and ``n_b``: the numbers of tokens.
 
-def _returned(aligner: Aligner) -> Callable[[list], tuple[pa.Array]]:
-    return lambda texts: (aligner.align(texts),)
+    Special tokens in a text are plain text. A null or empty text has no tokens, nor has one that the ids of a tokenizer
+    don't give back byte by byte. Other columns of these names are replaced; repeated rows stay, and an empty table gives no rows.
+    """
+    added = "groups string, links array<struct<a: int, b: int>>, n_a bigint, n_b bigint"
+    return with_text_columns(docs, added, lambda: Aligner(byte_tokenizer, pieces).align)
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
-    """How usual each row's links are in the whole table, a link being the two ids that end a group together.
+    """How usual each row's ``links`` are in the whole table, as ``align_tokens`` gives them.
 
-    ``aligned`` holds ``groups``. Adds ``n_links``, ``n_best`` (links that no other link of the same id ``b`` outnumbers in the table) and
-    ``count_sum`` (how often each link occurs in the table, summed over the row's links), all 0 without groups. Columns
-    of these names are replaced.
+    Adds ``n_best`` (links that no other link of the same id ``b`` outnumbers in the table) and ``count_sum`` (how often each
+    link occurs in the table, summed over the row's links), both 0 without links. Columns of these names are replaced.
     """
-    added = ["n_links", "n_best", "count_sum"]
-    last = F.transform("groups", lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b")))
-    rows = aligned.drop(*added).withColumns({"_row": F.monotonically_increasing_id(), "_links": last})
-    rows = written(rows.drop("groups"), "links")
-    links = rows.select("_row", F.explode("_links").alias("link")).select("_row", "link.a", "link.b")
+    added = ["n_best", "count_sum"]
+    rows = written(aligned.drop(*added).withColumn("_row", F.monotonically_increasing_id()), "links")
+    links = rows.select("_row", F.explode("links").alias("link")).select("_row", "link.a", "link.b")
     # per id b there are at most as many rows as ids a
     counts = links.groupBy("a", "b").agg(F.count("*").alias("n"))
     best = F.col("n") == F.max("n").over(Window.partitionBy("b"))
@@ -152,8 +151,4 @@ def score_links(aligned: DataFrame) -> DataFrame:
         parts.append(others.join(rare, ["a", "b"]))
     parts.append(links.join(F.broadcast(frequent), ["a", "b"]))
     total = reduce(DataFrame.unionByName, parts).groupBy("_row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    return rows.join(total, "_row", "left").select(
-        *(c for c in rows.columns if c not in ("_row", "_links")),
-        F.size("_links").cast("long").alias("n_links"),
-        *(F.coalesce(c, F.lit(0)).alias(c) for c in added[1:]),
-    )
+    return rows.drop("links").join(total, "_row", "left").drop("_row").fillna(0, added)

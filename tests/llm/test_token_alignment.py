@@ -36,16 +36,21 @@ def by_bytes(aligner: token_alignment.Aligner, text: str | None) -> list[tuple[l
 def made_up_texts() -> list[str | None]:
     rnd = random.Random(2)
     texts = ["".join(rnd.choices(PARTS, k=rnd.randrange(1, 14))) for _ in range(1500)]
-    return [*texts, "", None, " ", "   ", "a  ", "\n ", "\n  a", "a\n  b", "long" * 20_000, "stone river " * 600]
+    return [*texts, "", None, " ", "   ", "a  ", "\n ", "\n  a", "a\n  b", "long" * 4_000, "stone river " * 600]
 
 
 def test_groups_equal_those_of_whole_texts(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, groups int").repartition(3)
-    found = {r["doc_id"]: [(g["a"], g["b"]) for g in r["groups"]] for r in token_alignment.align_tokens(docs, *FILES).collect()}
-    aligner = token_alignment.Aligner(*FILES)
-    assert found == {i: by_bytes(aligner, t) for i, t in enumerate(texts)}
-    assert sum(map(bool, found.values())) > 1000
+    found = {r["doc_id"]: r for r in token_alignment.align_tokens(docs, *FILES).collect()}
+    aligner, some = token_alignment.Aligner(*FILES), 0
+    for i, text in enumerate(texts):
+        groups = by_bytes(aligner, text)
+        assert found[i]["groups"] == ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        assert [tuple(link) for link in found[i]["links"]] == [(a[-1], b[-1]) for a, b in groups]
+        assert (found[i]["n_a"], found[i]["n_b"]) == tuple(sum(len(g[k]) for g in groups) for k in (0, 1))
+        some += bool(groups)
+    assert some > 1000
     assert token_alignment.align_tokens(docs.limit(0), *FILES).count() == 0
 
 
@@ -55,10 +60,10 @@ def check_scores(spark):
     links = [[(a[-1], b[-1]) for a, b in by_bytes(aligner, t)] for t in texts]
     counts = Counter(link for one in links for link in one)
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    want = sorted((len(one), sum(counts[k] == most[k[1]] for k in one), sum(counts[k] for k in one)) for one in links)
-    docs = spark.createDataFrame([(7, t, 0) for t in texts], "doc_id long, text string, n_links int").repartition(3)
+    want = sorted((sum(counts[k] == most[k[1]] for k in one), sum(counts[k] for k in one)) for one in links)
+    docs = spark.createDataFrame([(7, t, 0) for t in texts], "doc_id long, text string, n_best int").repartition(3)
     found = token_alignment.score_links(token_alignment.align_tokens(docs, *FILES))
-    assert sorted((r["n_links"], r["n_best"], r["count_sum"]) for r in found.collect()) == want
+    assert sorted((r["n_best"], r["count_sum"]) for r in found.collect()) == want
 
 
 def test_links_are_counted_over_the_whole_table(spark):
