@@ -3,8 +3,8 @@
 A byte-level and a piece tokenizer report the span of each token in characters. Where
 spans of both end at the same character lies a coarse cut. Between two cuts, the bytes of the tokens
 tell where both end inside a character, or in pieces that stand for single bytes.
-Neither tokenizer joins a space to what precedes it, so texts are cut there first, and
-each distinct stretch is encoded only once in a while.
+Neither tokenizer joins a space to what precedes it, nor a letter to punctuation or a line end
+after it. So texts are cut there first, and each distinct stretch is encoded only once in a while.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Encoding, Tokenizer
 
 from convspark.llm.common import with_text_columns, written
 
-# from a space to the next one that follows no white space; spaces at the end of a text belong to its last stretch
-_STRETCH = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*(?: +\Z)?| +")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+# words, punctuation and line ends where both tokenizers cut, else all up to a space that follows no white space
+_STRETCH = re.compile(
+    rf" ?{_LETTERS}(?=[ ,.;:!?\n]|\Z)|[,.;:!?]+(?=[ \n]|\Z)|(?<=\S)\n(?={_LETTERS})| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
+)
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
@@ -45,7 +49,11 @@ class Aligner(dict):
     def __init__(self, byte_tokenizer: str, pieces: str):
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
+        model = ModelProto()
+        with open(pieces, "rb") as file:
+            model.ParseFromString(file.read())
+        model.normalizer_spec.add_dummy_prefix = False  # texts come with the space before them
+        self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
         letters = _byte_letters()
         self.a_bytes = {i: bytes(letters.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
         self.b_bytes = [
@@ -55,9 +63,9 @@ class Aligner(dict):
         ]
 
     def learn(self, stretches: list[str]) -> None:
-        """Encode and align stretches, each of which begins with a space; the piece tokenizer adds that space itself."""
+        """Encode and align stretches."""
         a = self.a.encode_batch(stretches, add_special_tokens=False)
-        b = self.b.encode([s[1:] for s in stretches], return_type="offset_mapping", num_threads=1)
+        b = self.b.encode(stretches, return_type="offset_mapping", num_threads=1)
         for stretch, x, pieces in zip(stretches, a, b):
             self[stretch] = self._align(stretch.encode(), x, pieces["ids"], pieces["offsets"])
 
@@ -78,7 +86,7 @@ class Aligner(dict):
     def _cuts(self, a_spans: list, a_bytes: list[bytes], b_spans: list, b_bytes: list[bytes]) -> list[tuple[int, int]]:
         """How many tokens of each precede every common end."""
         # all tokens inside one character end with it by the first tokenizer's spans, only the last one by the second's
-        a_cuts = {end - 1: i for i, (_, end) in enumerate(a_spans, 1)}
+        a_cuts = {end: i for i, (_, end) in enumerate(a_spans, 1)}
         b_cuts = {end: i for i, (_, end) in zip(range(len(b_spans), 0, -1), reversed(b_spans))}
         cuts, i, j = [], 0, 0
         for end, below in a_cuts.items():

@@ -7,13 +7,16 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+from sentencepiece import SentencePieceProcessor
+
 from convspark.llm import token_alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
+PIECES = SentencePieceProcessor(model_file=FILES[1])
 PARTS = [
     "a", "the", " ", "  ", "   ", "\n", "\t", "é", "漢", "字", "😀", "'s", "ing", "22", "--", "\x00", "\x1c", "\x85", "\xa0", "　", "▁",
-    "<s>", "<|endoftext|>", "<0x41>", "ﬁ", "안녕", ".", "Wor", "ld", "\r\n", "½",
+    "<s>", "<|endoftext|>", "<0x41>", "ﬁ", "안녕", ".", "Wor", "ld", "\r\n", "½", "².", ", ", ".", "\n", "word", "’s", "é.", "ß", "…",
 ]
 
 
@@ -21,7 +24,7 @@ def by_bytes(aligner: token_alignment.Aligner, text: str | None) -> list[tuple[l
     """The groups between byte offsets where tokens of the whole text end by both tokenizers."""
     if not text:
         return []
-    a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+    a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, PIECES.encode(text)
     raw = [[aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]]
     if any(b"".join(tokens) != (" " + text).encode() for tokens in raw):
         return []
