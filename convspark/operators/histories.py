@@ -9,11 +9,12 @@ running totals so a user holding a tenth of all rows is split across tasks.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from convspark.manifest import DEFAULT_MAX_LENS
 from convspark.operators.ordered import running_totals
 from convspark.sources.samples import ROW_POS
 
@@ -97,6 +98,28 @@ def build_histories(
     )
 
 
+OTHER_MAX_LEN = 256
+
+
+def latest_actions(actions: DataFrame, max_lens: Mapping[str, int] | None = None) -> DataFrame:
+    """Each (user, domain)'s latest actions by (event_ts, action_id), as many as the domain's maximum length.
+
+    Actions delivered more than once count once; those without a time are ignored. Domains without a
+    maximum in ``max_lens`` keep 256. Spark ranks within each task before it shuffles, so a
+    user with many actions sends no more than a history from each.
+    """
+    max_lens = DEFAULT_MAX_LENS if max_lens is None else max_lens
+    columns = ["user_id", "domain", "event_ts", "action_id", "item_id", "side_id"]
+    newest = Window.partitionBy("user_id", "domain").orderBy(F.desc("event_ts"), F.desc("action_id"))
+    longest = F.lit(OTHER_MAX_LEN)
+    for domain, length in max_lens.items():
+        longest = F.when(F.col("domain") == domain, length).otherwise(longest)
+    once = actions.where("event_ts is not null").select(*columns).dropDuplicates(["user_id", "domain", "event_ts", "action_id"])
+    ranked = once.withColumn("_rank", F.row_number().over(newest))
+    ranked = ranked.where(F.col("_rank") <= max([OTHER_MAX_LEN, *max_lens.values()]))
+    return ranked.where(F.col("_rank") <= longest).select(*columns)
+
+
 def drop_future_events(rows: DataFrame, time_column: str, side_columns: Sequence[str]) -> DataFrame:
     """Remove positions whose time is at or after the row's timestamp from a domain's parallel lists.
 

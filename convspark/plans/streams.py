@@ -1,6 +1,6 @@
 """Streaming jobs: featurize scoring requests as they arrive, score them with the
-saved model into running per-user means, and count labelled samples into
-per-user daily label rates. Each run below uses its own
+saved model into running per-user means, count labelled samples into
+per-user daily label rates, and keep every user's latest actions. Each run below uses its own
 sink and checkpoint folder unless given; rerunning with the same folders
 resumes the stream from its checkpoint."""
 
@@ -15,7 +15,7 @@ from convspark.plans import common
 from convspark.plans.model import ensure_model
 from convspark.session import work_path
 from convspark.sources.samples import table_path
-from convspark.streaming import rates, requests
+from convspark.streaming import histories, rates, requests
 
 # Truncation policy fixed before the request stream starts: newest-first
 # domains keep the head, oldest-first (and mixed) domains keep the tail.
@@ -68,6 +68,24 @@ FROM impressions GROUP BY 1, 2
 """
 
 
+def stream_user_histories(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every user's latest actions per domain, newest first, kept up to date from the action log as it arrives."""
+    root = _run_dir(spark, "user_histories", run_dir)
+    stream = requests.request_stream(spark, table_path(data_dir, common.ACTIONS))
+    sink = os.path.join(root, "sink")
+    histories.histories_stream(stream, sink, os.path.join(root, "checkpoint"))
+    return histories.current_histories(spark, sink)
+
+
+STREAM_USER_HISTORIES_SQL = """
+WITH a AS (SELECT DISTINCT user_id, domain, event_ts, action_id, item_id, coalesce(side_id, 0) AS side_id
+           FROM user_actions WHERE event_ts IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, domain ORDER BY event_ts DESC, action_id DESC) AS k FROM a)
+SELECT user_id, domain, list(item_id ORDER BY k) AS items, list(side_id ORDER BY k) AS sides, list(event_ts ORDER BY k) AS times
+FROM r WHERE k <= CASE WHEN domain IN ('seq_c', 'seq_d') THEN 512 ELSE 256 END GROUP BY user_id, domain
+"""
+
+
 # the final sink contents: the lengths are the longest side list of each domain, capped at its length
 STREAM_FEATURIZE_REQUESTS_SQL = """
 SELECT user_id, "timestamp", 0::INTEGER AS label,

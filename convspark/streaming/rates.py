@@ -3,8 +3,7 @@
 Samples arrive as a file stream. Each is placed in a tumbling window of its
 ``timestamp`` (one day by default). Every micro-batch counts its own samples,
 clicks (label type 1 or 2) and conversions (label type 2) per (user, window)
-and writes them under ``batch_id=N``, overwritten when a batch is replayed
-after a failure. The current table is the sum over all batches.
+and writes them as a part of the table, which is the sum over all parts.
 
 Counts add up, so the stream keeps no state: a sample is counted however late
 it arrives, and the result doesn't depend on how files fall into batches.
@@ -14,11 +13,14 @@ one row per window and batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convspark.streaming.parts import MERGE_EVERY, read_parts, run_in_parts
+
+COUNTS = ("n_samples", "n_clicks", "n_convs")
+
+
 def windowed_label_counts(samples: DataFrame, window: str = "1 day") -> DataFrame:
     """Counts of samples, clicks and conversions per (user, window)."""
     lt = F.col("label_type")
@@ -33,31 +35,22 @@ def windowed_label_counts(samples: DataFrame, window: str = "1 day") -> DataFram
     )
 
 
-def rates_stream(stream: DataFrame, sink: str, checkpoint: str, window: str = "1 day") -> None:
-    """Count the available input in micro-batches, each written to a folder of its own."""
+def _added(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "window_start").agg(*(F.sum(c).alias(c) for c in COUNTS))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = windowed_label_counts(batch, window)
-        counts.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
-    query = (
-        stream.select("user_id", "timestamp", "label_type")
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def rates_stream(stream: DataFrame, sink: str, checkpoint: str, window: str = "1 day", every: int = MERGE_EVERY) -> None:
+    """Count the available input in micro-batches."""
+    samples = stream.select("user_id", "timestamp", "label_type")
+    run_in_parts(samples, lambda batch: windowed_label_counts(batch, window), _added, sink, checkpoint, every)
 
 
 def current_window_rates(spark: SparkSession, sink: str) -> DataFrame:
     """The counts per (user, window) over all batches, with click and conversion rates."""
-    counts = ("n_samples", "n_clicks", "n_convs")
-    total = spark.read.parquet(sink).groupBy("user_id", "window_start").agg(*(F.sum(c).alias(c) for c in counts))
-    return total.select(
+    return read_parts(spark, sink, _added).select(
         "user_id",
         "window_start",
-        *counts,
+        *COUNTS,
         (F.col("n_clicks") / F.col("n_samples")).alias("click_rate"),
         (F.col("n_convs") / F.col("n_samples")).alias("conv_rate"),
     )

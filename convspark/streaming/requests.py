@@ -8,11 +8,9 @@ and nothing committed is lost.
 * ``featurize_stream`` is stateless: each micro-batch is featurized with a
   manifest and truncation policy fixed before the stream starts, and appended
   to a Parquet file sink, whose commit log makes the output exactly-once.
-* ``score_stream`` scores each row with a saved model and keeps a running
-  (sum of probabilities, row count) per user in the state store. Each batch's
-  updated users are written under ``batch_id=N`` (overwritten when a batch is
-  replayed after a failure), and the current per-user score is the row of the
-  latest batch for each user.
+* ``score_stream`` scores each row with a saved model. Each micro-batch writes its
+  users' sums of probabilities and row counts as a part of the table, and a user's
+  mean follows from the sums over all parts.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ from convspark.manifest import DEFAULT_MAX_LENS, Manifest
 from convspark.operators import features as feat
 from convspark.operators import model as mdl
 from convspark.sources.samples import read_parquet
+from convspark.streaming.parts import MERGE_EVERY, read_parts, run_in_parts
 
 
 # input of a micro-batch: many small files go together, so that a backlog takes few batches
@@ -85,40 +84,27 @@ def featurize_stream(stream: DataFrame, manifest: Manifest, policies: Mapping[st
     query.awaitTermination()
 
 
-def score_stream(stream: DataFrame, model_dir: str, sink: str, checkpoint: str) -> None:
+def score_stream(stream: DataFrame, model_dir: str, sink: str, checkpoint: str, every: int = MERGE_EVERY) -> None:
     """Score arriving requests with a saved model and keep a running mean probability per user."""
     spark = stream.sparkSession
     model, manifest, settings = mdl.load(spark, model_dir)
     featurized = mdl.featurize_for(stream, manifest, settings, training=False, keep=["user_id"])
     scored = mdl.score(model, featurized, manifest, settings, keep=["user_id"])
-    running = scored.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(
-        F.sum(sigmoid(F.col("logit"))).alias("prob_sum"), F.count(F.lit(1)).alias("n_rows")
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(
+            F.sum(sigmoid(F.col("logit"))).alias("prob_sum"), F.count(F.lit(1)).alias("n_rows")
+        )
 
-    query = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_in_parts(scored, sums, _added, sink, checkpoint, every)
 
 
-def current_user_scores(spark: SparkSession, sink: str) -> DataFrame:
-    """The running per-user scores: each user's state from its latest batch, as a clamped mean.
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("user_id").agg(F.sum("prob_sum").alias("prob_sum"), F.sum("n_rows").alias("n_rows"))
 
-    ``max_by`` is combined map-side, so a user touched by every batch is
-    still one small aggregate, not a gathered group.
-    """
-    states = spark.read.parquet(sink)
-    latest = states.groupBy("user_id").agg(
-        F.max_by(F.struct("prob_sum", "n_rows"), F.col("batch_id")).alias("s")
-    )
-    return latest.select(
-        "user_id", clamp_probability(F.col("s.prob_sum") / F.col("s.n_rows")).alias("score"),
-        F.col("s.n_rows").cast("long").alias("n_rows"),
+
+def current_user_scores(spark: SparkSession, sink: str) -> DataFrame:
+    """Each user's mean probability over all batches, clamped, with the row count."""
+    return read_parts(spark, sink, _added).select(
+        "user_id", clamp_probability(F.col("prob_sum") / F.col("n_rows")).alias("score"), "n_rows"
     )

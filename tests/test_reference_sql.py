@@ -68,6 +68,7 @@ CASES = [
     (embeddings.target_attention_pool, embeddings.TARGET_ATTENTION_POOL_SQL, False),
     (embeddings.embedding_drift_check, embeddings.EMBEDDING_DRIFT_CHECK_SQL, False),
     (streams.stream_entity_rates, streams.STREAM_ENTITY_RATES_SQL, False),
+    (streams.stream_user_histories, streams.STREAM_USER_HISTORIES_SQL, False),
     (streams.stream_featurize_requests, streams.STREAM_FEATURIZE_REQUESTS_SQL, False),
     (evaluation.filter_finite_scores, evaluation.FILTER_FINITE_SCORES_SQL, False),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, False),
