@@ -10,10 +10,10 @@ the driver and turns into column expressions; it never holds data rows.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 FAMILY_PREFIX = {
     "user_int": "user_int_feats",
@@ -21,6 +21,9 @@ FAMILY_PREFIX = {
     "user_dense": "user_dense_feats",
 }
 
+# sections of the compact layout
+SECTIONS = ("user_int", "item_int", "user_dense", "seq")
+
 # Maximum kept history length per domain used by the model input.
 DEFAULT_MAX_LENS = {"seq_a": 256, "seq_b": 256, "seq_c": 512, "seq_d": 512}
 
@@ -114,16 +117,20 @@ class Manifest:
         """Read ``to_json`` output, or the compact layout of dataset folders.
 
         The compact layout lists ``user_int`` and ``item_int`` as [fid, vocab, dim], ``user_dense`` as [fid, dim], and
-        under ``seq`` each domain's ``prefix``, ``ts_fid`` (null without a time list) and ``features`` as [fid, vocab].
+        under ``seq`` each domain's ``prefix``, ``ts_fid`` (null without a time list) and ``features`` as [fid, vocab]. All
+        four sections must be there.
         """
         raw = json.loads(text)
         if "features" in raw:
             return cls(Feature(**f) for f in raw["features"])
-        ints = [Feature(family, *entry) for family in ("user_int", "item_int") for entry in raw.get(family, [])]
-        dense = [Feature("user_dense", fid, None, dim) for fid, dim in raw.get("user_dense", [])]
+        missing = [section for section in SECTIONS if section not in raw]
+        if missing:
+            raise ValueError(f"the manifest lacks the sections {', '.join(missing)}")
+        ints = [Feature(family, *entry) for family in ("user_int", "item_int") for entry in raw[family]]
+        dense = [Feature("user_dense", fid, None, dim) for fid, dim in raw["user_dense"]]
         lists = [
             Feature("seq", fid, vocab, None, domain, d["prefix"], is_time=fid == d["ts_fid"])
-            for domain, d in raw.get("seq", {}).items()
+            for domain, d in raw["seq"].items()
             for fid, vocab in d["features"]
         ]
         return cls(ints + dense + lists)
@@ -131,6 +138,32 @@ class Manifest:
     def to_json(self) -> str:
         return json.dumps({"features": [asdict(f) for f in self.features]}, sort_keys=True)
 
+    def to_schema_json(self) -> str:
+        """The compact layout of dataset folders, which has no feature groups; fails if it can't hold the manifest otherwise."""
+        out: dict = {family: [[f.fid, f.vocab, f.dim] for f in self.family(family)] for family in ("user_int", "item_int")}
+        out["user_dense"] = [[f.fid, f.dim] for f in self.family("user_dense")]
+        out["seq"] = {}
+        for f in self.family("seq"):
+            domain = out["seq"].setdefault(f.domain, {"prefix": f.prefix, "ts_fid": None, "features": []})
+            domain["features"].append([f.fid, f.vocab])
+            if f.is_time:
+                domain["ts_fid"] = f.fid
+        text = json.dumps(out, sort_keys=True)
+        if set(Manifest.from_json(text).features) != {replace(f, ns_group=None) for f in self.features}:
+            raise ValueError("the compact layout can't hold this manifest: two time lists or prefixes in a domain, or fields out of place")
+        return text
+
+    def to_dataframe(self, spark: SparkSession) -> DataFrame:
+        """One row per feature, as in a manifest table."""
+        kind = "family string, fid int, vocab bigint, dim int, domain string, prefix string, is_time boolean, ns_group string"
+        return spark.createDataFrame([astuple(f) for f in self.features], kind)
+
+    def with_dense(self, dims: Iterable[int]) -> tuple["Manifest", list[str]]:
+        """The manifest with further user dense features of these widths, under the next free feature ids, and their columns."""
+        start = max([f.fid for f in self.family("user_dense")], default=0) + 1
+        new = [Feature("user_dense", start + i, None, dim) for i, dim in enumerate(dims)]
+        return Manifest([*self.features, *new]), [f.column for f in new]
+
     # queries ----------------------------------------------------------
     def family(self, family: str) -> list[Feature]:
         """Features of one family in ascending fid."""

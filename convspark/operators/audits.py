@@ -5,7 +5,7 @@ is left to the caller.
 
 from __future__ import annotations
 
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from convspark.functions import sequences
 from convspark.manifest import DEFAULT_MAX_LENS, Manifest
 from convspark.operators.splits import BlockSplit
+from convspark.session import checkpointed
 
 
 class AuditError(ValueError):
@@ -179,6 +180,46 @@ def oob_drift_check(
     )
 
 
+def id_shift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the ids in each column of ``score`` differ from those in ``train``, over whole lists and without clipping.
+
+    Returns per column the numbers of ids above 0 (``n_train``, ``n_score``), ``unseen_rate``, the share of scoring ids that never occur
+    in the column's training rows, and ``shift``, half the summed differences of the ids' shares: 0 for equal
+    distributions, 1 for disjoint ones. A share of nothing is null. Ids are counted per column first, so a frequent one is a single row.
+    """
+
+    def ids_of(rows: DataFrame, column: str) -> Column:
+        ids = F.col(column) if isinstance(rows.schema[column].dataType, ArrayType) else F.array(column)
+        return F.transform(F.filter(ids, lambda v: v > 0), lambda v: F.struct(F.lit(column).alias("column"), v.cast("long").alias("id")))
+
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        ids = [ids_of(rows, c) for c in columns]
+        none = F.array().cast("array<struct<column: string, id: bigint>>")
+        each = rows.select(F.explode(F.concat(*(F.coalesce(i, none) for i in ids))).alias("e")).select("e.*")
+        other = F.lit(0).cast("long")
+        n = F.count("*")
+        n_train, n_score = (n, other) if side == "train" else (other, n)
+        return each.groupBy("column", "id").agg(n_train.alias("n_train"), n_score.alias("n_score"))
+
+    per_id = counted(train, "train").unionByName(counted(score, "score")).groupBy("column", "id").agg(
+        F.sum("n_train").alias("train"), F.sum("n_score").alias("score")
+    )
+    per_id = checkpointed(per_id)
+    totals = per_id.groupBy("column").agg(
+        F.sum("train").alias("n_train"), F.sum("score").alias("n_score"),
+        F.sum(F.when(F.col("train") == 0, F.col("score"))).alias("unseen"),
+    )
+    # one row per column
+    apart = F.abs(F.col("train") / F.greatest("n_train", F.lit(1)) - F.col("score") / F.greatest("n_score", F.lit(1)))
+    shift = per_id.join(F.broadcast(totals), "column").groupBy("column").agg((F.sum(apart) / 2).alias("shift"))
+    listed = train.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return listed.join(totals, "column", "left").join(shift, "column", "left").fillna(0, ["n_train", "n_score", "unseen"]).select(
+        "column", "n_train", "n_score",
+        F.when(F.col("n_score") > 0, F.col("unseen") / F.col("n_score")).alias("unseen_rate"),
+        F.when((F.col("n_train") > 0) & (F.col("n_score") > 0), F.col("shift")).alias("shift"),
+    )
+
+
 def time_split_check(split: BlockSplit) -> DataFrame:
     """Whether the newest train row is no newer than the oldest validation row."""
     b = split.blocks

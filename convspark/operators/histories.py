@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convspark.manifest import DEFAULT_MAX_LENS
@@ -167,6 +167,49 @@ def entity_rate_features(rows: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
+def known_rates(asks: DataFrame, samples: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
+    """What earlier ``samples`` of the same user, and of the same item, told at the time of each row of ``asks``.
+
+    A sample counts for later timestamps, and its label only once ``label_time`` has passed too; a label
+    without a time is never known. Adds to ``asks``, per key, ``{name}_n`` (earlier samples) and the shares of them known as
+    clicks (label type 1 or 2) and conversions (2): ``{name}_click_rate`` and ``{name}_conv_rate``, null without earlier samples.
+    ``name`` is the key without its ending; a null key has none.
+
+    Samples, labels and questions are summed per (key, second) and counted by running totals over each key's
+    seconds, so a key with many rows is spread over tasks and no question meets its samples.
+    """
+    zero, label = F.lit(0).cast("long"), F.col("label_type")
+
+    def told(at: Column, n: Column, clicks: Column, convs: Column) -> Column:
+        return F.struct(at.cast("long").alias("_t"), n.cast("long").alias("_n"), clicks.cast("long").alias("_clicks"), convs.cast("long").alias("_convs"))
+
+    def per_key(rows: DataFrame, *events: Column) -> DataFrame:
+        ids = F.array(*(F.struct(F.lit(k).alias("_key"), F.col(k).cast("long").alias("_id")) for k in keys))
+        tagged = rows.select(F.explode(ids).alias("_k"), F.array(*events).alias("_e")).select("_k.*", F.explode("_e").alias("_e"))
+        return tagged.select("_key", "_id", "_e.*").where("_id is not null and _t is not null")
+
+    known_at = F.when(F.col("label_time").isNotNull(), F.greatest("timestamp", "label_time"))
+    evidence = per_key(
+        samples,
+        told(F.col("timestamp"), F.lit(1), zero, zero),
+        told(known_at, zero, label.isin(1, 2).cast("int"), (label == 2).cast("int")),
+    )
+    seconds = evidence.unionByName(per_key(asks, told(F.col("timestamp"), zero, zero, zero)))
+    totals = ["_n", "_clicks", "_convs"]
+    seconds = seconds.groupBy("_key", "_id", "_t").agg(*(F.coalesce(F.sum(c), zero).alias(c) for c in totals))
+    before = running_totals(seconds, ["_key", "_id"], ["_t"], sum_cols=totals)
+    out = asks
+    for key in keys:
+        name, n = key.removesuffix("_id"), F.col("_n_before")
+        found = before.where(F.col("_key") == key).select(
+            F.col("_id").alias(key), F.col("_t").alias("timestamp"), n.alias(f"{name}_n"),
+            F.when(n > 0, F.col("_clicks_before") / n).alias(f"{name}_click_rate"),
+            F.when(n > 0, F.col("_convs_before") / n).alias(f"{name}_conv_rate"),
+        )
+        out = out.join(found, [key, "timestamp"], "left").fillna(0, [f"{name}_n"])
+    return out
+
+
 DAY = 86400
 
 

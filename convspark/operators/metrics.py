@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convspark.functions.scores import (
@@ -52,6 +52,11 @@ def roc_auc(preds: DataFrame, group_cols: Sequence[str] = RUN_STEP, score_col: s
     per_score = preds.groupBy(*[F.col(c) for c in group_cols], score).agg(
         F.count_if(y == 1).cast("long").alias("_pos"), F.count_if(y == 0).cast("long").alias("_neg")
     )
+    return _auc_of_counts(per_score, group_cols)
+
+
+def _auc_of_counts(per_score: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The AUC per group from its positives ``_pos`` and negatives ``_neg`` at each distinct ``_score``."""
     ranked = running_totals(per_score, group_cols, ["_score"], sum_cols=["_neg"])
     pairs = F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg").cast("double") / 2.0)
     agg = ranked.groupBy(*group_cols).agg(
@@ -206,6 +211,37 @@ def user_scores_by(preds: DataFrame, group_cols: Sequence[str] = RUN_STEP, user_
     )
 
 
+def score_aggregations(preds: DataFrame, group: str = "run_id", margin: float = 0.002) -> DataFrame:
+    """Per group, the AUC of its rows if each takes its user's mean, highest or latest ``prob``, and which of these to use.
+
+    ``preds`` also has ``user_id``, ``timestamp``, ``row_pos`` and ``label``. Scores and differences of AUCs count to nine decimals. The
+    mean is ``chosen`` unless another is better by ``margin``; then the better one is, the highest on a tie. A user's rows have one score, so
+    they are only counted, never given their score back one by one.
+    """
+    y = F.col("label")
+    users = preds.groupBy(group, "user_id").agg(
+        F.avg("prob").alias("mean"), F.max("prob").alias("max"), F.max_by("prob", F.struct("timestamp", "row_pos")).alias("last"),
+        F.count("*").alias("n"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"),
+    )
+    kinds = ("mean", "max", "last")
+    scores = F.explode(F.array(*(F.struct(F.lit(k).alias("_kind"), (F.round(k, 9) + F.lit(0.0)).alias("_score")) for k in kinds)))
+    per_score = users.select(group, scores.alias("s"), "pos", "neg").groupBy(group, "s._kind", "s._score").agg(
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg")
+    )
+    aucs = _auc_of_counts(per_score, [group, "_kind"]).groupBy(group).agg(
+        *(F.max(F.when(F.col("_kind") == k, F.col("auc"))).alias(f"auc_{k}") for k in kinds)
+    )
+
+    def gain(kind: str, over: str) -> Column:
+        return F.round(F.col(f"auc_{kind}") - F.col(f"auc_{over}"), 9)
+
+    best = F.when(gain("last", "max") > 0, "last").otherwise("max")
+    better = F.greatest(gain("max", "mean"), gain("last", "mean")) >= margin
+    return users.groupBy(group).agg(F.sum("n").alias("n_rows")).join(aucs, group).select(
+        group, "n_rows", *(f"auc_{k}" for k in kinds), F.when(better, best).otherwise("mean").alias("chosen")
+    )
+
+
 def check_scores_finite(scores: DataFrame, score_col: str = "score") -> None:
     """Fail on an empty table or any non-finite score (one aggregate)."""
     r = scores.agg(F.count(F.lit(1)).alias("n"), F.count_if(~is_finite(F.col(score_col))).alias("bad")).first()

@@ -63,6 +63,38 @@ def oob_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.oob_drift_check(train, n_train, evals, n_eval)
 
 
+def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id feature and history list, how far the ids in scoring requests differ from those in the training samples."""
+    m = common.manifest(spark, data_dir)
+    columns = [f.column for f in m.int_features()] + [c for d in m.domains() for c in d.side_columns]
+    train, score = (common.read_table(spark, data_dir, table).select(*columns) for table in (common.SAMPLES, common.REQUESTS))
+    return audits.id_shift(train, score, columns)
+
+
+def _ids_sql(side: str, table: str) -> str:
+    scalars = ("user_int_feats_1", "user_int_feats_3", "item_int_feats_5", "item_int_feats_7")
+    lists = (
+        "user_int_feats_15", "user_int_feats_62", "user_int_feats_66", "item_int_feats_11", "domain_a_seq_38", "domain_a_seq_40",
+        "domain_b_seq_66", "domain_b_seq_68", "domain_c_seq_28", "domain_c_seq_29", "domain_d_seq_25",
+    )
+    return " UNION ALL ".join(
+        [f"SELECT '{side}' AS side, '{c}' AS c, {c} AS id FROM {table}" for c in scalars]
+        + [f"SELECT '{side}', '{c}', unnest({c}) FROM {table}" for c in lists]
+    )
+
+
+FEATURE_SHIFT_REPORT_SQL = f"""
+WITH v AS ({_ids_sql("train", "impressions")} UNION ALL {_ids_sql("score", "scoring_requests")}),
+k AS (SELECT c, id, count(*) FILTER (WHERE side = 'train') AS t, count(*) FILTER (WHERE side = 'score') AS s
+      FROM v WHERE id > 0 GROUP BY c, id),
+n AS (SELECT c, sum(t) AS nt, sum(s) AS ns FROM k GROUP BY c)
+SELECT c AS "column", any_value(nt)::BIGINT AS n_train, any_value(ns)::BIGINT AS n_score,
+       CASE WHEN any_value(ns) > 0 THEN coalesce(sum(s) FILTER (WHERE t = 0), 0) / any_value(ns)::DOUBLE END AS unseen_rate,
+       CASE WHEN any_value(ns) > 0 AND any_value(nt) > 0 THEN sum(abs(t / nt::DOUBLE - s / ns::DOUBLE)) / 2 END AS shift
+FROM k JOIN n USING (c) GROUP BY c
+"""
+
+
 def time_split_check(spark: SparkSession, data_dir: str, valid_ratio: float = VALID_RATIO, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Whether the time split keeps every training row no newer than validation."""
     rows = common.samples(spark, data_dir, ["timestamp"])

@@ -34,11 +34,6 @@ SELECT row_number() OVER () - 1 AS row_pos, user_id, item_id, "timestamp", label
 """
 
 
-SCAN_SAMPLES_SQL = """
-SELECT row_number() OVER () - 1 AS row_pos, user_id, item_id, "timestamp", label_type FROM impressions
-"""
-
-
 def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family, feature id, vocabulary and width of each feature column, from names and values."""
     return schema.infer_feature_schema(common.read_table(spark, data_dir, common.SAMPLES))

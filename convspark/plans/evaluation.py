@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from convspark.functions.scores import clamp_probability, lenient_probability, sigmoid, strict_probability
 from convspark.operators import metrics
 from convspark.plans import common
-from convspark.session import work_path
+from convspark.session import checkpointed, work_path
 from convspark.sources import sinks
 
 ROW_POS = "row_pos"
@@ -243,6 +243,46 @@ FROM k GROUP BY run_id, step, user_id
 """
 
 
+def choose_score_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, at its best step, whether users are best scored by the mean, the highest or the latest of their probabilities."""
+    best = checkpointed(select_best_step(spark, data_dir).select("run_id", F.col("best_step").alias("step")))
+    rows = _predictions(spark, data_dir, ["run_id", "step", "user_id", "timestamp", "label", "logit"])
+    fin = metrics.finite_predictions(rows).withColumn("prob", sigmoid(F.col("logit")))
+    found = metrics.score_aggregations(fin.join(best, ["run_id", "step"]))
+    none = {"n_rows": 0, "auc_mean": 0.0, "auc_max": 0.0, "auc_last": 0.0, "chosen": "mean"}
+    # a run without a finite score keeps its row
+    return best.join(found, "run_id", "left").fillna(none).select(
+        "run_id", "step", "n_rows", "auc_mean", "auc_max", "auc_last", "chosen"
+    )
+
+
+# every row takes its user's score; pairs of a positive and a negative row are then compared one by one
+CHOOSE_SCORE_AGGREGATION_SQL = (
+    """
+WITH best AS ("""
+    + SELECT_BEST_STEP_SQL
+    + """),
+f AS (SELECT row_number() OVER () - 1 AS row_pos, * FROM run_predictions),
+k AS (SELECT f.*, 1 / (1 + exp(-logit)) AS p FROM f JOIN best ON f.run_id = best.run_id AND f.step = best.best_step
+      WHERE NOT isnan(logit) AND NOT isinf(logit)),
+u AS (SELECT run_id, user_id, round(avg(p), 9) AS mean, round(max(p), 9) AS max, round(arg_max(p, ("timestamp", row_pos)), 9) AS last
+      FROM k GROUP BY run_id, user_id),
+r AS (SELECT run_id, label, u.mean, u.max, u.last FROM k JOIN u USING (run_id, user_id)),
+w AS (SELECT a.run_id,
+             avg(CASE WHEN a.mean > b.mean THEN 1 WHEN a.mean = b.mean THEN 0.5 ELSE 0 END) AS mean,
+             avg(CASE WHEN a.max > b.max THEN 1 WHEN a.max = b.max THEN 0.5 ELSE 0 END) AS max,
+             avg(CASE WHEN a.last > b.last THEN 1 WHEN a.last = b.last THEN 0.5 ELSE 0 END) AS last
+      FROM r a JOIN r b ON a.run_id = b.run_id AND a.label = 1 AND b.label = 0 GROUP BY a.run_id),
+n AS (SELECT run_id, count(*) AS n FROM k GROUP BY run_id)
+SELECT best.run_id, best.best_step AS step, coalesce(n.n, 0) AS n_rows,
+       coalesce(w.mean, 0) AS auc_mean, coalesce(w.max, 0) AS auc_max, coalesce(w.last, 0) AS auc_last,
+       CASE WHEN coalesce(greatest(round(w.max - w.mean, 9), round(w.last - w.mean, 9)) >= 0.002, false)
+            THEN CASE WHEN round(w.last - w.max, 9) > 0 THEN 'last' ELSE 'max' END ELSE 'mean' END AS chosen
+FROM best LEFT JOIN w USING (run_id) LEFT JOIN n USING (run_id)
+"""
+)
+
+
 def _fresh(spark: SparkSession, what: str) -> str:
     return work_path(spark, what, uuid.uuid4().hex)
 

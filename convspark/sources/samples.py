@@ -124,3 +124,8 @@ def read_positioned(
     """A table of a data folder with ``row_pos``, keeping ``columns`` (all by default) of all or the ``first`` rows."""
     df = with_row_pos(read_table(spark, data_dir, name), columns, first=first)
     return df.select(ROW_POS, *[c for c in df.columns if c != ROW_POS])
+
+
+def read_schema_json(spark: SparkSession, path: str) -> Manifest:
+    """The manifest of a dataset folder's schema file, in the compact layout; fails if a section is missing."""
+    return Manifest.from_json("\n".join(r["value"] for r in spark.read.text(path, wholetext=True).collect()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from convspark.plans import audits, datasets, embeddings, evaluation, features, histories, model, streams
+from convspark.plans import audits, datasets, embeddings, evaluation, features, histories, model, preparation, streams
 from tests.conftest import duck, rows_of, sql_rows
 
 # (job, its reference SQL, whether it needs at least two 1000-row blocks)
@@ -39,6 +39,10 @@ CASES = [
     (audits.id_format_check, audits.ID_FORMAT_CHECK_SQL, False),
     (audits.oob_stats, audits.OOB_STATS_SQL, False),
     (audits.oob_drift_check, audits.OOB_DRIFT_CHECK_SQL, False),
+    (audits.feature_shift_report, audits.FEATURE_SHIFT_REPORT_SQL, False),
+    (preparation.enrich_samples, preparation.ENRICH_SAMPLES_SQL, False),
+    (preparation.repair_training_data, preparation.REPAIR_TRAINING_DATA_SQL, False),
+    (evaluation.choose_score_aggregation, evaluation.CHOOSE_SCORE_AGGREGATION_SQL, False),
     (audits.time_split_check, audits.TIME_SPLIT_CHECK_SQL, True),
     (audits.history_leak_probe, audits.HISTORY_LEAK_PROBE_SQL, True),
     (audits.audit_training_data, audits.AUDIT_TRAINING_DATA_SQL, True),
