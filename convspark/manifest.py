@@ -200,11 +200,16 @@ class Manifest:
         return [f.column for f in self.features]
 
     def groups(self) -> dict[str, list[Feature]]:
-        """Named int feature groups (``ns_group``), each in ascending fid, by group name order of first use."""
+        """Named int feature groups (``ns_group``), each in ascending fid, by group name order of first use.
+
+        Where no feature names a group, each is a group of its own, under its column name.
+        """
         out: dict[str, list[Feature]] = {}
         for f in self.int_features():
             if f.ns_group:
                 out.setdefault(f.ns_group, []).append(f)
+        if not out:
+            return {f.column: [f] for f in self.int_features()}
         return {k: sorted(v, key=lambda f: f.fid) for k, v in out.items()}
 
 

@@ -102,42 +102,68 @@ def pool_ids(rows: DataFrame, lists: Sequence[tuple[str, str, str]], table: Data
 def embed_events(
     rows: DataFrame,
     sides: Sequence[tuple[str, str]],
-    buckets_col: str,
+    times_col: str,
     length_col: str,
     table: DataFrame,
-    bucket_feature: str,
+    bucket_feature: str | None,
     carry: Sequence[str] = (),
     width: int = WIDTH,
+    time_weights: Sequence[float] = (),
 ) -> DataFrame:
-    """Per row, ``events``: for positions below the length, the sum of all side vectors and the time-bucket vector.
+    """Per row, ``events``: for positions below the length, the vectors of all sides one after the other, each plus the time's vector.
 
-    ``sides`` pairs each id list column with its feature in ``table``. These lists
-    and ``buckets_col`` are cut, cleaned and padded; id 0,
-    bucket 0 or a missing table row contribute zeros. ``carry`` columns are
-    constant per row and kept. Returns ``row_pos``, ``carry`` and ``events``.
+    ``sides`` pairs each id list column with its feature in ``table``. ``times_col`` holds time buckets, whose vectors
+    are those of ``bucket_feature``; without it, log time deltas, whose vector is the delta times ``time_weights`` (so that
+    padding adds nothing). The lists are cut, cleaned and padded; id 0, bucket 0 or a missing table row contribute zeros.
+    ``carry`` columns are constant per row and kept. Returns ``row_pos``, ``carry`` and ``events``.
     """
     carry = list(carry)
     n = F.col(length_col)
     ids = [f"_id_{i}" for i in range(len(sides))]
     zipped = F.arrays_zip(
         *(F.slice(F.col(column), 1, n).alias(i) for i, (column, _) in zip(ids, sides)),
-        F.slice(F.col(buckets_col), 1, n).alias("bucket"),
+        F.slice(F.col(times_col), 1, n).alias("time"),
     )
     exploded = rows.select(ROW_POS, *carry, F.posexplode_outer(zipped).alias("i", "e")).select(
-        ROW_POS, *carry, "i", *(F.col(f"e.{i}").alias(i) for i in ids), F.col("e.bucket").cast("long").alias("bucket")
+        ROW_POS, *carry, "i", *(F.col(f"e.{i}").alias(i) for i in ids), F.col("e.time").alias("time")
     )
     found = exploded
     for i, (_, feature) in zip(ids, sides):
         found = lookup(found, i, table, feature, f"{i}_vector", padding_id=0, width=width)
-    with_time = lookup(found, "bucket", table, bucket_feature, "_time", padding_id=0, width=width)
-    total = reduce(vectors.add, [*(F.col(f"{i}_vector") for i in ids), F.col("_time")])
-    event = F.when(F.col("i").isNotNull(), F.struct(F.col("i"), total.alias("v")))
-    grouped = with_time.groupBy(ROW_POS).agg(
+    if bucket_feature is None:
+        found = found.withColumn("_time", F.array(*((F.col("time") * w).cast("float") for w in time_weights)))
+    else:
+        found = lookup(found.withColumn("time", F.col("time").cast("long")), "time", table, bucket_feature, "_time", padding_id=0, width=width)
+    vector = F.concat(*(vectors.add(F.col(f"{i}_vector"), F.col("_time")) for i in ids))
+    event = F.when(F.col("i").isNotNull(), F.struct(F.col("i"), vector.alias("v")))
+    grouped = found.groupBy(ROW_POS).agg(
         *[F.first(c).alias(c) for c in carry], F.sort_array(F.collect_list(event)).alias("_ev")
     )
     return grouped.select(ROW_POS, *carry, F.transform("_ev", lambda s: s["v"]).alias("events"))
 
 
+def weighted_ids(ids: Column, slot: int, feature: str, count: Column) -> Column:
+    """The ids above 0 of a list as entries for ``sum_slots``, which then gives their vectors' sum over ``count``."""
+    share = F.lit(1.0) / F.greatest(count, F.lit(1))
+    return F.transform(
+        F.filter(ids, lambda v: v > 0),
+        lambda v: F.struct(F.lit(slot).alias("slot"), F.lit(feature).alias("feature"), v.cast("long").alias("id"), share.alias("share")),
+    )
+
+
+def sum_slots(rows: DataFrame, entries: Sequence[Column], table: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``row_pos`` and ``slots``, a map from slot to the weighted sum of its ids' vectors; slots and rows without any are left out.
+
+    The entries of all features share one join with ``table``. They are summed per (row, slot) before they are
+    shuffled, so that lists of any length come down to one vector for each slot.
+    """
+    each = rows.select(ROW_POS, F.explode(F.concat(*entries)).alias("e")).select(ROW_POS, "e.*")
+    found = each.join(table.select("feature", "id", "vector"), ["feature", "id"])
+    sums = found.groupBy(ROW_POS, "slot").agg(*(F.sum(F.get("vector", F.lit(k)) * F.col("share")).alias(f"_{k}") for k in range(width)))
+    vector = F.array(*(F.col(f"_{k}").cast("float") for k in range(width)))
+    return sums.groupBy(ROW_POS).agg(F.map_from_entries(F.collect_list(F.struct("slot", vector))).alias("slots"))
+
+
 def pool_events(events: Column, width: int = WIDTH) -> Column:
     """Mean of a row's event vectors; zeros when there are none."""
     return vectors.mean_vectors(events, width, F.array_size(events))

@@ -119,10 +119,10 @@ def group_features(df: DataFrame, manifest: Manifest, groups: Mapping[str, list[
     return {name: flat_ints(df, feats) for name, feats in resolved.items()}
 
 
-def equal_chunks(values: Column, chunks: int) -> list[Column]:
-    """A flat vector cut into ``chunks`` parts of equal width, zeros filling up the end."""
+def equal_chunks(values: Column, chunks: int, kind: str = "long") -> list[Column]:
+    """A flat vector of ``kind`` numbers cut into ``chunks`` parts of equal width, zeros filling up the end."""
     width = F.ceil(F.array_size(values) / F.lit(chunks)).cast("int")
-    padded = F.concat(values, F.array_repeat(F.lit(0).cast("long"), width * chunks - F.array_size(values)))
+    padded = F.concat(values, F.array_repeat(F.lit(0).cast(kind), width * chunks - F.array_size(values)))
     return [F.slice(padded, width * i + 1, width) for i in range(chunks)]
 
 

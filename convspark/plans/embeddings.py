@@ -5,13 +5,14 @@ transforms fitted on the training split."""
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from convspark.functions import ids, time, vectors
-from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS, is_masked
+from convspark.manifest import DEFAULT_MASK_THRESHOLD, DEFAULT_MAX_LENS, Domain, is_masked
 from convspark.operators import embeddings as emb
 from convspark.operators import features as feat
 from convspark.operators import fitted, splits
@@ -98,8 +99,10 @@ def cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.select(ROW_POS, emb.cross(F.col("_u"), F.col("_v")).alias("cross"))
 
 
-def _events(spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_item: bool = False) -> DataFrame:
-    """Event vectors of one domain: those of all its side features plus its time-bucket vectors."""
+def _events(
+    spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_item: bool = False, time_weights: Sequence[float] = ()
+) -> DataFrame:
+    """Event vectors of one domain: those of all its side features, each plus the vector of the event's time."""
     m = common.manifest(spark, data_dir)
     d = m.domain(domain)
     max_len = DEFAULT_MAX_LENS[domain]
@@ -112,7 +115,9 @@ def _events(spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_ite
         ROW_POS,
         *extra,
         feat.side_matrix(d, max_len, policy, threshold=None).alias("_sides"),
-        F.transform(feat.cut_times(d, max_len, policy), lambda t: time.time_bucket(ts, t)).alias("_buckets"),
+        F.transform(
+            feat.cut_times(d, max_len, policy), lambda t: time.log_time_delta(ts, t) if time_weights else time.time_bucket(ts, t)
+        ).alias("_times"),
         feat.side_length(d, max_len).alias("_len"),
     )
     if carry_item:
@@ -121,20 +126,84 @@ def _events(spark: SparkSession, data_dir: str, domain: str = "seq_d", carry_ite
     for i, side in enumerate(d.sides):
         prepared = prepared.withColumn(f"_side_{side.fid}", F.get("_sides", F.lit(i)))
     return emb.embed_events(
-        prepared, [(f"_side_{s.fid}", s.column) for s in d.sides], "_buckets", "_len", _table(spark, data_dir),
-        f"{domain}_time_bucket",
+        prepared, [(f"_side_{s.fid}", s.column) for s in d.sides], "_times", "_len", _table(spark, data_dir),
+        None if time_weights else f"{domain}_time_bucket",
         carry=["_item"] if carry_item else [],
+        time_weights=time_weights,
     )
 
 
-def embed_sequence(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
-    """Per kept history event of a domain: the sum of its side-feature vectors and its time-bucket vector."""
-    return _events(spark, data_dir, domain).select(ROW_POS, "events")
+def embed_sequence(
+    spark: SparkSession, data_dir: str, domain: str = "seq_d", time_weights: Sequence[float] = ()
+) -> DataFrame:
+    """Per kept history event of a domain: its side features' vectors one after the other, each plus the vector of its time bucket.
+
+    With ``time_weights``, one for each vector position, the time's vector is these weights times the event's log time delta.
+    """
+    return _events(spark, data_dir, domain, time_weights=time_weights).select(ROW_POS, "events")
 
 
 def pool_sequence(spark: SparkSession, data_dir: str, domain: str = "seq_d") -> DataFrame:
     """Mean event vector of each row's kept history (zero-id events count)."""
-    return _events(spark, data_dir, domain).select(ROW_POS, emb.pool_events(F.col("events")).alias("pooled"))
+    width = emb.WIDTH * len(common.manifest(spark, data_dir).domain(domain).sides)
+    return _events(spark, data_dir, domain).select(ROW_POS, emb.pool_events(F.col("events"), width).alias("pooled"))
+
+
+USER_TOKENS = 5
+ITEM_TOKENS = 2
+
+
+def encode_samples(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_MASK_THRESHOLD) -> DataFrame:
+    """Every sample as vectors for a model: user and item features in equal chunks, and the mean event of each history.
+
+    A feature gives its id's vector, or the mean over the ids of its list; those of a family follow one another by feature id
+    and are cut into ``USER_TOKENS`` or ``ITEM_TOKENS`` chunks. A history gives the mean of its event vectors as
+    ``embed_sequence`` makes them. All ids of a row are looked up in one join; masked features and unknown ids give zeros.
+    """
+    m = common.manifest(spark, data_dir)
+    policies = common.policies(spark, data_dir, m)
+    rows = common.samples(spark, data_dir, ["timestamp", *(f.column for f in m.int_features()), *(c for d in m.domains() for c in d.columns)])
+    ts, entries, slots = F.col("timestamp"), [], {}
+
+    def slot(name: str) -> int:
+        return slots.setdefault(name, len(slots))
+
+    def vector(name: str) -> Column:
+        found = F.try_element_at("slots", F.lit(slots[name])) if name in slots else F.lit(None)
+        return F.coalesce(found, vectors.zeros(emb.WIDTH))
+
+    for f in m.int_features():
+        if is_masked(f, threshold):
+            continue
+        listed = isinstance(rows.schema[f.column].dataType, ArrayType)
+        kept = F.array(f.column) if not listed else F.slice(f.column, 1, f.dim) if f.dim else F.col(f.column)
+        kept = F.filter(kept, lambda v: v > 0)
+        known = F.coalesce(ids.clip_id_list(kept, f.vocab), ids.empty_long_array())
+        entries.append(emb.weighted_ids(known, slot(f.column), f.column, F.size(F.filter(known, lambda v: v > 0))))
+    for d in m.domains():
+        longest, policy = DEFAULT_MAX_LENS[d.name], policies[d.name]
+        length = feat.side_length(d, longest)
+        matrix = feat.side_matrix(d, longest, policy, threshold)
+        for i, side in enumerate(d.sides):
+            entries.append(emb.weighted_ids(F.get(matrix, F.lit(i)), slot(side.column), side.column, length))
+        buckets = F.transform(feat.cut_times(d, longest, policy), lambda t: time.time_bucket(ts, t))
+        entries.append(emb.weighted_ids(F.slice(buckets, 1, length), slot(d.name), f"{d.name}_time_bucket", length))
+
+    found = common.samples(spark, data_dir, ["timestamp"]).select(ROW_POS).join(
+        emb.sum_slots(rows, entries, _table(spark, data_dir)), ROW_POS, "left"
+    )
+
+    def tokens(family: str, chunks: int) -> Column:
+        flat = F.concat(F.array().cast("array<float>"), *(vector(f.column) for f in m.family(family)))
+        return F.array(*feat.equal_chunks(flat, chunks, "float"))
+
+    def history(d: Domain) -> Column:
+        return F.concat(*(vectors.add(vector(side.column), vector(d.name)) for side in d.sides))
+
+    return found.select(
+        ROW_POS, tokens("user_int", USER_TOKENS).alias("user_tokens"), tokens("item_int", ITEM_TOKENS).alias("item_tokens"),
+        *(history(d).alias(d.name) for d in m.domains()),
+    )
 
 
 # both lists pooled as in POOL_MULTI_HOT_SQL, then multiplied position by position

@@ -13,6 +13,8 @@ import hashlib
 import logging
 import os
 import uuid
+from functools import reduce
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +126,66 @@ def train_conversion_model(spark: SparkSession, data_dir: str, model_dir: str |
     return out
 
 
+# settings compared for the final model
+CANDIDATES = [{"reg_param": reg, "positive_weight": weight} for reg in (1e-5, 1e-4, 1e-3) for weight in (None, 4.0)]
+HOLDOUT_SHARE = (0.30, 0.32)
+VALID_SHARE = 0.90
+
+
+def _by_age(rows: DataFrame) -> DataFrame:
+    """Each row's ``part`` by its place between the first and the last timestamp: ``holdout``, ``valid`` or ``train``."""
+    first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+    # with a single timestamp all rows are for training
+    share = (F.col("timestamp") - F.lit(first)) / F.lit(max((last or 0) - (first or 0), 1))
+    held = (share >= HOLDOUT_SHARE[0]) & (share < HOLDOUT_SHARE[1])
+    return rows.withColumn("part", F.when(held, "holdout").when(share >= VALID_SHARE, "valid").otherwise("train"))
+
+
+def select_final_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, registry: str | None = None,
+                       candidates: Sequence[dict] = CANDIDATES) -> DataFrame:
+    """Fit candidate settings, choose by a holdout that nothing was tuned on, and fit the chosen ones on all rows.
+
+    All candidates learn from the same stored vectors of the training rows. The one with the lowest validation AUC is out; of the
+    others, the best on the holdout wins. Each is registered with its settings and AUCs, and the final model is saved with its manifest,
+    truncation policy and settings. Fails without training rows.
+    """
+    m = common.manifest(spark, data_dir)
+    rows = _by_age(common.checked_samples(spark, data_dir, m, training=True))
+    policies = audits.infer_truncation_policy(rows.where("part = 'train'").select(*common.time_columns(m)), m)
+    settings = [mdl.ModelSettings(policies=mdl.policies_dict(policies), **c) for c in candidates]
+    featurized = mdl.featurize_for(rows, m, settings[0], training=True, keep=[ROW_POS, "part"])
+    vectors = checkpointed(mdl.vectors(featurized, m, settings[0], keep=[ROW_POS, "part", "label"]))
+    counts = {r["part"]: r["count"] for r in vectors.groupBy("part").count().collect()}
+    if not counts.get("train"):
+        raise ValueError("no training rows to choose a model on")
+    train, others = vectors.where("part = 'train'"), vectors.where("part != 'train'")
+    scored = [
+        mdl.score_vectors(mdl.fit(train, s), others, keep=["part", "label"]).withColumn("candidate", F.lit(i))
+        for i, s in enumerate(settings, 1)
+    ]
+    found = metrics.roc_auc(reduce(DataFrame.unionByName, scored), ["candidate", "part"]).collect()
+    aucs = {(r["candidate"], r["part"]): r["auc"] for r in found}
+    # one row per candidate
+    ranked = sorted((-aucs.get((i, "valid"), 0.0), i) for i in range(1, len(settings) + 1))
+    ranks = {i: rank for rank, (_, i) in enumerate(ranked, 1)}
+    chosen = min((i for i in ranks if ranks[i] < len(settings) or len(settings) == 1), key=lambda i: (-aucs.get((i, "holdout"), 0.0), ranks[i]))
+    out = spark.createDataFrame(
+        [
+            (i, *(counts.get(part, 0) for part in ("train", "valid", "holdout")), aucs.get((i, "valid"), 0.0), aucs.get((i, "holdout"), 0.0),
+             ranks[i], i == chosen)
+            for i in sorted(ranks)
+        ],
+        "candidate int, n_train bigint, n_valid bigint, n_holdout bigint, valid_auc double, holdout_auc double, valid_rank int, chosen boolean",
+    )
+    target = model_dir or work_path(spark, "final_models", uuid.uuid4().hex)
+    mdl.save(mdl.fit(vectors, settings[chosen - 1]), target, m, settings[chosen - 1])
+    texts = spark.createDataFrame([(i, s.to_json()) for i, s in enumerate(settings, 1)], "candidate int, settings string")
+    out.join(texts, "candidate").select(
+        "*", F.lit(data_dir).alias("data_dir"), F.lit(target).alias("model_dir"), F.current_timestamp().alias("registered_at")
+    ).write.mode("append").parquet(registry or work_path(spark, "model_candidates"))
+    return out
+
+
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """The model folder of ``data_dir``, trained first if it holds no saved model; a named folder must hold one."""
     target = model_dir or default_model_dir(spark, data_dir)
@@ -175,7 +237,8 @@ def score_users(spark: SparkSession, data_dir: str, model_dir: str | None = None
 def score_rows(spark: SparkSession, data_dir: str, model_dir: str | None = None, path: str | None = None) -> DataFrame:
     """One leniently repaired probability per scoring request, written in source order."""
     scored = _scored_requests(spark, data_dir, model_dir, [ROW_POS, "user_id", "item_id"])
-    out = scored.select(ROW_POS, "user_id", "item_id", lenient_probability(F.col("logit")).alias("score"))
+    # the writer samples its rows before it orders them, so they are scored first
+    out = checkpointed(scored.select(ROW_POS, "user_id", "item_id", lenient_probability(F.col("logit")).alias("score")))
     target = path or _fresh(spark, "row_predictions")
     sinks.write_row_predictions(out, target)
     return sinks.read_row_predictions(spark, target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from convspark.functions import sequences, time
 from convspark.functions.ids import pad_multi_hot
-from convspark.manifest import Manifest
+from convspark.manifest import Feature, Manifest
 from convspark.operators import embeddings as emb
 from convspark.operators import histories, metrics, schema, splits
 from convspark.operators.ordered import global_rank, running_totals
@@ -291,17 +291,25 @@ def test_time_lists_are_found_beyond_the_leading_rows(spark, tmp_path):
         assert [tuple(r) for r in found] == [("seq_a", 2, 512)]
 
 
-def test_event_vectors_add_up_all_side_lists(spark):
+def test_event_vectors_hold_all_side_lists_with_the_time_added_to_each(spark):
     table = spark.createDataFrame(
         [("a", 1, [1.0, 0.0]), ("b", 1, [0.0, 10.0]), ("b", 2, [0.0, 20.0]), ("t", 3, [100.0, 100.0])],
         "feature string, id long, vector array<float>",
     )
     rows = spark.createDataFrame(
-        [(0, [1, 0, 0], [2, 1, 0], [3, 0, 0], 2), (1, [0], [0], [0], 0)],
-        "row_pos long, x array<long>, y array<long>, buckets array<int>, n int",
+        [(0, [1, 0, 0], [2, 1, 0], [3, 0, 0], [1.5, 0.0, 0.0], 2), (1, [0], [0], [0], [0.0], 0)],
+        "row_pos long, x array<long>, y array<long>, buckets array<int>, deltas array<double>, n int",
     )
-    found = emb.embed_events(rows, [("x", "a"), ("y", "b")], "buckets", "n", table, "t", width=2)
-    assert {r["row_pos"]: r["events"] for r in found.collect()} == {0: [[101.0, 120.0], [0.0, 10.0]], 1: []}
+    sides = [("x", "a"), ("y", "b")]
+    found = emb.embed_events(rows, sides, "buckets", "n", table, "t", width=2)
+    assert {r["row_pos"]: r["events"] for r in found.collect()} == {0: [[101.0, 100.0, 100.0, 120.0], [0.0, 0.0, 0.0, 10.0]], 1: []}
+    found = emb.embed_events(rows, sides, "deltas", "n", table, None, width=2, time_weights=[2.0, 4.0])
+    assert {r["row_pos"]: r["events"] for r in found.collect()} == {0: [[4.0, 6.0, 3.0, 26.0], [0.0, 0.0, 0.0, 10.0]], 1: []}
+
+
+def test_features_without_named_groups_are_groups_of_their_own():
+    m = Manifest([Feature("item_int", 5, 9, 1), Feature("user_int", 3, 9, 2), Feature("user_dense", 4, None, 2)])
+    assert {name: [f.fid for f in group] for name, group in m.groups().items()} == {"user_int_feats_3": [3], "item_int_feats_5": [5]}
 
 
 def test_attention_takes_another_scorer(spark):
@@ -364,8 +372,6 @@ def test_user_history_features_match_brute_force_with_a_heavy_user(spark):
 
 
 def test_embedding_coverage_counts_missing_ids_like_brute_force(spark):
-    from convspark.manifest import Feature
-
     rng = random.Random(9)
     feats = [Feature("user_int", 1, 50, 1), Feature("item_int", 11, 40, 3)]
 
