@@ -116,9 +116,9 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     """Group rows of ``docs`` (``doc_id``, ``text``) whose texts differ in white space at most.
 
     Returns every row's doc_id, keep_id (the smallest id of its group), group_size,
-    kept (whether it has that id) and text_sha256 (lower-case hex, of the text with
+    kept (whether it is the one that stays) and text_sha256 (lower-case hex, of the text with
     white space as single spaces). A null text equals an empty one. Repeated rows count
-    each, and rows that share the smallest id are all kept. A null id is never the
+    each; of rows that share the smallest id, one is kept. A null id is never the
     smallest unless its group has no other. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -136,7 +136,8 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     )
     flagged = written(
         sent.where("owner is null").select("part", "doc_ids", "digests", "fingerprints").join(answers, "part")
-        .mapInArrow(_flag(owners), "doc_id long, digest binary, suspected boolean"),
+        .mapInArrow(_flag(owners), "doc_id long, digest binary, suspected boolean")
+        .withColumn("row", F.monotonically_increasing_id()),
         "suspects",
     )
     suspected = may_be_among(flagged.where("suspected").select("doc_id"))
@@ -150,11 +151,13 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
             F.max("group_size").alias("group_size"),
         )
     )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    first = flagged.where("suspected").groupBy("digest").agg(first.alias("first")).select("digest", F.col("first.row").alias("first"))
     keep = F.coalesce("keep_id", "doc_id")
-    return flagged.join(groups, "digest", "left").select(
+    return flagged.join(groups.join(first, "digest"), "digest", "left").select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"),
+        (F.col("row") == F.coalesce("first", "row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

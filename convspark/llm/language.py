@@ -41,7 +41,11 @@ def read_pieces(model_path: str) -> list[str]:
 
 def words_of(text: str) -> list[str]:
     """Runs of letters, in lower case."""
-    return _WORDS.findall(text.lower())
+    found = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # signs such as ½ or ² aren't letters
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 class Lattice:

@@ -7,7 +7,9 @@ two compressed sizes, relative to their sum, becomes a probability by logistic r
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import zstandard
@@ -16,9 +18,8 @@ from pyspark.sql import functions as F
 
 from convspark.llm.common import with_text_columns
 
-# labelled texts of each class that dictionaries and calibration are fitted on, about
+# labelled texts of each class that dictionaries and calibration are fitted on, about; all of them are used whole
 TRAINING_ROWS = 2000
-_EXCERPT = 8192  # characters of a training text
 _PIECE = 4096  # bytes that are compressed at a time, so that a long text is judged by the dictionaries to its end
 _DICTIONARY = 112_640
 _LEVEL = 3
@@ -74,41 +75,58 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _constant(good: int, bad: int) -> QualityModel:
+    """A model that gives every text the share of good ones."""
+    share = (good + 0.5) / (good + bad + 1)
+    return QualityModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit dictionaries and calibration on texts of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
     About ``training_rows`` of either class are drawn by a hash of their ids: half for the dictionaries,
-    half, in the classes' true proportion, for the calibration. With one class or none, every text gets that
-    class's share of the labels, or a half.
+    half, in the classes' true proportion, for the calibration. The texts for the dictionaries come to the driver; the
+    others are compressed where they are. Where either half lacks a class, every text gets the share of good ones
+    among the labels, or a half without labels. Other columns of both tables are ignored.
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-    sizes = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
-    if len(sizes) < 2:
-        share = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
-        return QualityModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
+    sizes = {0: 0, 1: 0} | {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
+    if not all(sizes.values()):
+        return _constant(sizes[1], sizes[0])
     unit = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("quality") == 1, training_rows / sizes[1]).otherwise(training_rows / sizes[0])
     drawn = F.broadcast(marked.where(unit < share))  # about twice training_rows
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT, F.lit(1))).cast("int") + 1
-    sample = docs.where("text is not null").join(drawn, "doc_id").select(
-        "quality", F.substring(F.col("text"), start, F.lit(_EXCERPT)).alias("text"), F.pmod(F.hash("doc_id"), F.lit(2)).alias("half")
-    ).collect()
-    pieces = {q: [r["text"][i : i + 2000].encode() for r in sample if r["quality"] == q and r["half"] == 0
-                  for i in range(0, len(r["text"]), 2000)] for q in (0, 1)}
-    size = min(_DICTIONARY, *(sum(map(len, p)) // 8 for p in pieces.values()))
-    if size < 1024:
-        share = (sizes[1] + 0.5) / (sum(sizes.values()) + 1)
-        return QualityModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0]))
-    good, bad = (_dictionary(pieces[q], size) for q in (1, 0))
-    rest = [r for r in sample if r["half"] == 1]
-    marks = np.array([r["quality"] for r in rest], dtype=float)
-    weights = _logistic(_features(_sizer(good, bad)([r["text"] for r in rest])), marks)
-    weights[0] += np.log(sizes[1] / sizes[0]) - np.log(max(marks.sum(), 1) / max((1 - marks).sum(), 1))
+    texts = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id")
+    half = F.pmod(F.hash("doc_id"), F.lit(2))
+    examples: dict[int, list[bytes]] = {0: [], 1: []}
+    for r in texts.where(half == 0).select("quality", "text").collect():
+        raw = r["text"].encode()
+        examples[r["quality"]] += [raw[i : i + _PIECE // 2] for i in range(0, len(raw), _PIECE // 2)]
+    if not all(examples.values()):
+        return _constant(sizes[1], sizes[0])
+    size = min(_DICTIONARY, *(sum(map(len, p)) for p in examples.values()))
+    good, bad = (_dictionary(examples[q], size) for q in (1, 0))
+    sizer = partial(_sizer, good, bad)
+    measured = with_text_columns(texts.where(half == 1).select("quality", "text"), "good int, bad int", lambda: _columns(sizer()))
+    rest = np.array([tuple(r) for r in measured.select("quality", "good", "bad").collect()], dtype=float).reshape(-1, 3)
+    marks = rest[:, 0]
+    if len(np.unique(marks)) < 2:
+        return _constant(sizes[1], sizes[0])
+    weights = _logistic(_features(rest[:, 1:]), marks)
+    weights[0] += np.log(sizes[1] / sizes[0]) - np.log(marks.sum() / (1 - marks).sum())
     return QualityModel(good, bad, weights)
 
 
+def _columns(sizes: Callable[[list], np.ndarray]) -> Callable[[list], tuple[np.ndarray, ...]]:
+    return lambda texts: tuple(np.ascontiguousarray(sizes(texts).T, dtype=np.int32))
+
+
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
-    return zstandard.train_dictionary(size, pieces, level=_LEVEL).as_bytes()
+    """A dictionary of at most ``size`` bytes; where there is too little to train one on, the pieces themselves."""
+    try:
+        return zstandard.train_dictionary(min(size, sum(map(len, pieces)) // 8), pieces, level=_LEVEL).as_bytes()
+    except (ValueError, zstandard.ZstdError):
+        return b"".join(pieces)[-size:]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
