@@ -31,16 +31,27 @@ def _tokenizer(name: str) -> str:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter, or with a null text, go."""
+    """Documents whose language can be told; those without a letter, or with a null text, go.
+
+    Where no document names its language, there is nothing to tell by, and all stay. An empty table stays empty; all columns
+    are kept, whatever their names.
+    """
     model = fit_language_model(docs, _tokenizer("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs
     found = identify_language(docs.withColumn("_row", F.struct(*docs.columns)).select("text", "_row"), model)
     sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_CONFIDENCE)
     return found.where(sure).select("_row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the labels of ``data_dir``, doesn't predict as bad."""
+    """Documents that the classifier, fitted on the labels of ``data_dir``, doesn't predict as bad.
+
+    Where the labels don't tell good from bad texts, all stay. Columns, also those named as in the labels, are kept.
+    """
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    if not (model.good and model.bad):
+        return docs
     found = score_quality(docs.withColumn("_row", F.struct(*docs.columns)).select("text", "_row"), model)
     return found.where("predicted = 1").select("_row.*")
 
