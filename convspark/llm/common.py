@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -18,7 +19,7 @@ from convspark.session import work_path
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SEGMENT = 1 << 20
-_TABLE_BITS = 25
+_TABLE_BITS = 25, 28  # the logarithms of the smallest and the largest bit table's size
 _BASE = 0x9E3779B97F4A7C15 | 5
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, dtype=np.uint64)
@@ -109,20 +110,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def may_be_among(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test that holds for every id in the single column of ``ids`` and for few others, by a bit table of 4 MB.
+    """A test that holds for every id in the single column of ``ids`` and for few others, by a bit table of 4 to 32 MB.
 
-    It keeps long rows with other ids from being shuffled. The table has the same size for
-    any input; as it fills up, more other ids pass, so a join or grouping must follow.
+    It keeps long rows with other ids from being shuffled. The table has 16 bits for each id up to 16 million ids;
+    as it fills up beyond, more other ids pass. Some always do, so a join or grouping must follow.
     """
+    size = min(max(math.ceil(math.log2(max(16 * ids.count(), 1))), _TABLE_BITS[0]), _TABLE_BITS[1])
 
     def place(of: Column | str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(of), 64 - _TABLE_BITS)
+        return F.shiftrightunsigned(F.xxhash64(of), 64 - size)
 
     at = place(ids.columns[0])
     words = ids.groupBy(F.shiftright(at, 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits")
     ).toArrow()
-    table = np.zeros(1 << (_TABLE_BITS - 6), dtype=np.uint64)
+    table = np.zeros(1 << (size - 6), dtype=np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     shared = ids.sparkSession.sparkContext.broadcast(table)
 

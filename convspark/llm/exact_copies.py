@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from convspark.llm.common import may_be_among, written
 
+ROWS_PER_OWNER = 5_000_000  # at most, about, so that an owner's fingerprints fit in a task
+
 _SENT = (
     "part int, owner int, n int, first long, bits int, quotients binary, remainders binary, "
     "doc_ids array<long>, digests array<binary>, fingerprints array<long>"
@@ -122,7 +124,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     smallest unless its group has no other. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // ROWS_PER_OWNER))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     text = normalised(F.col("text"))
     signed = docs.select("doc_id", text.alias("text")).select(

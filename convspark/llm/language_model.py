@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from convspark.llm.common import fold, mix, word_hashes, written
 
 BLOCK_TOKENS = 1 << 20
+TOKENS_PER_OWNER = 10_000_000  # training tokens whose counts one owner adds up, about
 EM_ROUNDS = 60
 HELD_OUT, TUNING, TRAINING = 0, 1, 2
 _ORDERS = (1, 2)
@@ -213,7 +214,6 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, tun
     train_tokens, base_score (add-one unigrams) and score. A null text is an empty one, with its
     end alone; repeated rows count each; a null id is in fold 0; an empty table gives no rows.
     """
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     of = fold(F.col("doc_id"), folds)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -221,17 +221,18 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, tun
         F.col("text").cast("binary").alias("text"),
     )
     blocks = written(rows.mapInArrow(_to_blocks, _BLOCKS), "blocks")
-    answers = written(
-        blocks.mapInArrow(_ask(owners), "gram long, owner long, block long, steps binary, counts binary, tuning binary")
-        .groupBy("gram", "owner").applyInPandas(_add_up, _ANSWERS),
-        "counts",
-    )
     each = blocks.select(F.explode(F.arrays_zip("roles", "lengths")).alias("d")).select("d.*").where(F.col("roles") != HELD_OUT)
     tuned = F.col("roles") == TUNING
     size = each.agg(
         F.count("*").alias("docs"), F.coalesce(F.sum("lengths"), F.lit(0)).alias("tokens"),
         F.count_if(tuned).alias("tuning_docs"), F.coalesce(F.sum(F.when(tuned, F.col("lengths"))), F.lit(0)).alias("tuning_tokens"),
     ).first().asDict()
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size["tokens"] // TOKENS_PER_OWNER))
+    answers = written(
+        blocks.mapInArrow(_ask(owners), "gram long, owner long, block long, steps binary, counts binary, tuning binary")
+        .groupBy("gram", "owner").applyInPandas(_add_up, _ANSWERS),
+        "counts",
+    )
     per_owner = answers.where("gram = 1").groupBy("owner").agg(F.first("distinct").alias("n"))
     size["distinct"] = per_owner.agg(F.sum("n")).first()[0] or 0
 
