@@ -31,7 +31,8 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _STRETCH = re.compile(
     rf" ?{_LETTERS}(?=[ ,.;:!?\n]|\Z)|[,.;:!?]+(?=[ \n]|\Z)|(?<=\S)\n(?={_LETTERS})| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
 )
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+_TOGETHER = 2000  # stretches encoded at a time; what the tokenizers return takes much more memory than what is remembered
 _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
 FREQUENT_LINKS = 1 << 20
@@ -105,7 +106,9 @@ class Aligner(dict):
         """The groups, links and numbers of tokens of each text, with a space put before it."""
         cut = [_STRETCH.findall(" " + text) if text else [] for text in texts]
         new = {s for s in chain.from_iterable(cut) if s not in self}
-        self.learn(list(new))
+        new = list(new)
+        for i in range(0, len(new), _TOGETHER):
+            self.learn(new[i : i + _TOGETHER])
         found = [list(map(self.__getitem__, stretches)) for stretches in cut]
         found = [[] if None in parts else parts for parts in found]
         if len(self) > _REMEMBERED:
