@@ -31,7 +31,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _STRETCH = re.compile(
     rf" ?{_LETTERS}(?=[ ,.;:!?\n]|\Z)|[,.;:!?]+(?=[ \n]|\Z)|(?<=\S)\n(?={_LETTERS})| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
 )
-_REMEMBERED = 300_000
+_REMEMBERED = 120_000
 _TOGETHER = 2000  # stretches encoded at a time; what the tokenizers return takes much more memory than what is remembered
 _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
@@ -55,6 +55,7 @@ class Aligner(dict):
             model.ParseFromString(file.read())
         model.normalizer_spec.add_dummy_prefix = False  # texts come with the space before them
         self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.earlier: dict[str, tuple | None] = {}
         letters = _byte_letters()
         self.a_bytes = {i: bytes(letters.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
         self.b_bytes = [
@@ -105,17 +106,20 @@ class Aligner(dict):
     def align(self, texts: list[str | None]) -> tuple[list[str], pa.Array, list[int], list[int]]:
         """The groups, links and numbers of tokens of each text, with a space put before it."""
         cut = [_STRETCH.findall(" " + text) if text else [] for text in texts]
-        new = {s for s in chain.from_iterable(cut) if s not in self}
-        new = list(new)
+        missing = {s for s in chain.from_iterable(cut) if s not in self}
+        self.update((s, self.earlier[s]) for s in missing if s in self.earlier)
+        new = [s for s in missing if s not in self.earlier]
         for i in range(0, len(new), _TOGETHER):
             self.learn(new[i : i + _TOGETHER])
         found = [list(map(self.__getitem__, stretches)) for stretches in cut]
         found = [[] if None in parts else parts for parts in found]
-        if len(self) > _REMEMBERED:
-            self.clear()
         for s in new:
             if len(s) > _LONGEST_REMEMBERED:
-                self.pop(s, None)
+                del self[s]
+        if len(self) > _REMEMBERED:
+            # what is still in use comes back from here
+            self.earlier = dict(self)
+            self.clear()
         groups, links, a, b = ([list(map(itemgetter(k), parts)) for parts in found] for k in range(4))
         links = [b"".join(parts) for parts in links]
         ids = np.frombuffer(b"".join(links), dtype=np.int32)
