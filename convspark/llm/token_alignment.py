@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import accumulate, chain
 from operator import itemgetter
 
@@ -31,7 +31,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _STRETCH = re.compile(
     rf" ?{_LETTERS}(?=[ ,.;:!?\n]|\Z)|[,.;:!?]+(?=[ \n]|\Z)|(?<=\S)\n(?={_LETTERS})| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
 )
-_REMEMBERED = 120_000
+_REMEMBERED = 100_000
 _TOGETHER = 2000  # stretches encoded at a time; what the tokenizers return takes much more memory than what is remembered
 _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
@@ -128,6 +128,12 @@ class Aligner(dict):
         return [";".join(parts) for parts in groups], pa.ListArray.from_arrays(ends, pairs), list(map(sum, a)), list(map(sum, b))
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_tokenizer: str, pieces: str) -> Aligner:
+    """One for all tasks of a worker process, so that none holds the stretches of an earlier task as well."""
+    return Aligner(byte_tokenizer, pieces)
+
+
 def align_tokens(docs: DataFrame, byte_tokenizer: str, pieces: str) -> DataFrame:
     """``docs`` with the tokens that two tokenizers make of each whole ``text``, grouped where both cut it.
 
@@ -141,7 +147,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, pieces: str) -> DataFrame
     don't give back byte by byte. Other columns of these names are replaced; repeated rows stay, and an empty table gives no rows.
     """
     added = "groups string, links array<struct<a: int, b: int>>, n_a bigint, n_b bigint"
-    return with_text_columns(docs, added, lambda: Aligner(byte_tokenizer, pieces).align)
+    return with_text_columns(docs, added, lambda: _aligner(byte_tokenizer, pieces).align)
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
