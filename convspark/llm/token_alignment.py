@@ -9,6 +9,7 @@ after it. So texts are cut there first, and each distinct stretch is encoded onl
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache, reduce
@@ -37,6 +38,7 @@ _LONGEST_REMEMBERED = 60
 # pairs of tokens whose counts every task holds; the others are joined
 FREQUENT_LINKS = 1 << 20
 
+
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself where it can be seen, else one from 256 on."""
     seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -48,6 +50,7 @@ class Aligner(dict):
     """For stretches of text, their groups in writing, their links and the number of tokens; None if the bytes of the tokens differ."""
 
     def __init__(self, byte_tokenizer: str, pieces: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are parallel already, and each thread would hold memory of its own
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         model = ModelProto()
