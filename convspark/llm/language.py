@@ -26,17 +26,16 @@ from convspark.session import checkpointed
 TRAINING_ROWS = 500
 EM_ROUNDS = 4
 UNDETERMINED = "und"
-_LONGEST_PIECE = 12
-_LONGEST_WORD = 32  # letters without a break are scored in stretches of this length
+_USUAL_LENGTH = 32  # words up to this length are summed together and remembered
 _CACHED_WORDS = 300_000
-_WORDS = re.compile(r"[^\W\d_]{1,%d}" % _LONGEST_WORD)
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def read_pieces(model_path: str) -> list[str]:
     """The vocabulary's pieces; the first stands for characters that it lacks."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_byte(i)}
-    return ["", *sorted(p for p in pieces if 0 < len(p) <= _LONGEST_PIECE and not model.is_unknown(model.piece_to_id(p)) or len(p) == 1)]
+    return ["", *sorted(p for p in pieces if len(p) == 1 or p and not model.is_unknown(model.piece_to_id(p)))]
 
 
 def words_of(text: str) -> list[str]:
@@ -52,45 +51,68 @@ class Lattice:
     """The pieces at every place of some words, and sums over the ways through them."""
 
     def __init__(self, index: dict[str, int], words: list[str]):
-        marked = ["▁" + w for w in words]
+        marked, longest = ["▁" + w for w in words], max(map(len, index))
         self.sizes = np.array([len(w) for w in marked])
         self.width = int(self.sizes.max())
-        self.pieces = np.full((len(words), self.width, _LONGEST_PIECE), -1, dtype=np.int32)
-        for row, word in zip(self.pieces, marked):
+        pieces = np.full((len(words), self.width, min(longest, self.width)), -1, dtype=np.int32)
+        for row, word in zip(pieces, marked):
             for i in range(len(word)):
-                found = [index.get(word[i:j], -1) for j in range(i + 1, min(i + _LONGEST_PIECE, len(word)) + 1)]
+                found = [index.get(word[i:j], -1) for j in range(i + 1, min(i + longest, len(word)) + 1)]
                 if found[0] < 0:
                     found[0] = 0
                 row[i, : len(found)] = found
+        # from a place to a later one: which words have a piece there, and which piece
+        self.steps = []
+        for i in range(self.width):
+            for n in range(pieces.shape[2]):
+                rows = np.flatnonzero(pieces[:, i, n] >= 0)
+                if len(rows):
+                    self.steps.append((i, i + n + 1, rows, pieces[rows, i, n]))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Word x place x language: the sum over the segmentations of what lies before a place."""
-        sums = np.zeros((len(self.sizes), self.width + 1, chances.shape[1]))
-        sums[:, 0] = 1
-        for i in range(self.width):
-            for n in range(min(_LONGEST_PIECE, self.width - i)):
-                sums[:, i + n + 1] += sums[:, i] * chances[self.pieces[:, i, n]]
+        """Place x word x language: the sum over the segmentations of what lies before a place."""
+        sums = np.zeros((self.width + 1, len(self.sizes), chances.shape[1]))
+        sums[0] = 1
+        for start, end, rows, own in self.steps:
+            sums[end, rows] += sums[start, rows] * chances[own]
         return sums
 
     def word_chances(self, chances: np.ndarray) -> np.ndarray:
-        return self.forward(chances)[np.arange(len(self.sizes)), self.sizes]
+        return self.forward(chances)[self.sizes, np.arange(len(self.sizes))]
 
     def expected(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Piece x language: how often each piece is used, over all segmentations; ``times`` is word x language."""
         ahead = self.forward(chances)
-        behind = np.zeros_like(ahead)
-        behind[np.arange(len(self.sizes)), self.sizes] = times / ahead[np.arange(len(self.sizes)), self.sizes]
+        behind, ends = np.zeros_like(ahead), (self.sizes, np.arange(len(self.sizes)))
+        behind[ends] = times / ahead[ends]
         used = np.zeros_like(chances)
-        for i in reversed(range(self.width)):
-            for n in range(min(_LONGEST_PIECE, self.width - i)):
-                own = self.pieces[:, i, n]
-                step = chances[own] * behind[:, i + n + 1]
-                np.add.at(used, own, ahead[:, i] * step)
-                behind[:, i] += step
-        used[-1] = 0
+        for start, end, rows, own in reversed(self.steps):
+            step = chances[own] * behind[end, rows]
+            np.add.at(used, own, ahead[start, rows] * step)
+            behind[start, rows] += step
         return used
 
 
+def long_word_logs(index: dict[str, int], word: str, chances: np.ndarray) -> np.ndarray:
+    """The log probability of a word of any length per language, over all its segmentations.
+
+    Only the sums that a piece can reach back to are kept, scaled so that none gets too small for a float.
+    """
+    word, longest = "▁" + word, max(map(len, index))
+    logs, sums = np.zeros(chances.shape[1]), [np.ones(chances.shape[1])]
+    for end in range(1, len(word) + 1):
+        total = sums[-1] * chances[index.get(word[end - 1], 0)]
+        for n in range(2, len(sums) + 1):
+            piece = index.get(word[end - n : end])
+            if piece is not None:
+                total += sums[-n] * chances[piece]
+        sums = [*sums[1 - longest :], total] if longest > 1 else [total]
+        if end % 8 == 0:
+            logs += np.log(total)
+            sums = [s / total for s in sums]
+    return logs + np.log(sums[-1])
+
+
 def _lattices(index: dict[str, int], words: list[str]) -> Iterator[tuple[list[int], Lattice]]:
     """Words of like length together."""
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
@@ -101,7 +123,7 @@ def _lattices(index: dict[str, int], words: list[str]) -> Iterator[tuple[list[in
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities per language; the last row is for no piece and holds zeros."""
+    """Piece probabilities per language."""
 
     languages: list[str]
     pieces: list[str]
@@ -115,7 +137,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            counts.update((lang, w) for w in words_of(text.as_py()))
+            for word in words_of(text.as_py()):
+                counts.update((lang, word[i : i + _USUAL_LENGTH]) for i in range(0, len(word), _USUAL_LENGTH))
     if counts:
         langs, words = zip(*counts)
         yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(words), pa.array(counts.values())], names=["lang", "word", "n"])
@@ -125,12 +148,12 @@ def fit_language_model(docs: DataFrame, model_path: str, training_rows: int = TR
     """Learn piece probabilities from rows of ``docs`` with a ``lang`` and a ``text``, about ``training_rows`` per language.
 
     The rows are chosen by a hash of their ids. Without any such row the model knows no language.
+    Very long words are learned from in parts, but scored as a whole.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages, pieces = sorted(sizes), read_pieces(model_path)
-    chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
-    chances[-1] = 0
+    chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
     if not languages:
         return LanguageModel([], pieces, chances)
     share = F.lit(0.0)
@@ -161,7 +184,6 @@ def fit_language_model(docs: DataFrame, model_path: str, training_rows: int = TR
         chances = np.full_like(chances, 0.1)
         for r in used.collect():
             chances[r["piece"], r["lang"]] += r["used"]
-        chances[-1] = 0
         chances /= chances.sum(axis=0)
     return LanguageModel(languages, pieces, chances)
 
@@ -177,7 +199,7 @@ class _Scorer:
         split = [words_of(t) if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known, self.logs = {}, self.logs[:0]
-        new = list(set().union(*split).difference(self.known))
+        new = [w for w in set().union(*split).difference(self.known) if len(w) <= _USUAL_LENGTH]
         if new:
             logs = np.empty((len(new), len(self.model.languages)))
             for some, lattice in _lattices(self.pieces, new):
@@ -185,8 +207,11 @@ class _Scorer:
             self.known.update(zip(new, range(len(self.logs), len(self.logs) + len(new))))
             self.logs = np.concatenate([self.logs, logs])
         for words in split:
-            rows = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-            yield self.logs[rows].sum(axis=0) if words else None
+            rows = np.array([self.known[w] for w in words if len(w) <= _USUAL_LENGTH], dtype=np.int64)
+            logs = self.logs[rows].sum(axis=0)
+            if len(rows) < len(words):
+                logs += sum(long_word_logs(self.pieces, w, self.model.chances) for w in words if len(w) > _USUAL_LENGTH)
+            yield logs if words else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
