@@ -199,7 +199,9 @@ class _Scorer:
         split = [words_of(t) if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known, self.logs = {}, self.logs[:0]
-        new = [w for w in set().union(*split).difference(self.known) if len(w) <= _USUAL_LENGTH]
+        missing = set().union(*split).difference(self.known)
+        new = [w for w in missing if len(w) <= _USUAL_LENGTH]
+        long = {w: long_word_logs(self.pieces, w, self.model.chances) for w in missing.difference(new)}
         if new:
             logs = np.empty((len(new), len(self.model.languages)))
             for some, lattice in _lattices(self.pieces, new):
@@ -207,10 +209,10 @@ class _Scorer:
             self.known.update(zip(new, range(len(self.logs), len(self.logs) + len(new))))
             self.logs = np.concatenate([self.logs, logs])
         for words in split:
-            rows = np.array([self.known[w] for w in words if len(w) <= _USUAL_LENGTH], dtype=np.int64)
-            logs = self.logs[rows].sum(axis=0)
-            if len(rows) < len(words):
-                logs += sum(long_word_logs(self.pieces, w, self.model.chances) for w in words if len(w) > _USUAL_LENGTH)
+            own = [w for w in words if w not in long] if long else words
+            logs = self.logs[np.fromiter(map(self.known.__getitem__, own), dtype=np.int64, count=len(own))].sum(axis=0)
+            if len(own) < len(words):
+                logs += sum(long[w] for w in words if w in long)
             yield logs if words else None
 
 
