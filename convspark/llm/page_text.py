@@ -6,14 +6,15 @@ words together. Their pages are added up over the streams, which shows every lon
 several pages of the host share: a word lies in a longer repeat exactly if it lies in such a run.
 Such runs are menus, notices and footers, and are cut out.
 
-Markup comes first: menus, footers, forms and adverts go even if no other page has them, and an
-article that holds most of a page's words is its main text, even if other pages quote it. All
-other pages are judged by repetition, those with only a main element or a short article among them.
+Markup comes first: menus, footers, forms and adverts go even if no other page has them. All pages
+are then judged by repetition. An article that holds most of a page's words keeps what some pages
+quote or copy, and loses only what most pages of its host have.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convspark.llm.common import mix, word_hashes, written
+from convspark.llm.common import may_be_among, mix, word_hashes, written
 from convspark.session import checkpointed
 
 REPEATED_WORDS = 8  # the shortest run of words that counts as repeated
 REPEATED_PAGES = 3  # by so many pages of the host
+TEMPLATE_SHARE = 0.5  # and, inside articles, by this share of its distinct pages; less can be a quotation
 PAGES_TOGETHER = 500  # pages of a host in one stream, about
 BROADCAST_HOSTS = 200_000  # rows of a host name (253 bytes at most) and a number; a longer list is joined by shuffling
 
@@ -182,17 +184,43 @@ def _stream(blocks: list[list[str]]) -> tuple[list[list[np.ndarray]], np.ndarray
     return hashes, words, np.repeat(np.arange(len(sizes)), sizes)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages of each stream in a batch as one compressed text, which shuffles in less room than single pages."""
+    for batch in batches:
+        streams: dict[tuple, list[str]] = {}
+        for host, number, several, judged, blocks in zip(*(column.to_pylist() for column in batch.columns)):
+            streams.setdefault((host, number, several, judged), []).append("\n".join(blocks))
+        # the white space within blocks is single spaces
+        packed = [zlib.compress("\f".join(pages).encode()) for pages in streams.values()]
+        columns = list(zip(*streams)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip([*columns, packed], (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
+            names=["host", "number", "streams", "open", "pages"],
+        )
+
+
 def _count(table: pa.Table) -> pa.Table:
-    """The runs of a stream and how many of its pages have each."""
-    _, words, pages = _stream(table["blocks"].to_pylist())
+    """The runs of a stream and how many of its pages have each, without those that can't count as repeated.
+
+    The only stream of a host tells this by itself. Of several, each has 250 pages or more, about, dealt by a hash. If only articles
+    are to be judged, runs on less than half of the share are left out: chance doesn't bring one that has the share so low.
+    """
+    texts = [page.split("\n") for packed in table["pages"].to_pylist() for page in zlib.decompress(packed).decode().split("\f")]
+    _, words, pages = _stream(texts)
     suffixes, ranks = sorted_suffixes(words, pages)
     of = pages[suffixes]
     new = np.ones(len(ranks), dtype=bool)
     new[1:] = (ranks[1:] != ranks[:-1]) | (of[1:] != of[:-1])
     _, first, counts = np.unique(ranks[new], return_index=True, return_counts=True)
+    least = 1
+    if table["streams"][0].as_py() == 1:
+        least = REPEATED_PAGES
+    elif not table["open"][0].as_py():
+        least = TEMPLATE_SHARE / 2 * len(texts)
+    first, counts = first[counts >= least], counts[counts >= least]
     found = _names(words, suffixes[new][first])
     return pa.table({
-        "stream": table["stream"].take(pa.array(np.zeros(len(found), dtype=np.int64))),
+        **{name: table[name].take(pa.array(np.zeros(len(found), dtype=np.int64))) for name in ("host", "number")},
         "run": pa.array(found.view(np.int64)), "pages": pa.array(counts, pa.int64()),
     })
 
@@ -216,6 +244,7 @@ def _keep(table: pa.Table, repeated: pa.Table) -> pa.Table:
 
     Blocks made of repeated runs go, also if the runs pass from block to block, as in a menu. From
     other blocks only runs of their own are cut, so that a paragraph keeps a common beginning.
+    In pages settled by markup, only runs of the host's template count.
     """
     if not table.num_rows:
         return pa.table({name: pa.array([], pa.string()) for name in ("host", "content", "text")})
@@ -224,8 +253,14 @@ def _keep(table: pa.Table, repeated: pa.Table) -> pa.Table:
     lengths = np.array([len(b) for page in streams for b in page], dtype=np.int64)
     block = np.repeat(np.arange(len(lengths)), lengths)
     starts = _starts(pages)
-    common = repeated["run"].to_numpy().view(np.uint64) if repeated.num_rows else np.empty(0, dtype=np.uint64)
-    starts = starts[np.isin(_names(words, starts), common)]
+    if repeated.num_rows:
+        names = _names(words, starts)
+        common = repeated["run"].to_numpy().view(np.uint64)
+        template = common[repeated["template"].to_numpy(zero_copy_only=False)]
+        settled = table["settled"].to_numpy(zero_copy_only=False)[pages[starts]]
+        starts = starts[np.where(settled, np.isin(names, template), np.isin(names, common))]
+    else:
+        starts = starts[:0]
     covered = _within(starts, len(words))
     cut = _within(starts[block[starts] == block[starts + REPEATED_WORDS - 1]], len(words))
     at, texts = 0, []
@@ -246,38 +281,47 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns page_id, url, text (blocks in page order, one per line, white space within them as one space) and n_chars.
     A null or empty page, and one with nothing but menus and the like, has an empty text. Pages of a host with equal
     blocks count as one page, so a page that was fetched several times isn't taken for a notice; each of them is
-    returned. Pages with a null url count as one host's. Repeated rows are separate pages; an empty table gives no rows.
+    returned. What most distinct pages of a host repeat is cut out of articles too, if three or more have it. Pages with a null url count as one host's. Repeated rows are separate pages; an empty table gives no rows.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed = rows.mapInArrow(_parse, "page_id long, url string, blocks array<string>, chosen array<boolean>, settled boolean")
-    parsed = written(parsed.withColumn("host", host), "blocks")
-    # hosts with pages that repetition must judge, and at most one stream for each PAGES_TOGETHER pages
-    hosts = checkpointed(
-        parsed.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("streams"), F.bool_or(~F.col("settled")).alias("open"))
-        .where("open").drop("open")
-    )
-    if hosts.count() <= BROADCAST_HOSTS:
-        hosts = F.broadcast(hosts)
     # blocks have no line ends, so this tells any two pages apart
-    content = F.md5(F.concat_ws("\n", "blocks", F.col("chosen").cast("array<string>"))).alias("content")
-    distinct = parsed.select("host", content, "blocks", "chosen", "settled").join(hosts, "host").dropDuplicates(["host", "content"])
+    content = F.md5(F.concat_ws("\n", "blocks", F.col("chosen").cast("array<string>"), F.col("settled").cast("string")))
+    parsed = written(parsed.withColumn("host", host).withColumn("content", content), "blocks")
+    # each host's distinct pages, at most one stream for each PAGES_TOGETHER of them, and whether some have no settled article
+    copies = checkpointed(parsed.groupBy("host", "content").agg(F.count("*").alias("n"), F.bool_or(~F.col("settled")).alias("open")))
+    hosts = checkpointed(copies.groupBy("host").agg(F.count("*").alias("size"), F.bool_or("open").alias("open")))
+    hosts = hosts.withColumn("streams", F.ceil(F.col("size") / PAGES_TOGETHER))
+    small = hosts.count() <= BROADCAST_HOSTS
+    # only pages that have copies are shuffled to find one of each
+    copied = may_be_among(copies.where("n > 1").select("content"))("content")
+    marked = parsed.select("host", "content", "blocks", "chosen", "settled").withColumn("copied", copied)
+    distinct = marked.where("not copied").union(marked.where("copied").dropDuplicates(["host", "content"])).drop("copied")
     # one key of both, so that the pages of a host aren't left in the task that its name hashes to
     number = F.pmod(F.xxhash64("content"), F.col("streams")).alias("number")
-    dealt = written(distinct.withColumn("stream", F.struct("host", number)).drop("streams"), "distinct-pages")
-    counts = written(
-        dealt.select("stream", "blocks").groupBy("stream")
-        .applyInArrow(_count, "stream struct<host: string, number: bigint>, run long, pages long"),
-        "runs",
-    ).withColumn("host", F.col("stream.host"))
-    common = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= REPEATED_PAGES)
-    repeated = counts.join(common, ["host", "run"], "left_semi").select("stream", "run")
-    texts = dealt.where(~F.col("settled")).drop("settled").groupBy("stream").cogroup(
-        repeated.groupBy("stream")
-    ).applyInArrow(_keep, "host string, content string, text string")
-    open_pages = parsed.where(~F.col("settled")).select("page_id", "url", "host", content)
-    judged = open_pages.join(texts, ["host", "content"]).select("page_id", "url", "text")
-    article = F.filter(F.arrays_zip("blocks", "chosen"), lambda b: b["chosen"])
-    text = F.array_join(F.transform(article, lambda b: b["blocks"]), "\n")
-    settled = parsed.where("settled").select("page_id", "url", text.alias("text"))
-    return settled.union(judged).withColumn("n_chars", F.length("text").cast("long"))
+    dealt = distinct.join(F.broadcast(hosts) if small else hosts, "host").withColumn("stream", F.struct("host", number))
+    packed = dealt.select("host", "stream.number", "streams", "open", "blocks").mapInArrow(
+        _pack, "host string, number long, streams long, open boolean, pages binary"
+    )
+    counts = packed.groupBy("host", "number").applyInArrow(_count, "host string, number long, run long, pages long")
+    common = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages"), F.collect_set("number").alias("numbers"))
+    common = common.where(F.col("pages") >= REPEATED_PAGES).join(hosts, "host")
+    common = common.withColumn("template", F.col("pages") >= TEMPLATE_SHARE * F.col("size")).where("open or template")
+    # where only articles are judged, a stream can have a few pages with a run that it left out
+    numbers = F.when(F.col("open"), F.col("numbers")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("streams") - 1))
+    common = checkpointed(common.select("host", "run", "template", numbers.alias("numbers")))
+    # pages of other hosts keep all blocks chosen by their markup
+    judged_hosts = common.select("host").distinct()
+    if small:
+        judged_hosts = F.broadcast(judged_hosts)
+    streams = dealt.join(judged_hosts, "host", "left_semi").select("stream", "host", "content", "blocks", "chosen", "settled")
+    repeated = common.select("host", "run", "template", F.explode("numbers").alias("number")).select(
+        F.struct("host", "number").alias("stream"), "run", "template"
+    )
+    texts = streams.groupBy("stream").cogroup(repeated.groupBy("stream")).applyInArrow(_keep, "host string, content string, text string")
+    judged = parsed.join(judged_hosts, "host", "left_semi").select("page_id", "url", "host", "content").join(texts, ["host", "content"])
+    chosen = F.filter(F.arrays_zip("blocks", "chosen"), lambda b: b["chosen"])
+    text = F.array_join(F.transform(chosen, lambda b: b["blocks"]), "\n")
+    others = parsed.join(judged_hosts, "host", "left_anti").select("page_id", "url", text.alias("text"))
+    return others.union(judged.select("page_id", "url", "text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -378,6 +378,17 @@ def test_markup_decides_only_where_an_article_holds_most_words(spark):
     assert {r["page_id"]: r["text"] for r in found} == expected | {20 + i: "one two three four five six seven eight nine" for i in range(3)}
 
 
+def test_a_notice_on_most_pages_is_cut_out_of_articles(spark, monkeypatch):
+    notice, quotation = "this site uses small files to remember what you like best", "a line that some of the stories quote word for word"
+    page = "<article><p>story %d</p>%s<p>goes on %d</p></article>"
+    rows = [(i, f"http://h.example/{i}", page % (i, f"<p>{notice}</p>" + f"<p>{quotation}</p>" * (i % 3 == 0), i)) for i in range(30)]
+    expected = {i: f"story {i}\n" + f"{quotation}\n" * (i % 3 == 0) + f"goes on {i}" for i in range(30)}
+    for together in (500, 15):
+        monkeypatch.setattr(page_text, "PAGES_TOGETHER", together)
+        found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_suffixes_are_sorted_by_the_words_of_a_repeat():
     rng = np.random.default_rng(5)
     for n in (0, 7, 8, 300):
