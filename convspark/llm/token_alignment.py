@@ -1,40 +1,33 @@
 """Where two tokenizers cut the same text, and which of their tokens go together.
 
-A byte-level and a piece tokenizer report the span of each token in characters. Where
-spans of both end at the same character lies a coarse cut. Between two cuts, the bytes of the tokens
-tell where both end inside a character, or in pieces that stand for single bytes.
-Neither tokenizer joins a space to what precedes it, nor a letter to punctuation or a line end
-after it. So texts are cut there first, and each distinct stretch is encoded only once in a while.
+Both tokenizers join adjacent parts of a text in a fixed order, the best ranked pair first. Most texts are encoded by
+those ranks, which is several times faster than the tokenizers themselves. These encode the texts with rare characters, with
+long white space and, for the pieces, with several spaces in a row, whose pairs all have the same rank.
+The tokens of both cover the same bytes, so their common ends are found for many texts at once.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from functools import lru_cache, reduce
-from itertools import accumulate, chain
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
+from convspark.llm.byte_bpe import SPLIT_PATTERN
 from convspark.llm.common import with_text_columns, written
 
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-# words, punctuation and line ends where both tokenizers cut, else all up to a space that follows no white space
-_STRETCH = re.compile(
-    rf" ?{_LETTERS}(?=[ ,.;:!?\n]|\Z)|[,.;:!?]+(?=[ \n]|\Z)|(?<=\S)\n(?={_LETTERS})| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
-)
-_REMEMBERED = 100_000
-_TOGETHER = 2000  # stretches encoded at a time; what the tokenizers return takes much more memory than what is remembered
-_LONGEST_REMEMBERED = 60
+_LONG_SPACE = re.compile(r"\s{1000}")
 # pairs of tokens whose counts every task holds; the others are joined
 FREQUENT_LINKS = 1 << 20
 
@@ -46,8 +39,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Aligner(dict):
-    """For stretches of text, their groups in writing, their links and the number of tokens; None if the bytes of the tokens differ."""
+class Ranks:
+    """Encodes texts by joining bytes in the order of ``joined``, after ``pattern`` has split them; ``ids`` has the id of each token."""
+
+    def __init__(self, pattern: str, joined: list[bytes], ids: dict[bytes, int]):
+        tokens = list(dict.fromkeys([*(bytes([b]) for b in range(256)), *joined]))
+        self.encoding = tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks={t: rank for rank, t in enumerate(tokens)}, special_tokens={}
+        )
+        self.ids = np.array([ids.get(t, 0) for t in tokens], dtype=np.int32)
+
+    def __call__(self, text: str) -> np.ndarray:
+        return self.ids[self.encoding.encode_ordinary(text)]
+
+
+class Aligner:
+    """The tokens of texts by two tokenizers, grouped where both cut."""
 
     def __init__(self, byte_tokenizer: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are parallel already, and each thread would hold memory of its own
@@ -58,7 +65,6 @@ class Aligner(dict):
             model.ParseFromString(file.read())
         model.normalizer_spec.add_dummy_prefix = False  # texts come with the space before them
         self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self.earlier: dict[str, tuple | None] = {}
         letters = _byte_letters()
         self.a_bytes = {i: bytes(letters.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
         self.b_bytes = [
@@ -66,74 +72,75 @@ class Aligner(dict):
             else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
-
-    def learn(self, stretches: list[str]) -> None:
-        """Encode and align stretches."""
-        a = self.a.encode_batch(stretches, add_special_tokens=False)
-        b = self.b.encode(stretches, return_type="offset_mapping", num_threads=1)
-        for stretch, x, pieces in zip(stretches, a, b):
-            self[stretch] = self._align(stretch.encode(), x, pieces["ids"], pieces["offsets"])
-
-    def _align(self, raw: bytes, encoding: Encoding, b: list[int], b_spans: list) -> tuple[str, bytes, int, int] | None:
-        a = encoding.ids
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return None
-        cuts = [(len(a), len(b))] if len(a) == 1 or len(b) == 1 else self._cuts(encoding.offsets, a_bytes, b_spans, b_bytes)
-        groups, links, i, j = [], array("i"), 0, 0
-        for below, right in cuts:
-            groups.append(f"{','.join(map(str, a[i:below]))}|{','.join(map(str, b[j:right]))}")
-            links.append(a[below - 1])
-            links.append(b[right - 1])
-            i, j = below, right
-        return ";".join(groups), links.tobytes(), len(a), len(b)
-
-    def _cuts(self, a_spans: list, a_bytes: list[bytes], b_spans: list, b_bytes: list[bytes]) -> list[tuple[int, int]]:
-        """How many tokens of each precede every common end."""
-        # all tokens inside one character end with it by the first tokenizer's spans, only the last one by the second's
-        a_cuts = {end: i for i, (_, end) in enumerate(a_spans, 1)}
-        b_cuts = {end: i for i, (_, end) in zip(range(len(b_spans), 0, -1), reversed(b_spans))}
-        cuts, i, j = [], 0, 0
-        for end, below in a_cuts.items():
-            if end in b_cuts:
-                right = b_cuts[end]
-                if below - i > 1 and right - j > 1:
-                    inner = dict(zip(accumulate(map(len, b_bytes[j:right])), range(j + 1, right + 1)))
-                    ends = zip(accumulate(map(len, a_bytes[i:below])), range(i + 1, below + 1))
-                    cuts += [(k, inner[at]) for at, k in ends if at in inner]
-                else:
-                    cuts.append((below, right))
-                i, j = below, right
-        return cuts
-
-    def align(self, texts: list[str | None]) -> tuple[list[str], pa.Array, list[int], list[int]]:
+        self.a_ranks, self.b_ranks = self._byte_ranks(byte_tokenizer, letters), self._piece_ranks()
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # every id with what may follow it in writing
+        self.written = pa.array([f"{i}{mark}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for mark in (",", "|", ";", "")])
+
+    def _byte_ranks(self, path: str, letters: dict[str, int]) -> Ranks:
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = ("".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"])
+        ids = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if letters.keys() >= set(token)}
+        return Ranks(SPLIT_PATTERN, [bytes(letters[c] for c in token) for token in merges], ids)
+
+    def _piece_ranks(self) -> Ranks:
+        b = self.b
+        usual = [i for i in range(b.get_piece_size()) if not (b.is_byte(i) or b.is_control(i) or b.is_unknown(i))]
+        usual.sort(key=lambda i: -b.get_score(i))
+        # ASCII characters without a piece are single bytes, which nothing joins
+        single = {b.id_to_piece(i) for i in usual if len(b.id_to_piece(i)) == 1} - {"▁"} | set(map(chr, range(128)))
+        self.rare = re.compile(f"[^{re.escape(''.join(sorted(single)))}]")
+        # the bytes of a character come together before anything else
+        characters = [c.encode()[:n] for c in sorted(single) for n in range(2, len(c.encode()) + 1)]
+        ids = {self.b_bytes[i]: i for i in [*filter(b.is_byte, range(b.get_piece_size())), *usual]}
+        return Ranks(" ?[^ ]+| ", [*characters, *(self.b_bytes[i] for i in usual)], ids)
+
+    def encode(self, text: str) -> tuple[np.ndarray | list[int], np.ndarray | list[int]]:
+        """The ids by both; none if those of a tokenizer don't give the text back."""
+        usual = not self.rare.search(text) and not _LONG_SPACE.search(text)
+        if usual and "  " not in text:
+            return self.a_ranks(text), self.b_ranks(text)
+        a = self.a_ranks(text) if usual else self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b, raw = self.b.encode(text, num_threads=1), text.encode()
+        same = b"".join(map(self.b_bytes.__getitem__, b)) == raw and (usual or b"".join(map(self.a_bytes.__getitem__, a)) == raw)
+        return (a, b) if same else ([], [])
+
+    def align(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
         """The groups, links and numbers of tokens of each text, with a space put before it."""
-        cut = [_STRETCH.findall(" " + text) if text else [] for text in texts]
-        missing = {s for s in chain.from_iterable(cut) if s not in self}
-        self.update((s, self.earlier[s]) for s in missing if s in self.earlier)
-        new = [s for s in missing if s not in self.earlier]
-        for i in range(0, len(new), _TOGETHER):
-            self.learn(new[i : i + _TOGETHER])
-        found = [list(map(self.__getitem__, stretches)) for stretches in cut]
-        found = [[] if None in parts else parts for parts in found]
-        for s in new:
-            if len(s) > _LONGEST_REMEMBERED:
-                del self[s]
-        if len(self) > _REMEMBERED:
-            # what is still in use comes back from here
-            self.earlier = dict(self)
-            self.clear()
-        groups, links, a, b = ([list(map(itemgetter(k), parts)) for parts in found] for k in range(4))
-        links = [b"".join(parts) for parts in links]
-        ids = np.frombuffer(b"".join(links), dtype=np.int32)
-        pairs = pa.StructArray.from_arrays([pa.array(ids[::2]), pa.array(ids[1::2])], ["a", "b"])
-        ends = np.cumsum([0, *(len(parts) // 8 for parts in links)]).astype(np.int32)
-        return [";".join(parts) for parts in groups], pa.ListArray.from_arrays(ends, pairs), list(map(sum, a)), list(map(sum, b))
+        encoded = [self.encode(" " + text) if text else ([], []) for text in texts]
+        n_a, n_b = (np.array([len(ids[k]) for ids in encoded], dtype=np.int64) for k in (0, 1))
+        a, b = (np.concatenate([np.empty(0, dtype=np.int32), *(ids[k] for ids in encoded)]).astype(np.int32) for k in (0, 1))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = np.zeros(1 + (int(a_ends[-1]) if len(a) else 0), dtype=bool)
+        ends[b_ends] = True
+        # the last token of each group
+        last_a = np.flatnonzero(ends[a_ends])
+        last_b = np.searchsorted(b_ends, a_ends[last_a])
+        pairs = pa.StructArray.from_arrays([pa.array(a[last_a]), pa.array(b[last_b])], ["a", "b"])
+        bounds = np.concatenate([[0], np.searchsorted(last_a, np.cumsum(n_a))]).astype(np.int32)
+        return self._write(a, b, last_a, last_b, n_a, n_b), pa.ListArray.from_arrays(bounds, pairs), n_a, n_b
+
+    def _write(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> pa.Array:
+        """The groups of each text in writing."""
+        marks_a, marks_b = np.zeros(len(a), dtype=np.int32), np.zeros(len(b), dtype=np.int32)
+        marks_a[last_a], marks_b[last_b] = 1, 2
+        marks_b[np.cumsum(n_b)[n_b > 0] - 1] = 3
+        # tokens are written after those of the groups before, and in a group those of the second after those of the first
+        order = np.empty(len(a) + len(b), dtype=np.int32)
+        before = np.concatenate([[0], last_b + 1])[:-1]
+        order[np.arange(len(a)) + np.repeat(before, np.diff(last_a, prepend=-1))] = 4 * a + marks_a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = 4 * b + marks_b
+        tokens = self.written.take(pa.array(order))
+        starts = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[: len(order) + 1] if len(order) else np.zeros(1, dtype=np.int32)
+        bounds = starts[np.concatenate([[0], np.cumsum(n_a + n_b)])]
+        return pa.StringArray.from_buffers(len(n_a), pa.py_buffer(bounds), tokens.buffers()[2] or pa.py_buffer(b""))
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_tokenizer: str, pieces: str) -> Aligner:
-    """One for all tasks of a worker process, so that none holds the stretches of an earlier task as well."""
+    """One for all tasks of a worker process, as the vocabularies take a while to read."""
     return Aligner(byte_tokenizer, pieces)
 
 

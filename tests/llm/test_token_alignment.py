@@ -57,6 +57,12 @@ def test_groups_equal_those_of_whole_texts(spark):
     assert token_alignment.align_tokens(docs.limit(0), *FILES).count() == 0
 
 
+def test_a_token_across_two_characters_joins_their_groups(spark):
+    # made up: the byte tokenizer has a token of the first letter's last byte and the second letter's first
+    found = token_alignment.align_tokens(spark.createDataFrame([("К镇",)], "text string"), *FILES).first()
+    assert (found["n_a"], found["n_b"], len(found["links"]), found["groups"].count(";")) == (4, 2, 1, 0)
+
+
 def check_scores(spark):
     aligner = token_alignment.Aligner(*FILES)
     texts = made_up_texts()[::3] + ["the stone", "the stone", None]
