@@ -108,7 +108,9 @@ def vectors(featurized: DataFrame, manifest: Manifest, settings: ModelSettings,
     """``keep`` columns plus the sparse ``features`` of featurized rows: what the solver reads in every pass."""
     hashing, assembler, _ = _pipeline(settings).getStages()
     hashed = hashing.transform(model_input(featurized, manifest, settings))
-    return assembler.transform(hashed).select(*keep, "features")
+    # the assembler describes every single feature in the schema, which each task of every pass would have to read
+    width = {"ml_attr": {"num_attrs": settings.num_features + dense_width(manifest)}}
+    return assembler.transform(hashed).select(*keep, F.col("features").alias("features", metadata=width))
 
 
 def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:

@@ -36,3 +36,12 @@ def test_no_rows_fail(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/feature_manifest.parquet").write.parquet(str(tmp_path / "feature_manifest.parquet"))
     with pytest.raises(ValueError, match="no training rows"):
         model.select_final_model(spark, str(tmp_path))
+
+
+def test_the_schema_of_the_vectors_stays_small(spark, sf001):
+    m = common.manifest(spark, sf001)
+    settings = mdl.ModelSettings(policies={d.name: "head" for d in m.domains()})
+    featurized = mdl.featurize_for(common.checked_samples(spark, sf001, m, training=True), m, settings, training=True, keep=["row_pos"])
+    vectors = mdl.vectors(featurized, m, settings, keep=["row_pos"])
+    assert len(vectors.schema.json()) < 2000
+    assert vectors.schema["features"].metadata["ml_attr"]["num_attrs"] == vectors.first()["features"].size
