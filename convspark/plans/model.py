@@ -256,7 +256,10 @@ def featurize_training_split(spark: SparkSession, data_dir: str, path: str | Non
     train_rows = rows.filter(F.col("split") == "train")
     policies = audits.infer_truncation_policy(train_rows.select(*common.time_columns(m)), m)
     settings = mdl.ModelSettings(policies=mdl.policies_dict(policies))
-    featurized = mdl.featurize_for(rows, m, settings, training=True, keep=[ROW_POS, "split"])
+    # writing by split needs each task's rows in its order: sorted before they are padded, they take far less memory
+    # (coalesce, because the writer would sort again by a column that may be null)
+    ordered = rows.withColumn("split", F.coalesce("split", F.lit(""))).sortWithinPartitions("split")
+    featurized = mdl.featurize_for(ordered, m, settings, training=True, keep=[ROW_POS, "split"])
     target = path or _fresh(spark, "featurized")
     featurized.write.partitionBy("split").parquet(target)
     sinks.write_text(spark, os.path.join(target, "_manifest.json"), m.to_json())

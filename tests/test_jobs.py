@@ -8,6 +8,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from convspark.operators import model as mdl
@@ -93,6 +94,24 @@ def test_featurized_split_is_written_by_partition(spark, sf01, tmp_path):
     assert out.count() == n and out.select("row_pos").distinct().count() == n
 
 
+def test_padded_rows_are_not_sorted_to_write_them_by_split(spark, sf01, tmp_path, monkeypatch):
+    target, written, write = str(tmp_path / "featurized"), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: written.append(self._df) or write(self, *args, **options))
+    pm.featurize_training_split(spark, sf01, target)
+    rows = written[-1]
+    rows.createOrReplaceTempView("featurized_rows")
+    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    spark.sql(f"CREATE TABLE rows_by_split ({columns}) USING parquet PARTITIONED BY (split) LOCATION '{target}'")
+    try:
+        names = ", ".join([*(c for c in rows.columns if c != "split"), "split"])
+        plan = spark.sql(f"EXPLAIN INSERT INTO rows_by_split SELECT {names} FROM featurized_rows").first()[0]
+    finally:
+        spark.sql("DROP TABLE rows_by_split")
+        spark.catalog.dropTempView("featurized_rows")
+    steps = [line.strip(" :+-").split(" ")[0] for line in plan.splitlines()]
+    assert steps[steps.index("WriteFiles") + 1 :][:2] == ["Project", "Sort"]
+
+
 def test_entity_rate_stream_counts_late_samples_and_resumes(spark, tmp_path):
     day = 86400
     schema = "user_id long, timestamp long, label_type int"
