Shuffle whole rows once to add the rates to them (enrich_samples)

Symptom: Writing the enriched tables shuffled more than three times the size of the samples and requests.
Evidence: Whole rows were shuffled to join their rates and again to put them into ordered blocks; counting the rows ran the join once more. Measured over 0.07 GB: 257 MB shuffled, up to 220 MB held by a task, 272 CPU seconds a GB. Over a copy of 0.95 GB, Spark's event log shows 2579 MB written to shuffles and 3647 MB read, 951 MB spilled, up to 491 MB held by a task and 288 CPU seconds.
Fix: rechunk_parquet deals rows to files by their position and takes further columns, which it deals in the same way and joins file by file. Files hold about 25,000 rows instead of 100,000, so that the task that joins and sorts a file needs less memory than before.
Effect: at 1 GB of input CPU 578 -> 548 s, shuffle 2.41 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 575 -> 203 MB; at 6 GB of input CPU 1692 -> 1258 s, shuffle 15.51 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 675 -> 203 MB; with hot keys, at 1 GB of input CPU 561 -> 616 s, shuffle 2.41 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 608 -> 203 MB.

@@ -50,8 +50,7 @@ def enrich_samples(spark: SparkSession, data_dir: str, path: str | None = None)
     target = path or work_path(spark, "enriched", uuid.uuid4().hex)
     for table in (common.SAMPLES, common.REQUESTS):
         new = rates.where(F.col("source") == table).select(ROW_POS, dense("user").alias(user), dense("item").alias(item))
-        rows = common.samples(spark, data_dir, table=table).join(new, ROW_POS)
-        sinks.rechunk_parquet(rows, table_path(target, table), BLOCK_ROWS)
+        sinks.rechunk_parquet(common.samples(spark, data_dir, table=table), table_path(target, table), BLOCK_ROWS, more=new)
     _write_manifest(spark, enriched, target)
     return rates
 

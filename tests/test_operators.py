@@ -265,6 +265,27 @@ def test_rechunked_files_start_at_block_boundaries(spark, tmp_path, monkeypatch)
     assert back.where("row_pos != v").count() == 0 and back.count() == 5_150
 
 
+@pytest.mark.parametrize("n, file_rows, files", [(5_150, 1000, 6), (5_150, 10_000, 1), (1, 1000, 1), (0, 1000, 1)])
+def test_rechunked_rows_keep_their_order_with_more_columns(spark, tmp_path, monkeypatch, n, file_rows, files):
+    from convspark.sources import samples, sinks
+
+    monkeypatch.setattr(sinks, "FILE_ROWS", file_rows)
+    rows = spark.range(n).select(F.col("id").alias("row_pos"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("v")).orderBy(F.rand(1))
+    more = spark.range(n).select(F.col("id").alias("row_pos"), (-F.col("id")).alias("w")).orderBy(F.rand(2))
+    # neither a broadcast nor a single partition, as with large tables
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxSinglePartitionBytes": "1"}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        sinks.rechunk_parquet(rows, str(tmp_path / "blocks"), block_rows=200, more=more)
+    finally:
+        for k in conf:
+            spark.conf.unset(k)
+    assert len(list((tmp_path / "blocks").glob("*.parquet"))) == files
+    back = samples.with_row_pos(samples.read_parquet(spark, str(tmp_path / "blocks"))).orderBy("row_pos").collect()
+    assert [tuple(r) for r in back] == [(i if i % 3 else None, -i, i) for i in range(n)]
+
+
 def test_leading_rows_come_from_the_files_that_hold_them(spark, tmp_path):
     from convspark.sources import samples
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from convspark.manifest import Feature, Manifest
@@ -47,6 +48,21 @@ def test_enriched_tables_can_be_featurized(spark, sf001, tmp_path):
     assert features.featurize(spark, folder).count() == len(common.samples(spark, sf001, ["timestamp"]).collect())
 
 
+def test_enriched_rows_are_shuffled_once(spark, sf001, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: written.append(self._df) or write(self, *args, **options))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # the rates of a large table don't fit into a broadcast
+    try:
+        preparation.enrich_samples(spark, sf001, str(tmp_path / "enriched"))
+        for rows in written[:2]:
+            rows.createOrReplaceTempView("enriched_rows")
+            plan = spark.sql("EXPLAIN SELECT * FROM enriched_rows").first()[0]
+            assert "SortMergeJoin" in plan and plan.count("Exchange") == 2  # the rows and their rates
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.catalog.dropTempView("enriched_rows")
+
+
 def test_labels_count_only_once_they_are_known(spark):
     rnd = random.Random(3)  # invented samples, half of them of one user
     samples = [
